@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -90,3 +90,28 @@ def join_group_size(df: DataFrame, key: str, name: str = "group_size") -> DataFr
     kept = df.where(F.col(key).isNotNull())
     counts = kept.groupBy(key).agg(F.count(F.lit(1)).alias(name))
     return kept.join(counts, key, "inner")
+
+
+def gap_stats(events: DataFrame, key: str, t: str, bucket_width: int = 86400) -> DataFrame:
+    """Per key: event count, first and last time, and the longest gap between
+    consecutive events (0 for equal times; NULL with one event).
+
+    Rows are first cut into (key, time bucket) cells. The longest gap inside
+    a cell comes from a window over that cell alone, and the gaps between
+    cells from a window over the per-cell summaries, so a key holding a
+    third of all events is still spread over one task per bucket.
+    """
+    b = F.floor(F.col(t) / bucket_width).alias("_b")
+    w_in = Window.partitionBy(key, "_b").orderBy(t)
+    inner = events.select(key, t, b).withColumn("_gap", F.col(t) - F.lag(t).over(w_in))
+    cells = inner.groupBy(key, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_lo"), F.max(t).alias("_hi"), F.max("_gap").alias("_inner")
+    )
+    w_b = Window.partitionBy(key).orderBy("_b")
+    cells = cells.withColumn("_between", F.col("_lo") - F.lag("_hi").over(w_b))
+    return cells.groupBy(key).agg(
+        F.sum("_n").alias("events"),
+        F.min("_lo").alias("first"),
+        F.max("_hi").alias("last"),
+        F.greatest(F.max("_inner"), F.max("_between")).alias("max_gap"),
+    )
