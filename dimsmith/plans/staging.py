@@ -193,49 +193,59 @@ def voucher_dimension(spark: SparkSession, provider: str = DEFAULT_PROVIDER) ->
 
 # -------------------------------------------------------------------- sales
 
-def sales_staging(
-    items: DataFrame,
-    orders: DataFrame,
-    provider: str = DEFAULT_PROVIDER,
-    tz: str = "UTC",
-    money_scale: int = 0,
-    weighted_net_price: bool = False,
-    contiguous_bands: bool = False,
-) -> DataFrame:
-    """Sales staging: lines joined to orders, one row per raw grain.
+GRAIN_PREFIX = "grain_"
+SALES_GRAIN = ("orderdate", "orderid", "storenr", "sku", "productname", "email")
+LINE_COLUMNS = (
+    "orderid", "storenr", "sku", "productname", "quantity",
+    "moneynetpriceperunit", "moneyoriginalprice", "moneydiscount",
+    "vouchercode", "voucherid", "vouchername",
+)
 
-    The grain is (order time, order number, store, raw SKU, raw product
-    name, raw e-mail), NULLs equal. Per group: quantity Q is the sum of line
-    quantities; net and discount are per-unit sums divided by Q; the unit
-    price is the greatest list price; the discount percentage is computed
-    before NULL measures become 0; extended amounts use the unrounded
-    values and every money column is rounded (half away from zero) last.
-
-    The aggregate groups on a superset of the join key, so Spark reuses the
-    join's hash partitioning and the grouping adds no shuffle.
+
+def sales_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines with their order's time and e-mail (inner join; repeated
+    orders repeat their lines)."""
+    return join_order_lines(items.select(*LINE_COLUMNS), orders.select(*ORDER_KEY, "orderdate", "email"))
+
+
+def sales_line_aggregates(lines: DataFrame, provider: str = DEFAULT_PROVIDER, weighted_net_price: bool = False) -> DataFrame:
+    """Per raw grain: quantity, sums of net and discount, highest list price,
+    and whether any line is external or internal promotion.
+
+    Every measure is a sum or a maximum, so the aggregate also runs
+    incrementally on a stream. The grain contains the join key, so after
+    the join Spark reuses its hash partitioning and adds no shuffle.
     """
     ext, internal = classify_promotion("vouchercode", "vouchername", "voucherid", provider)
-    lines = join_order_lines(
-        items.select(
-            *ORDER_KEY, "sku", "productname", "quantity",
-            "moneynetpriceperunit", "moneyoriginalprice", "moneydiscount",
-            "vouchercode", "voucherid", "vouchername",
-        ),
-        orders.select(*ORDER_KEY, "orderdate", "email"),
-    )
-    q = F.sum("quantity")
     if weighted_net_price:
         net_sum = F.sum(F.col("quantity") * F.col("moneynetpriceperunit"))
     else:
         net_sum = F.sum("moneynetpriceperunit")
-    g = lines.groupBy("orderdate", *ORDER_KEY, "sku", "productname", "email").agg(
-        q.alias("q"),
+    return lines.groupBy(*SALES_GRAIN).agg(
+        F.sum("quantity").alias("q"),
         net_sum.alias("net_sum"),
         F.sum("moneydiscount").alias("discount_sum"),
         F.max("moneyoriginalprice").alias("price"),
         any_flag(ext).alias("external"),
         any_flag(internal).alias("internal"),
     )
+
+
+def finish_sales_staging(
+    g: DataFrame,
+    provider: str = DEFAULT_PROVIDER,
+    tz: str = "UTC",
+    money_scale: int = 0,
+    contiguous_bands: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Staging columns from the per-grain aggregates.
+
+    Net and discount are per-unit sums divided by the quantity; the discount
+    percentage is computed before NULL measures become 0; extended amounts
+    use unrounded values and every money column is rounded (half away from
+    zero) last. ``keep`` passes aggregate columns through, prefixed ``grain_``.
+    """
     qd = F.when(F.col("q") != 0, F.col("q")).cast("decimal(20,0)")
     net = F.try_divide(F.col("net_sum"), qd)
     discount = F.try_divide(F.col("discount_sum"), qd)
@@ -273,9 +283,29 @@ def sales_staging(
         round_money(ext_discount, money_scale).alias("extended_discount_amount"),
         round_money(ext_sales, money_scale).alias("extended_sales_amount"),
         round_money(ext_sales - ext_discount, money_scale).alias("total_sales"),
+        *[F.col(c).alias(GRAIN_PREFIX + c) for c in keep],
     )
 
 
+def sales_staging(
+    items: DataFrame,
+    orders: DataFrame,
+    provider: str = DEFAULT_PROVIDER,
+    tz: str = "UTC",
+    money_scale: int = 0,
+    weighted_net_price: bool = False,
+    contiguous_bands: bool = False,
+) -> DataFrame:
+    """Sales staging: lines joined to orders, one row per raw grain.
+
+    The grain is (order time, order number, store, raw SKU, raw product
+    name, raw e-mail), NULLs equal. See ``sales_line_aggregates`` and
+    ``finish_sales_staging`` for the measures.
+    """
+    g = sales_line_aggregates(sales_lines(items, orders), provider, weighted_net_price)
+    return finish_sales_staging(g, provider, tz, money_scale, contiguous_bands)
+
+
 # ------------------------------------------------------- jobs over a folder
 
 def run_customer_staging(spark: SparkSession, source_dir: str) -> DataFrame:
