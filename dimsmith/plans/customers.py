@@ -242,3 +242,63 @@ def run_replay_daily_loads(spark: SparkSession, source_dir: str, year: int = 202
         "row_effective_date", "row_expiration_date", "current_row_indicator",
     )
 
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+
+_ORDERS = """orders AS (
+  SELECT orderid, storenr, min(orderdate) AS t, lower(min(email)) AS customer_email
+  FROM shop_orders GROUP BY 1, 2
+)"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH {_ORDERS},
+g AS (SELECT customer_email, t - lag(t) OVER (PARTITION BY customer_email ORDER BY t) AS gap
+      FROM orders WHERE customer_email IS NOT NULL)
+SELECT customer_email, count(*) AS orders, avg(gap) / 86400.0 AS mean_gap_days, max(gap) / 86400.0 AS max_gap_days
+FROM g GROUP BY 1 HAVING count(*) >= 2
+"""
+
+NEW_VS_RETURNING_BY_MONTH_SQL = f"""
+WITH {_ORDERS},
+m AS (SELECT *, CAST(strftime(make_timestamp(t * 1000000), '%Y%m') AS INTEGER) AS month FROM orders),
+f AS (SELECT customer_email, min(month) AS first_month FROM m WHERE customer_email IS NOT NULL GROUP BY 1),
+a AS (SELECT DISTINCT customer_email, month FROM m WHERE customer_email IS NOT NULL)
+SELECT month,
+       (SELECT count(*) FROM a JOIN f USING (customer_email) WHERE a.month = x.month AND f.first_month = x.month) AS new_customers,
+       (SELECT count(*) FROM a JOIN f USING (customer_email) WHERE a.month = x.month AND f.first_month < x.month) AS returning_customers,
+       count(*) FILTER (WHERE customer_email IS NULL) AS anonymous_orders
+FROM m x GROUP BY month
+"""
+
+DORMANT_CUSTOMERS_SQL = """
+WITH c AS (SELECT lower(email) AS customer_email, CAST(make_timestamp(max(orderdate) * 1000000) AS DATE) AS last_order_date,
+                  count(DISTINCT (orderid, storenr)) AS orders
+           FROM shop_orders WHERE email IS NOT NULL GROUP BY 1)
+SELECT customer_email, last_order_date, orders, CAST(DATE '2025-01-01' - last_order_date AS INTEGER) AS days_since
+FROM c WHERE last_order_date < DATE '2024-07-05'
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH g AS (SELECT c.customer_email, sum(total_sales) AS total_sales, count(DISTINCT order_id) AS orders,
+                  min(date_key) AS first_date_key, max(date_key) AS last_date_key
+           FROM wh_sales_fact f JOIN wh_customer c USING (customer_key) WHERE f.customer_key <> 0 GROUP BY 1),
+v AS (SELECT customer_email, count(*) AS versions FROM wh_customer GROUP BY 1)
+SELECT * FROM g JOIN v USING (customer_email)
+"""
+
+CUSTOMER_HISTORY_SUMMARY_SQL = """
+SELECT customer_email, count(*) AS versions, count(*) FILTER (WHERE current_row_indicator = 'Current') AS current_versions,
+       max(customer_key) FILTER (WHERE current_row_indicator = 'Current') AS current_key,
+       min(row_effective_date) AS first_effective, bool_or(customer_active = 'Inactive') AS inactive,
+       max(customer_number_of_orders) AS max_orders
+FROM wh_customer GROUP BY 1
+"""
+
+SALES_WITH_VERSION_AT_ORDER_TIME_SQL = """
+WITH f AS (SELECT f.*, c.customer_email AS email, strptime(CAST(date_key AS VARCHAR), '%Y%m%d')::DATE AS d
+           FROM wh_sales_fact f LEFT JOIN wh_customer c USING (customer_key) WHERE f.customer_key <> 0)
+SELECT v.customer_key, v.customer_recurring, sum(total_sales) AS total_sales, count(*) AS lines
+FROM f LEFT JOIN wh_customer v ON v.customer_email = f.email AND v.row_effective_date <= f.d AND f.d < v.row_expiration_date
+GROUP BY 1, 2
+"""

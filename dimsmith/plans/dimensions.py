@@ -177,3 +177,76 @@ def run_assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame
     )
     h = high_water_mark(t.wh_customer, "customer_key")
     return assign_surrogate_keys(emails, ["customer_email"], h, "customer_key")
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+
+MERGE_PRODUCTS_SCD1_SQL = f"""
+WITH s AS ({stg.PRODUCT_STAGING_SQL}),
+h AS (SELECT max(product_key) AS h FROM wh_product),
+upd AS (SELECT t.product_key, t.sku, s.product_name FROM wh_product t JOIN s USING (sku)),
+ins AS (
+  SELECT (SELECT h FROM h) + row_number() OVER (ORDER BY s.sku) AS product_key, s.sku, s.product_name
+  FROM s WHERE s.sku NOT IN (SELECT sku FROM wh_product)
+)
+SELECT * FROM upd UNION ALL SELECT * FROM ins
+"""
+
+MERGE_STORES_SOFT_DELETE_SQL = f"""
+WITH s AS ({stg.STORE_STAGING_SQL}),
+h AS (SELECT max(store_key) AS h FROM wh_store)
+SELECT t.store_key, t.store_number, t.store_name, t.store_area_name, t.store_area_description,
+       coalesce(s.store_shared_area, t.store_shared_area) AS store_shared_area, t.store_placement,
+       CASE WHEN s.store_number IS NULL THEN 'Out Of Operation' ELSE t.store_in_operation END AS store_in_operation
+FROM wh_store t LEFT JOIN s USING (store_number)
+UNION ALL
+SELECT (SELECT h FROM h) + row_number() OVER (ORDER BY s.store_number), s.store_number, s.store_name,
+       s.store_area_name, s.store_area_description, s.store_shared_area, s.store_placement, 'In Operation'
+FROM s WHERE s.store_number NOT IN (SELECT store_number FROM wh_store)
+"""
+
+MERGE_CUSTOMER_SCD2_SQL = f"""
+WITH s AS ({stg.CUSTOMER_STAGING_SQL}),
+h AS (SELECT max(customer_key) AS h FROM wh_customer),
+kept AS (
+  SELECT t.customer_key, t.customer_first_name, t.customer_last_name, t.customer_email, t.customer_registered,
+         t.customer_recurring, t.customer_number_of_orders, t.customer_number_of_orders_group,
+         CASE WHEN t.customer_email NOT IN (SELECT customer_email FROM s) THEN 'Inactive' ELSE t.customer_active END
+           AS customer_active,
+         t.row_effective_date,
+         CASE WHEN t.customer_email IN (SELECT customer_email FROM s) AND t.current_row_indicator = 'Current'
+              THEN DATE '2025-01-01' ELSE t.row_expiration_date END AS row_expiration_date,
+         CASE WHEN t.customer_email IN (SELECT customer_email FROM s) AND t.current_row_indicator = 'Current'
+              THEN 'Expired' ELSE t.current_row_indicator END AS current_row_indicator
+  FROM wh_customer t
+),
+new_rows AS (
+  SELECT s.* FROM s WHERE s.customer_email NOT IN (SELECT customer_email FROM wh_customer)
+  UNION ALL
+  SELECT s.* FROM s JOIN wh_customer t
+    ON t.customer_email = s.customer_email AND t.current_row_indicator = 'Current'
+)
+SELECT * FROM kept
+UNION ALL
+SELECT (SELECT h FROM h) + row_number() OVER (ORDER BY customer_email), customer_first_name, customer_last_name,
+       customer_email, customer_registered, customer_recurring, customer_number_of_orders,
+       customer_number_of_orders_group, customer_active, DATE '2025-01-01', DATE '9999-12-31', 'Current'
+FROM new_rows
+"""
+
+MERGE_CHANGE_ACTIONS_SQL = f"""
+WITH s AS ({stg.PRODUCT_STAGING_SQL})
+SELECT CASE WHEN t.sku IS NULL THEN 'INSERT' WHEN s.sku IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS action,
+       t.product_key, coalesce(s.sku, t.sku) AS sku, s.product_name AS source_product_name,
+       t.product_name AS target_product_name
+FROM wh_product t FULL OUTER JOIN s ON t.sku = s.sku
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+WITH e AS (
+  SELECT DISTINCT lower(email) AS customer_email FROM shop_orders WHERE email IS NOT NULL
+  EXCEPT SELECT customer_email FROM wh_customer
+)
+SELECT customer_email, (SELECT max(customer_key) FROM wh_customer) + row_number() OVER (ORDER BY customer_email) AS customer_key
+FROM e
+"""

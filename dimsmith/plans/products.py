@@ -131,3 +131,41 @@ def run_sku_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_approx_top_skus(spark: SparkSession, source_dir: str) -> DataFrame:
     return heavy_hitter_skus(SourceTables(spark, source_dir).order_items)
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH k AS (SELECT DISTINCT orderid, storenr FROM shop_orders),
+per AS (SELECT orderid, storenr, count(*) AS n, sum(quantity) AS units
+        FROM (SELECT DISTINCT * FROM order_items) i SEMI JOIN k USING (orderid, storenr) GROUP BY 1, 2),
+sized AS (SELECT CAST(n AS INTEGER) AS n_lines, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units FROM per GROUP BY 1),
+empty AS (SELECT 0 AS n_lines, count(*) AS orders, CAST(0 AS BIGINT) AS units FROM k ANTI JOIN per USING (orderid, storenr))
+SELECT * FROM sized UNION ALL SELECT * FROM empty WHERE orders > 0
+"""
+
+SKU_PRICE_HISTORY_SQL = f"""
+SELECT {stg.initcap_sql('sku')} AS sku, CAST(strftime(make_timestamp(orderdate * 1000000), '%Y%m') AS INTEGER) AS month,
+       min(moneyoriginalprice) AS min_price, max(moneyoriginalprice) AS max_price, count(*) AS lines
+FROM order_items JOIN shop_orders USING (orderid, storenr) WHERE sku IS NOT NULL GROUP BY 1, 2
+"""
+
+PRODUCT_FIRST_LAST_SALE_SQL = f"""
+SELECT {stg.initcap_sql('sku')} AS sku, CAST(make_timestamp(min(orderdate) * 1000000) AS DATE) AS first_sale,
+       CAST(make_timestamp(max(orderdate) * 1000000) AS DATE) AS last_sale,
+       count(DISTINCT (orderid, storenr)) AS orders, sum(quantity) AS units
+FROM order_items JOIN shop_orders USING (orderid, storenr) WHERE sku IS NOT NULL GROUP BY 1
+"""
+
+SKU_PAIR_COOCCURRENCE_SQL = f"""
+WITH b AS (SELECT DISTINCT orderid, storenr, {stg.initcap_sql('sku')} AS sku FROM order_items WHERE sku IS NOT NULL),
+p AS (SELECT a.sku AS sku_a, c.sku AS sku_b, count(*) AS orders
+      FROM b a JOIN b c ON a.orderid = c.orderid AND a.storenr = c.storenr AND a.sku < c.sku GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY orders DESC, sku_a, sku_b) AS INTEGER) AS rank, sku_a, sku_b, orders
+FROM p ORDER BY orders DESC, sku_a, sku_b LIMIT 100
+"""
+
+APPROX_TOP_SKUS_SQL = f"""
+WITH l AS (SELECT {stg.initcap_sql('sku')} AS sku FROM order_items WHERE sku IS NOT NULL)
+SELECT sku, count(*) AS lines FROM l GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM l)
+"""

@@ -314,3 +314,100 @@ def run_voucher_code_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_line_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return line_anomalies(t.order_items, t.shop_orders)
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+
+ORPHAN_ORDER_LINES_SQL = """
+WITH l AS (SELECT orderid, storenr, count(*) AS line_rows FROM order_items GROUP BY 1, 2),
+o AS (SELECT orderid, storenr, count(*) AS order_rows FROM shop_orders GROUP BY 1, 2)
+SELECT coalesce(l.orderid, o.orderid) AS orderid, coalesce(l.storenr, o.storenr) AS storenr,
+       CASE WHEN o.orderid IS NULL THEN 'line_without_order' ELSE 'order_without_lines' END AS kind,
+       coalesce(line_rows, 0) AS line_rows, coalesce(order_rows, 0) AS order_rows
+FROM l FULL OUTER JOIN o ON l.orderid = o.orderid AND l.storenr = o.storenr
+WHERE l.orderid IS NULL OR o.orderid IS NULL
+"""
+
+EMAIL_VARIANT_CONFLICTS_SQL = """
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email_key, count(DISTINCT email) AS raw_variants,
+       count(DISTINCT lower(email)) AS staged_variants, count(DISTINCT (orderid, storenr)) AS orders
+FROM shop_orders WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) >= 2
+"""
+
+SKU_CASE_CONFLICTS_SQL = f"""
+WITH l AS (SELECT orderid, storenr, sku, {stg.initcap_sql('sku')} AS k FROM order_items WHERE sku IS NOT NULL),
+per AS (SELECT k, count(DISTINCT sku) AS raw_variants, count(*) AS lines FROM l GROUP BY 1),
+split AS (
+  SELECT k, count(*) AS split_orders FROM (
+    SELECT k, orderid, storenr FROM l WHERE (orderid, storenr) IN (SELECT (orderid, storenr) FROM shop_orders)
+    GROUP BY 1, 2, 3 HAVING count(DISTINCT sku) >= 2) GROUP BY 1
+)
+SELECT per.k AS sku, raw_variants, lines, coalesce(split_orders, 0) AS split_orders
+FROM per LEFT JOIN split USING (k) WHERE raw_variants >= 2
+"""
+
+LINE_ANOMALIES_SQL = """
+SELECT storenr, CAST(strftime(make_timestamp(orderdate * 1000000), '%Y%m') AS INTEGER) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE quantity < 0) AS negative_qty, count(*) FILTER (WHERE quantity = 0) AS zero_qty,
+       count(*) FILTER (WHERE moneyoriginalprice = 0) AS zero_price,
+       count(*) FILTER (WHERE moneynetpriceperunit IS NULL OR moneyoriginalprice IS NULL OR moneydiscount IS NULL) AS missing_price,
+       count(*) FILTER (WHERE moneynetpriceperunit > moneyoriginalprice) AS net_above_list
+FROM order_items JOIN shop_orders USING (orderid, storenr) GROUP BY 1, 2
+"""
+
+VOUCHER_CODE_PROFILE_SQL = """
+SELECT vouchercode, count(*) AS lines, count(vouchername) AS named_lines,
+       count(*) FILTER (WHERE voucherid IS NOT NULL AND voucherid <> 0) AS id_lines,
+       CASE WHEN vouchercode = 'Partner' THEN 'external' WHEN vouchercode IS NOT NULL THEN 'internal' ELSE 'none' END AS class,
+       coalesce(vouchercode <> 'Partner' AND lower(regexp_replace(vouchercode, '^\\s+|\\s+$', '', 'g')) = 'partner', false) AS near_provider
+FROM order_items GROUP BY vouchercode
+"""
+
+PAYMENTS_RECONCILIATION_SQL = """
+WITH p AS (SELECT orderid, storenr, sum(CASE WHEN status = 'captured' THEN amount ELSE 0 END) AS paid FROM payments GROUP BY 1, 2),
+d AS (SELECT orderid, storenr, round(sum(quantity * coalesce(moneynetpriceperunit, 0)), 2) AS due
+      FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1, 2),
+j AS (SELECT coalesce(p.orderid, d.orderid) AS orderid, coalesce(p.storenr, d.storenr) AS storenr,
+             CAST(coalesce(paid, 0) AS DECIMAL(38, 2)) AS paid, CAST(coalesce(due, 0) AS DECIMAL(38, 2)) AS due
+      FROM p FULL OUTER JOIN d ON p.orderid = d.orderid AND p.storenr = d.storenr)
+SELECT j.*, (orderid, storenr) IN (SELECT (orderid, storenr) FROM shop_orders) AS in_orders FROM j WHERE paid <> due
+"""
+
+LATE_ARRIVING_ORDERS_SQL = """
+WITH f AS (SELECT orderid, storenr, min(orderdate) AS t FROM shop_orders GROUP BY 1, 2)
+SELECT orderid, storenr, CAST(make_timestamp(t * 1000000) AS DATE) AS order_date,
+       CAST(DATE '2024-07-01' - CAST(make_timestamp(t * 1000000) AS DATE) AS INTEGER) AS age_days
+FROM f WHERE t < epoch(TIMESTAMP '2024-07-01')
+  AND CAST(orderid AS VARCHAR) || '-' || CAST(storenr AS VARCHAR) NOT IN (SELECT order_id FROM wh_sales_fact)
+"""
+
+STORE_MASTER_CONFLICTS_SQL = """
+WITH v AS (SELECT storenr, count(*) AS distinct_rows, bool_or(area IS NULL) AS null_area
+           FROM (SELECT DISTINCT storenr, area, inmall FROM stores) GROUP BY 1),
+o AS (SELECT storenr, count(DISTINCT (orderid, storenr)) AS orders FROM shop_orders GROUP BY 1),
+j AS (SELECT coalesce(v.storenr, o.storenr) AS storenr, coalesce(distinct_rows, 0) AS distinct_rows,
+             coalesce(null_area, false) AS null_area, coalesce(orders, 0) AS orders
+      FROM v FULL OUTER JOIN o ON v.storenr = o.storenr)
+SELECT * FROM j WHERE distinct_rows <> 1 OR null_area OR orders = 0
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+SELECT 'shop_orders' AS table_name, (SELECT count(*) FROM shop_orders) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM shop_orders)) AS distinct_rows,
+       (SELECT count(DISTINCT (orderid, storenr)) FROM shop_orders) AS keys,
+       (SELECT count(*) FROM (SELECT orderid, storenr FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY 1, 2 HAVING count(*) >= 2)) AS conflicting_keys
+UNION ALL
+SELECT 'order_items', (SELECT count(*) FROM order_items), (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items)), NULL, NULL
+UNION ALL
+SELECT 'stores', (SELECT count(*) FROM stores), (SELECT count(*) FROM (SELECT DISTINCT * FROM stores)),
+       (SELECT count(DISTINCT storenr) FROM stores),
+       (SELECT count(*) FROM (SELECT storenr FROM (SELECT DISTINCT * FROM stores) GROUP BY 1 HAVING count(*) >= 2))
+UNION ALL
+SELECT 'payments', (SELECT count(*) FROM payments), (SELECT count(*) FROM (SELECT DISTINCT * FROM payments)),
+       (SELECT count(DISTINCT payment_id) FROM payments),
+       (SELECT count(*) FROM (SELECT payment_id FROM (SELECT DISTINCT * FROM payments) GROUP BY 1 HAVING count(*) >= 2))
+UNION ALL
+SELECT 'calendar_days', (SELECT count(*) FROM calendar_days), (SELECT count(*) FROM (SELECT DISTINCT * FROM calendar_days)),
+       (SELECT count(DISTINCT date_key) FROM calendar_days),
+       (SELECT count(*) FROM (SELECT date_key FROM (SELECT DISTINCT * FROM calendar_days) GROUP BY 1 HAVING count(*) >= 2))
+"""

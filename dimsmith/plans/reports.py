@@ -260,3 +260,97 @@ def run_sales_rollup_area_store(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_sales_cube_band_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_cube_band_promotion(SourceTables(spark, source_dir).wh_sales_fact, spark)
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+
+SALES_BY_AREA_MONTH_SQL = f"""
+WITH staged AS ({stg.SALES_STAGING_SQL}), st AS ({stg.STORE_STAGING_SQL})
+SELECT st.store_area_name, CAST(staged.date_key // 100 AS INTEGER) AS month,
+       CAST(sum(total_sales) AS DECIMAL(28, 0)) AS total_sales,
+       CAST(sum(sales_quantity) AS BIGINT) AS sales_quantity,
+       count(DISTINCT order_id) AS orders
+FROM staged JOIN st USING (store_number)
+GROUP BY 1, 2
+"""
+
+_DAILY = """
+daily AS (
+  SELECT s.store_number, f.date_key, sum(f.total_sales) AS daily_sales
+  FROM wh_sales_fact f JOIN wh_store s USING (store_key) GROUP BY 1, 2
+)"""
+
+STORE_DAILY_SALES_SQL = """
+SELECT s.store_number, f.date_key, CAST(sum(total_sales) AS DECIMAL(28, 0)) AS total_sales,
+       CAST(sum(sales_quantity) AS BIGINT) AS sales_quantity, count(DISTINCT order_id) AS orders, count(*) AS lines
+FROM wh_sales_fact f JOIN wh_store s USING (store_key) GROUP BY 1, 2
+"""
+
+ROLLING_28_DAY_STORE_SALES_SQL = f"""
+WITH {_DAILY}
+SELECT a.store_number, a.date_key, a.daily_sales, sum(b.daily_sales) AS rolling_28, count(*) AS days_with_sales
+FROM daily a JOIN daily b ON a.store_number = b.store_number
+ AND strptime(CAST(b.date_key AS VARCHAR), '%Y%m%d') BETWEEN strptime(CAST(a.date_key AS VARCHAR), '%Y%m%d') - INTERVAL 27 DAY
+                                                     AND strptime(CAST(a.date_key AS VARCHAR), '%Y%m%d')
+GROUP BY 1, 2, 3
+"""
+
+CUMULATIVE_SALES_YTD_SQL = f"""
+WITH {_DAILY}
+SELECT store_number, date_key, daily_sales,
+       sum(daily_sales) OVER (PARTITION BY store_number, date_key // 10000 ORDER BY date_key) AS ytd_sales
+FROM daily
+"""
+
+_DATES = f"dates AS (SELECT DISTINCT * FROM ({stg.DATE_STAGING_SQL}))"
+
+FISCAL_QUARTER_SALES_SQL = f"""
+WITH {_DATES},
+q AS (
+  SELECT fiscal_year, fiscal_quarter, sum(total_sales) AS total_sales, count(DISTINCT order_id) AS orders
+  FROM wh_sales_fact JOIN dates USING (date_key) GROUP BY 1, 2
+)
+SELECT a.fiscal_year, a.fiscal_quarter, a.total_sales, a.orders,
+       CASE WHEN b.total_sales <> 0 THEN CAST(a.total_sales AS DOUBLE) / CAST(b.total_sales AS DOUBLE) - 1 END AS growth
+FROM q a LEFT JOIN q b ON b.fiscal_year = a.fiscal_year - 1 AND b.fiscal_quarter = a.fiscal_quarter
+"""
+
+SAME_DAY_LAST_YEAR_SQL = f"""
+WITH {_DAILY}, {_DATES}
+SELECT d.store_number, d.date_key, d.daily_sales AS total_sales,
+       CAST(strftime(c.same_day_year_ago, '%Y%m%d') AS INTEGER) AS prior_date_key, p.daily_sales AS prior_sales
+FROM daily d JOIN dates c USING (date_key)
+LEFT JOIN daily p ON p.store_number = d.store_number
+ AND p.date_key = CAST(strftime(c.same_day_year_ago, '%Y%m%d') AS INTEGER)
+"""
+
+TOP_PRODUCTS_PER_MONTH_SQL = """
+WITH per AS (
+  SELECT date_key // 100 AS month, product_key, sum(extended_sales_amount) AS amount
+  FROM wh_sales_fact GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY amount DESC, product_key) AS rank FROM per
+)
+SELECT CAST(month AS INTEGER) AS month, CAST(rank AS INTEGER) AS rank, r.product_key, p.sku, p.product_name, amount
+FROM r LEFT JOIN wh_product p USING (product_key) WHERE rank <= 10
+"""
+
+PLACEMENT_SALES_SQL = """
+SELECT store_placement, store_in_operation, count(DISTINCT store_key) AS stores, sum(total_sales) AS total_sales,
+       CAST(sum(total_sales) AS DOUBLE) / count(DISTINCT store_key) AS per_store
+FROM wh_sales_fact JOIN wh_store USING (store_key) GROUP BY 1, 2
+"""
+
+WEEKDAY_WEEKEND_SALES_SQL = f"""
+WITH {_DATES}
+SELECT weekday_flag, day_of_week, day_name, sum(total_sales) AS total_sales, count(DISTINCT date_key) AS days,
+       CAST(sum(total_sales) AS DOUBLE) / count(DISTINCT date_key) AS per_day
+FROM wh_sales_fact JOIN dates USING (date_key) GROUP BY 1, 2, 3
+"""
+
+SALES_ROLLUP_AREA_STORE_SQL = """
+SELECT CASE grouping(store_area_name, store_number) WHEN 0 THEN 'store' WHEN 1 THEN 'area' ELSE 'total' END AS level,
+       store_area_name, store_number, sum(total_sales) AS total_sales, count(DISTINCT order_id) AS orders
+FROM wh_sales_fact JOIN wh_store USING (store_key)
+GROUP BY ROLLUP (store_area_name, store_number)
+"""

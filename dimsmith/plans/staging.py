@@ -341,3 +341,140 @@ def run_customer_counts_incremental(
     return customer_staging(batch, t.wh_customer).select(
         "customer_email", "customer_number_of_orders", "customer_recurring", "customer_number_of_orders_group"
     )
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+# Independent statements of what the builders return, over tables
+# registered under their own names; the tests compare both.
+
+def initcap_sql(expr: str) -> str:
+    """DuckDB expression for title case of ``expr``."""
+    return (
+        f"array_to_string(list_transform(string_split(lower({expr}), ' '), "
+        f"lambda w: upper(w[1]) || w[2:]), ' ')"
+    )
+
+
+CUSTOMER_STAGING_SQL = f"""
+WITH per_email AS (
+  SELECT lower(email) AS customer_email,
+         max({initcap_sql('namefirst')}) AS first,
+         max({initcap_sql('namelast')}) AS last,
+         count(DISTINCT (orderid, storenr)) AS n
+  FROM shop_orders WHERE email IS NOT NULL GROUP BY 1
+), counted AS (
+  SELECT p.*, CAST(p.n + coalesce(c.customer_number_of_orders, 0) AS INTEGER) AS total
+  FROM per_email p LEFT JOIN wh_customer c
+    ON c.customer_email = p.customer_email AND c.current_row_indicator = 'Current'
+)
+SELECT coalesce(first, 'Not Provided') AS customer_first_name,
+       coalesce(last, 'Not Provided') AS customer_last_name,
+       customer_email,
+       'Registered Customer' AS customer_registered,
+       CASE WHEN total > 1 THEN 'Recurring Customer' ELSE 'Not Recurring Customer' END AS customer_recurring,
+       total AS customer_number_of_orders,
+       CASE WHEN total BETWEEN 1 AND 5 THEN '1-5 Orders' WHEN total BETWEEN 6 AND 10 THEN '6-10 Orders'
+            WHEN total > 10 THEN 'More than 10 Orders' ELSE 'Not Applicable' END AS customer_number_of_orders_group,
+       'Active' AS customer_active
+FROM counted
+"""
+
+PRODUCT_STAGING_SQL = f"""
+WITH lines AS (
+  SELECT {initcap_sql('i.sku')} AS sku, i.productname, o.orderdate
+  FROM order_items i JOIN shop_orders o USING (orderid, storenr)
+  WHERE i.sku IS NOT NULL
+), ranked AS (
+  SELECT sku, productname,
+         row_number() OVER (PARTITION BY sku ORDER BY productname IS NULL, orderdate DESC, productname) AS rn
+  FROM lines
+)
+SELECT sku, coalesce(productname, 'Not Applicable') AS product_name FROM ranked WHERE rn = 1
+"""
+
+STORE_STAGING_SQL = f"""
+WITH one AS (
+  SELECT storenr, area, inmall,
+         row_number() OVER (PARTITION BY storenr ORDER BY area ASC NULLS LAST, inmall ASC NULLS LAST) AS rn
+  FROM stores
+), kept AS (
+  SELECT storenr, inmall, split_part(area, '-', 1) AS name FROM one WHERE rn = 1 AND area IS NOT NULL
+), parsed AS (
+  SELECT storenr, inmall, name,
+         CASE WHEN strpos(name, ' ') > 0 THEN name[1:strpos(name, ' ') - 1] ELSE name END AS word,
+         CASE WHEN strpos(name, ' ') > 0 THEN name[strpos(name, ' ') + 1:] ELSE 'Not Applicable' END AS rest
+  FROM kept
+)
+SELECT storenr AS store_number,
+       {initcap_sql('name')} AS store_name,
+       {initcap_sql('word')} AS store_area_name,
+       {initcap_sql('rest')} AS store_area_description,
+       CASE WHEN count(*) OVER (PARTITION BY word) > 1 THEN 'Shared Area' ELSE 'Not Shared' END AS store_shared_area,
+       CASE WHEN inmall = 1 THEN 'In Mall' ELSE 'Outside Mall' END AS store_placement
+FROM parsed
+"""
+
+
+def _in_band(lo: int, hi: int) -> str:
+    # 100 * (1 - (n / q) / p) within [lo, hi], compared without division.
+    qp = "(q * p)"
+    ge = f"(CASE WHEN {qp} > 0 THEN 100 * n <= (100 - {lo}) * {qp} ELSE 100 * n >= (100 - {lo}) * {qp} END)"
+    le = f"(CASE WHEN {qp} > 0 THEN 100 * n >= (100 - {hi}) * {qp} ELSE 100 * n <= (100 - {hi}) * {qp} END)"
+    return f"({ge} AND {le})"
+
+
+SALES_STAGING_SQL = f"""
+WITH lines AS (
+  SELECT i.*, o.orderdate, o.email FROM order_items i JOIN shop_orders o USING (orderid, storenr)
+), g AS (
+  SELECT orderdate, orderid, storenr, sku, productname, email,
+         sum(quantity) AS q,
+         sum(moneynetpriceperunit) AS n,
+         sum(moneydiscount) AS d,
+         max(moneyoriginalprice) AS p,
+         max(CASE WHEN vouchercode = 'Partner' THEN 1 ELSE 0 END) AS ext,
+         max(CASE WHEN vouchercode = 'Partner' THEN 0
+                  WHEN vouchername IS NOT NULL OR vouchercode IS NOT NULL OR coalesce(voucherid <> 0, false) THEN 1
+                  ELSE 0 END) AS intl
+  FROM lines GROUP BY ALL
+), m AS (
+  SELECT *,
+         CASE WHEN q <> 0 AND n IS NOT NULL THEN CAST(n AS DECIMAL(38, 10)) / q ELSE 0 END AS net0,
+         CASE WHEN q <> 0 AND d IS NOT NULL THEN CAST(d AS DECIMAL(38, 10)) / q ELSE 0 END AS disc0,
+         coalesce(p, 0) AS price0,
+         CASE WHEN q = 0 OR n IS NULL OR p IS NULL OR p = 0 THEN 'Not Applicable'
+              WHEN {_in_band(1, 10)} THEN '1-10 %'
+              WHEN {_in_band(11, 25)} THEN '11-25 %'
+              WHEN {_in_band(26, 50)} THEN '26-50 %'
+              WHEN {_in_band(51, 100)} THEN '51-100 %'
+              ELSE 'Not Applicable' END AS band
+  FROM g
+)
+SELECT CAST(strftime(make_timestamp(orderdate * 1000000), '%Y%m%d') AS INTEGER) AS date_key,
+       {initcap_sql('sku')} AS sku,
+       storenr AS store_number,
+       coalesce(lower(email), 'Not Provided') AS customer_email,
+       band AS voucher_discount_range,
+       CASE WHEN ext = 1 OR intl = 1 THEN 'Yes' ELSE 'No' END AS voucher_used,
+       CASE WHEN intl = 1 THEN 'Internal Promotion' ELSE 'Not Applicable' END AS part_of_promotion,
+       CASE WHEN ext = 1 THEN 'Partner' ELSE 'Not Applicable' END AS external_voucher_provider,
+       CAST(orderid AS VARCHAR) || '-' || CAST(storenr AS VARCHAR) AS order_id,
+       strftime(make_timestamp(orderdate * 1000000), '%H:%M:%S') AS time_of_day,
+       CAST(q AS INTEGER) AS sales_quantity,
+       CAST(round(price0, 0) AS DECIMAL(18, 0)) AS unit_price,
+       CAST(round(CAST(disc0 AS DECIMAL(38, 10)), 0) AS DECIMAL(18, 0)) AS discount_amount,
+       CAST(round(CAST(net0 AS DECIMAL(38, 10)), 0) AS DECIMAL(18, 0)) AS net_unit_price,
+       CAST(round(CAST(q * disc0 AS DECIMAL(38, 10)), 0) AS DECIMAL(18, 0)) AS extended_discount_amount,
+       CAST(round(q * price0, 0) AS DECIMAL(18, 0)) AS extended_sales_amount,
+       CAST(round(CAST(q * price0 - q * disc0 AS DECIMAL(38, 10)), 0) AS DECIMAL(18, 0)) AS total_sales
+FROM m
+"""
+
+DATE_STAGING_SQL = """
+SELECT date_key, DATE '1900-01-01' + full_date AS full_date, day_of_week, day_num_in_month, day_num_overall,
+       day_name, day_abbrev, weekday_flag, week_num_in_year, week_num_overall,
+       DATE '1900-01-01' + week_begin_date AS week_begin_date, week_begin_date_key, month, month_num_overall,
+       month_name, month_abbrev, quarter, year, yearmo, fiscal_month, fiscal_quarter, fiscal_year,
+       last_day_in_month_flag, DATE '1900-01-01' + same_day_year_ago AS same_day_year_ago
+FROM calendar_days
+"""
