@@ -309,8 +309,8 @@ def merge_fact_snapshot(
     Target rows whose match key is staged stay unchanged; staged rows whose
     match key the target lacks are all inserted (repeats included); target
     rows whose key is not staged are deleted unless ``delete_missing`` is off.
-    Raises before returning when an inserted row has NULL in a ``required``
-    column.
+    Evaluating the result fails when an inserted row has NULL in a
+    ``required`` column; nothing is scanned twice for the check.
     """
     m = list(match)
     source_keys = source.select(*m).distinct()
@@ -318,11 +318,15 @@ def merge_fact_snapshot(
     kept = target.join(source_keys, m, "left_semi").select(*target.columns) if delete_missing else target
     inserted = source.join(target_keys, m, "left_anti").select(*target.columns)
     if required:
-        bad = inserted.where(
-            F.greatest(*[F.col(c).isNull().cast("int") for c in required], F.lit(0)) > 0
-        ).limit(1).collect()
-        if bad:
-            raise MergeError(f"fact sync: an inserted row lacks one of {list(required)}: {bad[0].asDict()}")
+        # Checked inside the plan: the job that writes the new fact fails on
+        # the first offending row, before the new version is published.
+        missing = F.greatest(*[F.col(c).isNull().cast("int") for c in required], F.lit(0)) > 0
+        guard = F.when(
+            missing,
+            F.raise_error(F.concat(F.lit(f"fact sync: an inserted row lacks one of {list(required)}: "),
+                                   F.to_json(F.struct(*m)))),
+        )
+        inserted = inserted.where(guard.isNull())
     table = kept.unionByName(inserted)
     actions = kept.select(F.lit(KEEP).alias("action")).unionByName(inserted.select(F.lit(INSERT).alias("action")))
     if delete_missing:

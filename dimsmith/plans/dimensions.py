@@ -18,6 +18,7 @@ from dimsmith.operators.merge import (
     merge_scd2,
 )
 from dimsmith.plans import staging as stg
+from dimsmith.session import materialize
 from dimsmith.sources.tables import SourceTables
 
 # Load date of the packaged jobs, which replay the load after the one that
@@ -145,17 +146,19 @@ def seeded_customer_dimension(spark: SparkSession) -> DataFrame:
 
 def run_merge_customer_scd2(spark: SparkSession, source_dir: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return merge_customers(t.wh_customer, stg.customer_staging(t.shop_orders, t.wh_customer), load_date).table
+    staged = materialize(stg.customer_staging(t.shop_orders, t.wh_customer))
+    return merge_customers(t.wh_customer, staged, load_date).table
 
 
 def run_merge_products_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return merge_products(t.wh_product, stg.product_staging(t.order_items, t.shop_orders)).table
+    staged = materialize(stg.product_staging(t.order_items, t.shop_orders))
+    return merge_products(t.wh_product, staged).table
 
 
 def run_merge_stores_soft_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return merge_stores(t.wh_store, stg.store_staging(t.stores)).table
+    return merge_stores(t.wh_store, materialize(stg.store_staging(t.stores))).table
 
 
 def run_merge_change_actions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dimsmith.operators.joins import lookup_junk_key, lookup_key_or_default, loo
 from dimsmith.operators.merge import MergeError, MergeResult, merge_fact_snapshot
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import staging as stg
+from dimsmith.session import materialize
 from dimsmith.sources.tables import SourceTables
 
 FACT_MATCH = ("order_id", "date_key")
@@ -95,13 +96,16 @@ class DimensionSet:
 
 
 def merged_dimensions(t: SourceTables, load_date: str, provider: str = stg.DEFAULT_PROVIDER) -> DimensionSet:
-    """The dimensions a dimension load with ``load_date`` produces from ``t``."""
+    """The dimensions a dimension load with ``load_date`` produces from ``t``,
+    each computed once and kept in the checkpoint folder for the lookups."""
     spark = t.spark
+    product_staged = materialize(stg.product_staging(t.order_items, t.shop_orders))
+    customer_staged = materialize(stg.customer_staging(t.shop_orders, t.wh_customer))
     return DimensionSet(
-        product=dims.merge_products(t.wh_product, stg.product_staging(t.order_items, t.shop_orders)).table,
-        store=dims.merge_stores(t.wh_store, stg.store_staging(t.stores)).table,
-        customer=dims.merge_customers(t.wh_customer, stg.customer_staging(t.shop_orders, t.wh_customer), load_date).table,
-        voucher=stg.voucher_dimension(spark, provider),
+        product=materialize(dims.merge_products(t.wh_product, product_staged).table),
+        store=materialize(dims.merge_stores(t.wh_store, stg.store_staging(t.stores)).table),
+        customer=materialize(dims.merge_customers(t.wh_customer, customer_staged, load_date).table),
+        voucher=materialize(stg.voucher_dimension(spark, provider)),
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from dimsmith import schemas
 from dimsmith.operators.keys import high_water_mark
-from dimsmith.operators.merge import DELETE, INSERT, UPDATE, MergeResult
+from dimsmith.operators.merge import DELETE, INSERT, UPDATE
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import facts
 from dimsmith.plans import staging as stg
@@ -106,11 +106,6 @@ def read_fact(store: TableStore) -> DataFrame:
     return store.read("sales_fact").select(*schemas.SALES_FACT.fieldNames())
 
 
-def _counts(result: MergeResult) -> tuple[int, int, int]:
-    c = result.counts()
-    return c[INSERT], c[UPDATE], c[DELETE]
-
-
 # ------------------------------------------------------- dimension load
 
 def load_dimensions(
@@ -148,17 +143,18 @@ def load_dimensions(
         "voucher": dims.merge_vouchers(current["voucher"], s["staging_voucher"], hw.get("voucher")),
     }
     versions: dict[str, str | None] = {d: store.write(d, r.table) for d, r in results.items()}
-    report = []
+    report, new_hw = [], {}
     for d in DIMENSIONS:
-        inserted, updated, deleted = _counts(results[d])
-        report.append((d, row_count(spark.read.parquet(versions[d])), inserted, updated, deleted))
-    new_hw = {d: results[d].high_water() for d in SURROGATES}
+        c = results[d].counts()
+        report.append((d, sum(c.values()) - c[DELETE], c[INSERT], c[UPDATE], c[DELETE]))
+        if d in SURROGATES:
+            new_hw[d] = results[d].base_high_water + c[INSERT]
     for name in staged:
         versions[name] = store.empty_like(name, STAGING_SCHEMAS[name])
     versions["staging_date"] = date_staging_path
     store.commit(
         versions, run_id=settings.run_id, stage="dimensions",
-        rows_out=sum(r[1] for r in report), high_water={k: v for k, v in new_hw.items() if v is not None},
+        rows_out=sum(r[1] for r in report), high_water=new_hw,
     )
     return report
 

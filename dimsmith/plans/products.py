@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.functions import epoch_to_local, month_key, title_case
 from dimsmith.plans import staging as stg
+from dimsmith.session import materialize
 from dimsmith.sources.tables import SourceTables
 
 ORDER_KEY = list(stg.ORDER_KEY)
@@ -56,7 +57,7 @@ def product_first_last_sale(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def top_sku_pairs(items: DataFrame, k: int = 100, start_candidates: int = 256) -> DataFrame:
+def top_sku_pairs(items: DataFrame, k: int = 100, start_candidates: int = 1024) -> DataFrame:
     """The ``k`` SKU pairs bought together in most orders, exactly.
 
     Pairs are only formed among the ``m`` SKUs in most orders, so an order
@@ -64,29 +65,32 @@ def top_sku_pairs(items: DataFrame, k: int = 100, start_candidates: int = 256) -
     excluded SKU occurs in at most ``c`` orders, ``c`` being the largest
     order count of an excluded SKU; when the k-th candidate pair occurs in
     more than ``c`` orders the answer is proven exact, otherwise ``m``
-    doubles (ending with every SKU, which is exhaustive).
+    doubles (ending with every SKU, which is exhaustive). Only bounded
+    lists reach the driver: m + 1 SKU counts and k pairs per round.
     """
+    spark = items.sparkSession
     baskets = items.where(F.col("sku").isNotNull()).select(*ORDER_KEY, title_case("sku").alias("sku")).distinct()
-    sku_orders = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("orders"))
-    total_skus = sku_orders.count()
+    sku_orders = materialize(baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("orders")))
     m = start_candidates
     while True:
         ranked = sku_orders.orderBy(F.col("orders").desc(), F.col("sku")).limit(m + 1).collect()
-        chosen = ranked[:m]
-        excluded_max = ranked[m]["orders"] if len(ranked) > m else 0
-        cand = baskets.sparkSession.createDataFrame([(r["sku"],) for r in chosen], "sku string")
-        sets = baskets.join(F.broadcast(cand), "sku").groupBy(*ORDER_KEY).agg(F.array_sort(F.collect_list("sku")).alias("s"))
+        exhaustive = len(ranked) <= m
+        excluded_max = 0 if exhaustive else ranked[m]["orders"]
+        cand = spark.createDataFrame([(r["sku"],) for r in ranked[:m]], "sku string")
+        sets = baskets.join(F.broadcast(cand), "sku").groupBy(*ORDER_KEY).agg(
+            F.array_sort(F.collect_list("sku")).alias("s")
+        )
         pairs = sets.select(
             F.explode(
                 F.expr("flatten(transform(s, (a, i) -> transform(slice(s, i + 2, size(s)), b -> named_struct('a', a, 'b', b))))")
             ).alias("p")
         ).groupBy(F.col("p.a").alias("sku_a"), F.col("p.b").alias("sku_b")).agg(F.count(F.lit(1)).alias("orders"))
-        w = Window.orderBy(F.col("orders").desc(), "sku_a", "sku_b")
-        top = pairs.orderBy(F.col("orders").desc(), "sku_a", "sku_b").limit(k)
-        kth = top.agg(F.min("orders").alias("t"), F.count(F.lit(1)).alias("n")).first()
-        proven = m >= total_skus or (kth["n"] == k and kth["t"] > excluded_max)
-        if proven:
-            return top.select(F.row_number().over(w).cast("int").alias("rank"), "sku_a", "sku_b", F.col("orders").cast("bigint"))
+        top = pairs.orderBy(F.col("orders").desc(), "sku_a", "sku_b").limit(k).collect()
+        if exhaustive or (len(top) == k and top[-1]["orders"] > excluded_max):
+            return spark.createDataFrame(
+                [(i + 1, r["sku_a"], r["sku_b"], r["orders"]) for i, r in enumerate(top)],
+                "rank int, sku_a string, sku_b string, orders bigint",
+            )
         m *= 2
 
 

@@ -159,8 +159,9 @@ def test_fact_sync(spark):
 def test_fact_sync_rejects_missing_store_key(spark):
     target = spark.createDataFrame([], schemas.SALES_FACT)
     bad = spark.createDataFrame([_fact("1-1", 20240101, 1, None, 10)], schemas.SALES_FACT)
-    with pytest.raises(MergeError):
-        facts.sync_sales_fact(target, bad)
+    result = facts.sync_sales_fact(target, bad)
+    with pytest.raises(Exception, match="lacks one of"):
+        result.table.collect()
 
 
 def test_voucher_dimension_has_40_rows_in_label_order(spark):
