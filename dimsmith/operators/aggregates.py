@@ -37,6 +37,26 @@ def any_flag(condition: Column) -> Column:
     return F.max(F.when(condition, 1).otherwise(0))
 
 
+def accumulate_count(
+    batch: DataFrame,
+    dim: DataFrame,
+    key: str,
+    count: str,
+    stored: str,
+    indicator: str = "current_row_indicator",
+    current: str = "Current",
+) -> DataFrame:
+    """Add the ``stored`` count of the key's current dimension version (0
+    when there is none) to the batch's ``count``. A key with several current
+    versions yields one row per version."""
+    cur = dim.where(F.col(indicator) == current).select(key, F.col(stored).alias("_stored"))
+    return (
+        batch.join(cur, key, "left")
+        .withColumn(count, F.col(count) + F.coalesce(F.col("_stored"), F.lit(0)))
+        .drop("_stored")
+    )
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact duplicate rows removed (NULLs compare equal)."""
     return df.distinct()

@@ -302,3 +302,9 @@ SELECT v.customer_key, v.customer_recurring, sum(total_sales) AS total_sales, co
 FROM f LEFT JOIN wh_customer v ON v.customer_email = f.email AND v.row_effective_date <= f.d AND f.d < v.row_expiration_date
 GROUP BY 1, 2
 """
+
+CUSTOMER_VERSION_AS_OF_SQL = """
+SELECT customer_key, customer_email, customer_number_of_orders, customer_recurring, customer_active,
+       row_effective_date, row_expiration_date
+FROM wh_customer WHERE row_effective_date <= DATE '2024-03-15' AND DATE '2024-03-15' < row_expiration_date
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith import schemas
+from dimsmith.operators.constraints import conform_schema
 from dimsmith.operators.joins import lookup_junk_key, lookup_key_or_default, lookup_key_required
 from dimsmith.operators.merge import MergeError, MergeResult, merge_fact_snapshot
 from dimsmith.plans import dimensions as dims
@@ -25,26 +26,10 @@ class ValidationError(MergeError):
 
 def validate_staging(staging: DataFrame, nullable: tuple[str, ...] = schemas.SALES_STAGING_NULLABLE,
                      max_length: int = schemas.MAX_TEXT_LENGTH) -> DataFrame:
-    """One row per column: NULL count, over-long text count and violations.
-
-    All counts come from a single aggregate pass over the staging rows.
-    """
-    text = {f.name for f in staging.schema.fields if f.dataType.typeName() == "string"}
-    aggs = []
-    for c in staging.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        long = F.count_if(F.char_length(c) > max_length) if c in text else F.lit(0).cast("bigint")
-        aggs.append(long.alias(f"l_{c}"))
-    wide = staging.agg(*aggs)
-    stack = ", ".join(f"'{c}', `n_{c}`, `l_{c}`" for c in staging.columns)
-    long_form = wide.selectExpr(f"stack({len(staging.columns)}, {stack}) as (column_name, null_count, overlong_count)")
-    required = F.when(F.col("column_name").isin(*nullable), F.lit(0)).otherwise(F.col("null_count"))
-    return long_form.select(
-        "column_name",
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.col("overlong_count").cast("bigint").alias("overlong_count"),
-        (F.col("overlong_count") + required).cast("bigint").alias("violations"),
-    )
+    """One row per staging column: NULL count, over-long text count and
+    violations against the declared sales staging types, from a single
+    aggregate pass."""
+    return conform_schema(staging, schemas.SALES_STAGING, nullable, max_length)[1]
 
 
 def assert_valid(report: DataFrame) -> None:
@@ -137,3 +122,69 @@ def run_sync_sales_fact_incremental(spark: SparkSession, source_dir: str, since_
     t = SourceTables(spark, source_dir)
     batch = resolved_fact_rows(t).where(F.col("date_key") >= since_key)
     return sync_sales_fact(t.wh_sales_fact, batch, delete_missing=False).table
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+
+VOUCHER_DIMENSION_SQL = """
+SELECT CAST(0 AS BIGINT) AS voucher_key, 'No' AS voucher_used, 'Not Applicable' AS voucher_discount_range,
+       'Not Applicable' AS external_voucher_provider, 'Not Applicable' AS part_of_promotion
+UNION ALL
+SELECT row_number() OVER (ORDER BY u, r, p, pr), u, r, p, pr
+FROM (VALUES ('No'), ('Yes')) a(u),
+     (VALUES ('Not Applicable'), ('1-10 %'), ('11-25 %'), ('26-50 %'), ('51-100 %')) b(r),
+     (VALUES ('Not Applicable'), ('Partner')) c(p),
+     (VALUES ('Not Applicable'), ('Internal Promotion')) d(pr)
+WHERE NOT (u = 'No' AND r = 'Not Applicable' AND p = 'Not Applicable' AND pr = 'Not Applicable')
+"""
+
+_FACT_COLUMNS = (
+    "date_key, product_key, store_key, customer_key, voucher_key, order_id, time_of_day, sales_quantity, "
+    "unit_price, discount_amount, net_unit_price, extended_discount_amount, extended_sales_amount, total_sales"
+)
+
+SALES_FACT_ROWS_SQL = f"""
+WITH s AS ({stg.SALES_STAGING_SQL}),
+p AS ({dims.MERGE_PRODUCTS_SCD1_SQL}),
+st AS ({dims.MERGE_STORES_SOFT_DELETE_SQL}),
+c AS (SELECT * FROM ({dims.MERGE_CUSTOMER_SCD2_SQL}) WHERE current_row_indicator = 'Current'),
+v AS ({VOUCHER_DIMENSION_SQL})
+SELECT s.date_key, coalesce(p.product_key, 0) AS product_key, st.store_key, coalesce(c.customer_key, 0) AS customer_key,
+       v.voucher_key, s.order_id, s.time_of_day, s.sales_quantity, s.unit_price, s.discount_amount, s.net_unit_price,
+       s.extended_discount_amount, s.extended_sales_amount, s.total_sales
+FROM s
+LEFT JOIN p ON p.sku = s.sku
+LEFT JOIN st ON st.store_number = s.store_number
+LEFT JOIN c ON c.customer_email = s.customer_email
+LEFT JOIN v ON v.voucher_used = s.voucher_used AND v.voucher_discount_range = s.voucher_discount_range
+            AND v.external_voucher_provider = s.external_voucher_provider AND v.part_of_promotion = s.part_of_promotion
+"""
+
+SYNC_SALES_FACT_SQL = f"""
+WITH src AS ({SALES_FACT_ROWS_SQL})
+SELECT {_FACT_COLUMNS} FROM wh_sales_fact t
+WHERE (t.order_id, t.date_key) IN (SELECT (order_id, date_key) FROM src)
+UNION ALL
+SELECT {_FACT_COLUMNS} FROM src
+WHERE (src.order_id, src.date_key) NOT IN (SELECT (order_id, date_key) FROM wh_sales_fact)
+"""
+
+SYNC_SALES_FACT_INCREMENTAL_SQL = f"""
+WITH src AS (SELECT * FROM ({SALES_FACT_ROWS_SQL}) WHERE date_key >= 20240701)
+SELECT {_FACT_COLUMNS} FROM wh_sales_fact
+UNION ALL
+SELECT {_FACT_COLUMNS} FROM src
+WHERE (src.order_id, src.date_key) NOT IN (SELECT (order_id, date_key) FROM wh_sales_fact)
+"""
+
+VALIDATE_STAGING_CONSTRAINTS_SQL = f"""
+WITH s AS ({stg.SALES_STAGING_SQL})
+SELECT column_name, null_count, overlong_count,
+       overlong_count + CASE WHEN column_name = 'sku' THEN 0 ELSE null_count END AS violations
+FROM (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS null_count, "
+    + (f"count(*) FILTER (WHERE length(\"{f.name}\") > 100)" if f.dataType.typeName() == "string" else "0")
+    + " AS overlong_count FROM s"
+    for f in schemas.SALES_STAGING.fields
+) + "\n)\n"

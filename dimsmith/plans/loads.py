@@ -51,9 +51,20 @@ DIMENSION_REPORT_SCHEMA = "dimension string, row_count bigint, inserted bigint,
 
 @dataclass
 class LoadSettings:
+    """Parameters of one load. The defaults reproduce the published load;
+    ``repeated_full_loads`` suits reloading full snapshots every night."""
+
     load_date: str = dims.DEFAULT_LOAD_DATE
     tz: str = "UTC"
     provider: str = stg.DEFAULT_PROVIDER
+    accumulate: bool = True
+    tracked: tuple[str, ...] | None = None
+    protect_unknown: bool = False
+
+    @classmethod
+    def repeated_full_loads(cls, load_date: str, **kw) -> "LoadSettings":
+        """Counts not re-added, versions only on change, unknown members kept."""
+        return cls(load_date=load_date, accumulate=False, tracked=dims.CUSTOMER_TRACKED, protect_unknown=True, **kw)
 
     @property
     def run_id(self) -> str:
@@ -110,7 +121,6 @@ def read_fact(store: TableStore) -> DataFrame:
 
 def load_dimensions(
     store: TableStore, raw: dict[str, DataFrame], calendar: DataFrame, settings: LoadSettings,
-    accumulate: bool = True, protect_unknown: bool = False,
 ) -> list[tuple]:
     """Build the five staging tables, merge them and publish the five new
     dimensions in one commit; staging is cleared except for dates.
@@ -123,7 +133,7 @@ def load_dimensions(
     orders, items = raw["shop_orders"], raw["order_items"]
     current = {d: store.read(d) for d in DIMENSIONS}
     staged = {
-        "staging_customer": stg.customer_staging(orders, current["customer"], accumulate=accumulate),
+        "staging_customer": stg.customer_staging(orders, current["customer"], accumulate=settings.accumulate),
         "staging_product": stg.product_staging(items, orders),
         "staging_store": stg.store_staging(raw["stores"]),
         "staging_voucher": stg.voucher_staging(spark, settings.provider),
@@ -134,9 +144,12 @@ def load_dimensions(
     s = {n: spark.read.parquet(p) for n, p in staged_paths.items()}
     hw = head.high_water
     results = {
-        "product": dims.merge_products(current["product"], s["staging_product"], hw.get("product"), protect_unknown),
+        "product": dims.merge_products(
+            current["product"], s["staging_product"], hw.get("product"), settings.protect_unknown
+        ),
         "customer": dims.merge_customers(
-            current["customer"], s["staging_customer"], settings.load_date, hw.get("customer"), protect_unknown
+            current["customer"], s["staging_customer"], settings.load_date, hw.get("customer"),
+            settings.protect_unknown, settings.tracked,
         ),
         "date": dims.merge_dates(current["date"], new_dates),
         "store": dims.merge_stores(current["store"], s["staging_store"], hw.get("store")),
@@ -159,6 +172,17 @@ def load_dimensions(
     return report
 
 
+def drop_dimensions(store: TableStore) -> None:
+    """Remove the five dimensions from the published warehouse in one
+    commit; the fact and the staging tables stay."""
+    store.commit({d: None for d in DIMENSIONS}, stage="drop_dimensions")
+
+
+def clear_staging(store: TableStore, name: str) -> None:
+    """Publish an empty version of one staging table."""
+    store.commit({name: store.empty_like(name, STAGING_SCHEMAS[name])}, stage=f"clear_{name}")
+
+
 # ------------------------------------------------------------ fact load
 
 def load_sales_fact(store: TableStore, raw: dict[str, DataFrame], settings: LoadSettings,

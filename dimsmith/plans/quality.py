@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimsmith import schemas
 from dimsmith.functions import composite_id, epoch_to_local, month_key, title_case
 from dimsmith.functions.timefmt import date_key, epoch_seconds
 from dimsmith.plans import staging as stg
@@ -411,3 +412,45 @@ SELECT 'calendar_days', (SELECT count(*) FROM calendar_days), (SELECT count(*) F
        (SELECT count(DISTINCT date_key) FROM calendar_days),
        (SELECT count(*) FROM (SELECT date_key FROM (SELECT DISTINCT * FROM calendar_days) GROUP BY 1 HAVING count(*) >= 2))
 """
+
+FACT_DIMENSION_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{key}' AS key_column, count(*) AS rows, count(*) FILTER (WHERE f.{key} = 0) AS zero_keys,
+       count(*) FILTER (WHERE d.k IS NULL) AS dangling, count(DISTINCT CASE WHEN d.k IS NULL THEN f.{key} END) AS dangling_distinct
+FROM wh_sales_fact f LEFT JOIN (SELECT DISTINCT {key} AS k FROM {dim}) d ON d.k = f.{key}"""
+    for key, dim in (
+        ("product_key", "wh_product"),
+        ("customer_key", "wh_customer"),
+        ("store_key", "wh_store"),
+        ("voucher_key", "(SELECT range AS voucher_key FROM range(0, 40))"),
+    )
+)
+
+DAILY_TOTALS_RECONCILIATION_SQL = f"""
+WITH raw AS (
+  SELECT CAST(strftime(make_timestamp(orderdate * 1000000), '%Y%m%d') AS INTEGER) AS date_key,
+         sum(quantity * coalesce(moneyoriginalprice, 0)) AS raw_gross, sum(coalesce(moneydiscount, 0)) AS raw_discount
+  FROM order_items JOIN shop_orders USING (orderid, storenr) GROUP BY 1
+), staged AS (
+  SELECT date_key, sum(extended_sales_amount) AS staged_gross, sum(extended_discount_amount) AS staged_discount,
+         sum(total_sales) AS staged_total
+  FROM ({stg.SALES_STAGING_SQL}) GROUP BY 1
+)
+SELECT date_key, raw_gross, raw_discount, staged_gross, staged_discount, raw_gross - raw_discount - staged_total AS gap
+FROM raw JOIN staged USING (date_key)
+"""
+
+
+def _profile_sql(table: str, schema) -> str:
+    parts = []
+    for f in schema.fields:
+        text = f.dataType.typeName() == "string"
+        blank = f"count(*) FILTER (WHERE regexp_full_match(\"{f.name}\", '\\s*'))" if text else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS nulls, {blank} AS blanks, "
+            f"count(DISTINCT \"{f.name}\") AS distinct_values FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, schemas.RAW_SCHEMAS[t]) for t in RAW_TABLES)

@@ -354,3 +354,40 @@ SELECT CASE grouping(store_area_name, store_number) WHEN 0 THEN 'store' WHEN 1 T
 FROM wh_sales_fact JOIN wh_store USING (store_key)
 GROUP BY ROLLUP (store_area_name, store_number)
 """
+
+_VOUCHERS = """vouchers AS (
+SELECT CAST(0 AS BIGINT) AS voucher_key, 'No' AS voucher_used, 'Not Applicable' AS voucher_discount_range,
+       'Not Applicable' AS external_voucher_provider, 'Not Applicable' AS part_of_promotion
+UNION ALL
+SELECT row_number() OVER (ORDER BY u, r, p, pr), u, r, p, pr
+FROM (VALUES ('No'), ('Yes')) a(u),
+     (VALUES ('Not Applicable'), ('1-10 %'), ('11-25 %'), ('26-50 %'), ('51-100 %')) b(r),
+     (VALUES ('Not Applicable'), ('Partner')) c(p),
+     (VALUES ('Not Applicable'), ('Internal Promotion')) d(pr)
+WHERE NOT (u = 'No' AND r = 'Not Applicable' AND p = 'Not Applicable' AND pr = 'Not Applicable')
+)"""
+
+VOUCHER_USAGE_SUMMARY_SQL = f"""
+WITH {_VOUCHERS}
+SELECT voucher_used, part_of_promotion, external_voucher_provider, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       sum(total_sales) AS total_sales, sum(extended_discount_amount) AS discount
+FROM wh_sales_fact JOIN vouchers USING (voucher_key) GROUP BY 1, 2, 3
+"""
+
+DISCOUNT_BAND_BY_YEAR_SQL = f"""
+WITH {_VOUCHERS}
+SELECT voucher_discount_range, CAST(date_key // 10000 AS INTEGER) AS year, CAST(sum(sales_quantity) AS BIGINT) AS sales_quantity,
+       sum(total_sales) AS total_sales, sum(extended_discount_amount) AS discount,
+       CASE WHEN sum(extended_sales_amount) <> 0
+            THEN CAST(sum(extended_discount_amount) AS DOUBLE) / CAST(sum(extended_sales_amount) AS DOUBLE) END AS share
+FROM wh_sales_fact JOIN vouchers USING (voucher_key) GROUP BY 1, 2
+"""
+
+SALES_CUBE_BAND_PROMOTION_SQL = f"""
+WITH {_VOUCHERS}
+SELECT CASE WHEN grouping(voucher_discount_range) = 1 THEN 'ALL' ELSE voucher_discount_range END AS voucher_discount_range,
+       CASE WHEN grouping(part_of_promotion) = 1 THEN 'ALL' ELSE part_of_promotion END AS part_of_promotion,
+       sum(total_sales) AS total_sales, count(*) AS lines
+FROM wh_sales_fact JOIN vouchers USING (voucher_key)
+GROUP BY CUBE (voucher_discount_range, part_of_promotion)
+"""

@@ -29,7 +29,7 @@ from dimsmith.functions import (
     time_of_day,
     title_case,
 )
-from dimsmith.operators.aggregates import any_flag, dedupe_by_key
+from dimsmith.operators.aggregates import accumulate_count, any_flag, dedupe_by_key
 from dimsmith.operators.joins import join_order_lines
 from dimsmith.sources.tables import SourceTables
 
@@ -63,14 +63,8 @@ def customer_staging(orders: DataFrame, existing: DataFrame | None = None, accum
         )
     )
     if accumulate and existing is not None:
-        stored = existing.where(F.col("current_row_indicator") == "Current").select(
-            "customer_email", F.col("customer_number_of_orders").alias("stored")
-        )
-        per_email = per_email.join(stored, "customer_email", "left")
-        n = F.col("batch_orders") + F.coalesce(F.col("stored"), F.lit(0))
-    else:
-        n = F.col("batch_orders")
-    n = n.cast("int")
+        per_email = accumulate_count(per_email, existing, "customer_email", "batch_orders", "customer_number_of_orders")
+    n = F.col("batch_orders").cast("int")
     return per_email.select(
         F.coalesce("first", F.lit(NOT_PROVIDED)).alias("customer_first_name"),
         F.coalesce("last", F.lit(NOT_PROVIDED)).alias("customer_last_name"),
@@ -107,7 +101,7 @@ def product_staging(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- stores
 
-def store_staging(stores: DataFrame, keep_null_area: bool = False) -> DataFrame:
+def store_staging(stores: DataFrame, keep_null_area: bool = False, normalize_area: bool = False) -> DataFrame:
     """Parse store name, area word and description from the free-text area.
 
     Repeated store numbers keep the smallest area, then the smallest mall
@@ -115,10 +109,14 @@ def store_staging(stores: DataFrame, keep_null_area: bool = False) -> DataFrame:
     word is the name's text before its first space and the description the
     rest (``Not Applicable`` without a space). An area word held by several
     stores (compared exactly, before title-casing) is ``Shared Area``.
+    ``normalize_area`` trims and collapses spaces first and compares area
+    words without regard to case.
     """
     one = dedupe_by_key(stores.select("storenr", "area", "inmall"), "storenr")
     if not keep_null_area:
         one = one.where(F.col("area").isNotNull())
+    if normalize_area:
+        one = one.withColumn("area", F.trim(F.regexp_replace("area", " +", " ")))
     name = strip_suffix("area")
     parts = split_once(name)
     parsed = one.select(
@@ -130,8 +128,12 @@ def store_staging(stores: DataFrame, keep_null_area: bool = False) -> DataFrame:
     )
     # The store master is small, but the count is still an aggregate joined
     # back rather than a window, so it holds for any number of stores.
-    shared = parsed.groupBy("word").agg(F.count(F.lit(1)).alias("stores_with_word"))
-    return parsed.join(shared, "word", "left").select(
+    if normalize_area:
+        parsed = parsed.withColumn("_word_key", F.lower("word"))
+    else:
+        parsed = parsed.withColumn("_word_key", F.col("word"))
+    shared = parsed.groupBy("_word_key").agg(F.count(F.lit(1)).alias("stores_with_word"))
+    return parsed.join(shared, "_word_key", "left").select(
         F.col("storenr").alias("store_number"),
         title_case("name").alias("store_name"),
         title_case("word").alias("store_area_name"),
@@ -478,3 +480,8 @@ SELECT date_key, DATE '1900-01-01' + full_date AS full_date, day_of_week, day_nu
        last_day_in_month_flag, DATE '1900-01-01' + same_day_year_ago AS same_day_year_ago
 FROM calendar_days
 """
+
+CUSTOMER_COUNTS_INCREMENTAL_SQL = CUSTOMER_STAGING_SQL.replace(
+    "FROM shop_orders WHERE email IS NOT NULL",
+    "FROM shop_orders WHERE email IS NOT NULL AND orderdate >= epoch(TIMESTAMP '2024-07-01')",
+)

@@ -27,3 +27,30 @@ def test_restart_skips_finished_stages_and_matches_one_run(spark, data_root):
     fx, fy = loads.read_fact(a), loads.read_fact(b)
     assert fx.count() > 0 and fx.exceptAll(fy).count() == 0 and fy.exceptAll(fx).count() == 0
     assert b.read("staging_sales").count() == 0
+
+
+def test_drop_dimensions_and_clear_staging(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    loads.init_warehouse(store)
+    assert {"product", "customer", "sales_fact"} <= set(store.tables())
+    assert store.read("product").count() == 1 and store.read("customer").count() == 1
+    loads.drop_dimensions(store)
+    assert "product" not in store.tables() and "sales_fact" in store.tables()
+    loads.clear_staging(store, "staging_sales")
+    assert store.read("staging_sales").count() == 0
+
+
+def test_repeated_full_loads_preset_keeps_counts_stable(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    settings = loads.LoadSettings.repeated_full_loads("2025-01-01")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-wh-"))
+    loads.init_warehouse(store)
+    t = __import__("dimsmith.sources.tables", fromlist=["SourceTables"]).SourceTables(spark, src)
+    raw = {n: t.table(n) for n in loads.RAW}
+    loads.load_dimensions(store, raw, t.calendar_days, settings)
+    first = store.read("customer").count()
+    again = loads.LoadSettings.repeated_full_loads("2025-01-02")
+    loads.load_dimensions(store, raw, t.calendar_days, again)
+    # Unchanged customers get no new version; the unknown member stays.
+    assert store.read("customer").count() == first
+    assert store.read("customer").where("customer_key = 0").count() == 1

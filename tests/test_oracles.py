@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from dimsmith.plans import customers, dimensions, products, quality, reports, staging
+from dimsmith.plans import customers, dimensions, facts, products, quality, reports, staging
 
 CASES = [
     (staging.run_customer_staging, staging.CUSTOMER_STAGING_SQL),
@@ -46,6 +46,18 @@ CASES = [
     (products.run_product_first_last_sale, products.PRODUCT_FIRST_LAST_SALE_SQL),
     (products.run_sku_pair_cooccurrence, products.SKU_PAIR_COOCCURRENCE_SQL),
     (products.run_approx_top_skus, products.APPROX_TOP_SKUS_SQL),
+    (staging.run_customer_counts_incremental, staging.CUSTOMER_COUNTS_INCREMENTAL_SQL),
+    (facts.run_sales_fact_rows, facts.SALES_FACT_ROWS_SQL),
+    (facts.run_sync_sales_fact, facts.SYNC_SALES_FACT_SQL),
+    (facts.run_sync_sales_fact_incremental, facts.SYNC_SALES_FACT_INCREMENTAL_SQL),
+    (facts.run_validate_staging_constraints, facts.VALIDATE_STAGING_CONSTRAINTS_SQL),
+    (reports.run_voucher_usage_summary, reports.VOUCHER_USAGE_SUMMARY_SQL),
+    (reports.run_discount_band_by_year, reports.DISCOUNT_BAND_BY_YEAR_SQL),
+    (reports.run_sales_cube_band_promotion, reports.SALES_CUBE_BAND_PROMOTION_SQL),
+    (quality.run_fact_dimension_integrity, quality.FACT_DIMENSION_INTEGRITY_SQL),
+    (quality.run_daily_totals_reconciliation, quality.DAILY_TOTALS_RECONCILIATION_SQL),
+    (quality.run_raw_null_profile, quality.RAW_NULL_PROFILE_SQL),
+    (customers.run_customer_version_as_of, customers.CUSTOMER_VERSION_AS_OF_SQL),
 ]
 
 

@@ -127,3 +127,24 @@ def test_customer_counts_accumulate(spark):
     again = stg.customer_staging(orders, existing).first()
     assert again.customer_number_of_orders == 6 and again.customer_number_of_orders_group == "6-10 Orders"
     assert stg.customer_staging(orders, existing, accumulate=False).first().customer_number_of_orders == 3
+
+
+def test_store_area_normalisation_option(spark):
+    stores = spark.createDataFrame([(1, "LUND  Syd", 1), (2, " lund city", 0)], schemas.STORES)
+    plain = {r.store_number: r.store_shared_area for r in stg.store_staging(stores).collect()}
+    assert plain == {1: "Not Shared", 2: "Not Shared"}
+    norm = {r.store_number: r for r in stg.store_staging(stores, normalize_area=True).collect()}
+    assert {r.store_shared_area for r in norm.values()} == {"Shared Area"}
+    assert norm[1].store_area_description == "Syd"
+
+
+def test_conform_schema_reports_nulls_and_long_text(spark):
+    from dimsmith.operators.constraints import conform_schema
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.IntegerType())])
+    df = spark.createDataFrame([("x" * 101, "1"), (None, None), ("ok", "2")], "a string, b string")
+    conformed, report = conform_schema(df, schema, nullable=("b",))
+    assert conformed.schema == schema
+    got = {r.column_name: (r.null_count, r.overlong_count, r.violations) for r in report.collect()}
+    assert got == {"a": (1, 1, 2), "b": (1, 0, 0)}
