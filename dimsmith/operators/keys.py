@@ -40,16 +40,19 @@ def assign_surrogate_keys(
     high_water: int,
     key: str,
     rows_per_range: int = ROWS_PER_RANGE,
+    count: int | None = None,
 ) -> DataFrame:
     """Add ``key = high_water + rank`` where rank is the 1-based position of
     the row in ascending ``order_by`` order (binary order for text).
 
     Rows tied on ``order_by`` get distinct consecutive keys; which tied row
     gets which key is not fixed. The result does not depend on partitioning.
+    ``count`` (the number of rows of ``new``, when the caller knows it)
+    saves one pass.
     """
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
     spark = new.sparkSession
-    n = new.count()
+    n = new.count() if count is None else count
     if n <= rows_per_range:
         w = Window.partitionBy(F.lit(0)).orderBy(*cols)
         return new.withColumn(key, (F.lit(high_water) + F.row_number().over(w)).cast("bigint"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimsmith.functions.timefmt import HIGHEST_DATE
-from dimsmith.operators.keys import assign_surrogate_keys, high_water_mark
+from dimsmith.operators.keys import assign_surrogate_keys
 
 INSERT, UPDATE, DELETE, KEEP = "INSERT", "UPDATE", "DELETE", "KEEP"
 
@@ -73,6 +73,37 @@ def reject_duplicate_keys(source: DataFrame, key: Sequence[str], what: str) -> N
         raise MergeError(f"{what}: staged key {tuple(dup[0])[:-1]} occurs more than once")
 
 
+def merge_preflight(
+    target: DataFrame,
+    surrogate: str,
+    carried: int | None,
+    inserts: DataFrame,
+    source: DataFrame | None = None,
+    key: Sequence[str] = (),
+    what: str = "merge",
+) -> tuple[int, int]:
+    """One job for what a merge must know before it assigns keys: the
+    target's greatest key, the number of rows to insert and, when ``source``
+    is given, whether a natural key is staged twice (an error).
+
+    Returns (high-water mark, rows to insert).
+    """
+    parts = [
+        target.agg(F.max(surrogate).cast("long").alias("v")).select(F.lit("high").alias("s"), "v"),
+        inserts.agg(F.count(F.lit(1)).cast("long").alias("v")).select(F.lit("new").alias("s"), "v"),
+    ]
+    if source is not None:
+        dup = source.groupBy(*key).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c").cast("long").alias("v"))
+        parts.append(dup.select(F.lit("dup").alias("s"), "v"))
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    got = {r["s"]: r["v"] for r in df.collect()}
+    if (got.get("dup") or 0) > 1:
+        raise MergeError(f"{what}: a staged natural key {list(key)} occurs more than once")
+    return max(got.get("high") or 0, carried or 0), got.get("new") or 0
+
+
 def merge_insert_only(target: DataFrame, source: DataFrame, key: Sequence[str] | str) -> MergeResult:
     """Insert source rows whose key the target lacks; never update or delete.
 
@@ -95,9 +126,9 @@ def merge_junk_dimension(
 ) -> MergeResult:
     """Insert unseen attribute combinations with fresh keys in attribute order."""
     attrs = list(attributes)
-    h = high_water_mark(target, key, high_water)
     new = source.select(*attrs).distinct().join(target.select(*attrs), attrs, "left_anti")
-    keyed = assign_surrogate_keys(new, attrs, h, key).select(*target.columns)
+    h, n = merge_preflight(target, key, high_water, new)
+    keyed = assign_surrogate_keys(new, attrs, h, key, count=n).select(*target.columns)
     table = target.unionByName(keyed)
     actions = target.select(F.lit(KEEP).alias("action")).unionByName(keyed.select(F.lit(INSERT).alias("action")))
     return MergeResult(table, actions, h, new)
@@ -142,8 +173,6 @@ def merge_scd1(
     exempts rows from deletion, e.g. the unknown member.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    reject_duplicate_keys(source, keys, "type 1 merge")
-    h = high_water_mark(target, surrogate, high_water)
     changes = merge_changes(target, source, keys)
     if not delete_missing or protect is not None:
         keep_cond = F.lit(not delete_missing)
@@ -162,7 +191,8 @@ def merge_scd1(
     inserts = changes.where(F.col("action") == INSERT).select(
         *[F.col("s_" + c).alias(c) for c in cols if c != surrogate]
     )
-    keyed = assign_surrogate_keys(inserts, keys, h, surrogate).select(*cols)
+    h, n = merge_preflight(target, surrogate, high_water, inserts, source, keys, "type 1 merge")
+    keyed = assign_surrogate_keys(inserts, keys, h, surrogate, count=n).select(*cols)
     return MergeResult(existing.unionByName(keyed), changes.select("action"), h, inserts)
 
 
@@ -184,8 +214,6 @@ def merge_scd1_soft_delete(
     its status unless ``reactivate``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    reject_duplicate_keys(source, keys, "soft-delete merge")
-    h = high_water_mark(target, surrogate, high_water)
     changes = merge_changes(target, source, keys)
     cols = target.columns
     is_upd, is_del = F.col("action") == UPDATE, F.col("action") == DELETE
@@ -204,7 +232,8 @@ def merge_scd1_soft_delete(
     inserts = changes.where(F.col("action") == INSERT).select(
         *[(F.lit(active) if c == status else F.col("s_" + c)).alias(c) for c in cols if c != surrogate]
     )
-    keyed = assign_surrogate_keys(inserts, keys, h, surrogate).select(*cols)
+    h, n = merge_preflight(target, surrogate, high_water, inserts, source, keys, "soft-delete merge")
+    keyed = assign_surrogate_keys(inserts, keys, h, surrogate, count=n).select(*cols)
     actions = changes.select(F.when(is_del, F.lit(UPDATE)).otherwise(F.col("action")).alias("action"))
     return MergeResult(existing.unionByName(keyed), actions, h, inserts)
 
@@ -239,8 +268,6 @@ def merge_scd2(
     Inserted rows get keys above the high-water mark in ascending key order.
     ``protect`` (on ``t_`` columns) exempts target rows from the inactive flag.
     """
-    reject_duplicate_keys(source, [key], "type 2 merge")
-    h = high_water_mark(target, surrogate, high_water)
     d = F.lit(str(load_date)).cast("date")
     changes = merge_changes(target, source, [key])
     t_current = F.col("t_" + indicator) == current
@@ -285,7 +312,8 @@ def merge_scd2(
     inserts = changes.where(
         (F.col("action") == INSERT) | (expire & staged_active)
     ).select(*[new_col(c) for c in cols if c != surrogate])
-    keyed = assign_surrogate_keys(inserts, [key], h, surrogate).select(*cols)
+    h, n = merge_preflight(target, surrogate, high_water, inserts, source, [key], "type 2 merge")
+    keyed = assign_surrogate_keys(inserts, [key], h, surrogate, count=n).select(*cols)
     actions = changes.select(
         F.when(F.col("action") == INSERT, F.lit(INSERT))
         .when(expire | flag_inactive, F.lit(UPDATE))

@@ -9,7 +9,8 @@ only unreferenced folders behind. A restarted load reads the commits to
 skip the stages already finished.
 
 The folder is written by one load at a time; concurrent writers are not
-coordinated.
+coordinated. A store object reads the commit log once and then follows its
+own commits; ``refresh()`` picks up commits made elsewhere.
 """
 
 from __future__ import annotations
@@ -50,13 +51,23 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[Commit] | None = None
 
     @property
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
+    def refresh(self) -> None:
+        """Forget the cached commit log; the next call reads it again."""
+        self._log = None
+
     def history(self) -> list[Commit]:
-        """All commits, oldest first (read from the commit folder)."""
+        """All commits, oldest first."""
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def _read_log(self) -> list[Commit]:
         try:
             df = self.spark.read.schema(
                 T.StructType(COMMIT_SCHEMA.fields + [T.StructField("commit", T.IntegerType())])
@@ -133,7 +144,9 @@ class TableStore:
             .write.mode("errorifexists")
             .json(f"{self._commits}/commit={number}")
         )
-        return Commit(number, run_id, stage, rows_out, tables, formats, hw)
+        commit = Commit(number, run_id, stage, rows_out, tables, formats, hw)
+        self._log = self.history() + [commit]
+        return commit
 
     def replace(self, tables: dict[str, DataFrame], **commit_args) -> Commit:
         """Write every table, then publish them all in one commit."""
