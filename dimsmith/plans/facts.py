@@ -81,16 +81,21 @@ class DimensionSet:
 
 
 def merged_dimensions(t: SourceTables, load_date: str, provider: str = stg.DEFAULT_PROVIDER) -> DimensionSet:
-    """The dimensions a dimension load with ``load_date`` produces from ``t``,
-    each computed once and kept in the checkpoint folder for the lookups."""
+    """The dimensions a dimension load with ``load_date`` produces from ``t``.
+
+    The staging inputs that scan the large order tables are computed once
+    and kept in the checkpoint folder; the merges over them (one row per
+    SKU, store or customer version) stay lazy and are cheap to evaluate in
+    the lookups.
+    """
     spark = t.spark
     product_staged = materialize(stg.product_staging(t.order_items, t.shop_orders))
     customer_staged = materialize(stg.customer_staging(t.shop_orders, t.wh_customer))
     return DimensionSet(
-        product=materialize(dims.merge_products(t.wh_product, product_staged).table),
-        store=materialize(dims.merge_stores(t.wh_store, stg.store_staging(t.stores)).table),
-        customer=materialize(dims.merge_customers(t.wh_customer, customer_staged, load_date).table),
-        voucher=materialize(stg.voucher_dimension(spark, provider)),
+        product=dims.merge_products(t.wh_product, product_staged).table,
+        store=dims.merge_stores(t.wh_store, stg.store_staging(t.stores)).table,
+        customer=dims.merge_customers(t.wh_customer, customer_staged, load_date).table,
+        voucher=stg.voucher_dimension(spark, provider),
     )
 
 

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimsmith import schemas
-from dimsmith.operators.keys import high_water_mark
-from dimsmith.operators.merge import DELETE, INSERT, UPDATE
+from dimsmith.operators.merge import DELETE, INSERT, KEEP, UPDATE
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import facts
 from dimsmith.plans import staging as stg
@@ -98,14 +97,22 @@ def init_warehouse(store: TableStore, previous: SourceTables | None = None) -> N
         "store": store_dim,
         "date": dims.empty_date_dimension(spark),
         "voucher": dims.seeded_voucher_dimension(spark),
-        "staging_date": spark.createDataFrame([], schemas.DATE_DIM),
     }
     versions = {n: store.write(n, df) for n, df in tables.items()}
     versions["sales_fact"] = write_fact(store, fact)
-    for name, schema in STAGING_SCHEMAS.items():
-        versions[name] = store.empty_like(name, schema)
-    hw = {name: high_water_mark(spark.read.parquet(versions[name]), key) for name, key in SURROGATES.items()}
-    store.commit(versions, stage="init", high_water=hw)
+    store.commit(versions, stage="init", high_water=_greatest_keys(spark, versions))
+
+
+def _greatest_keys(spark: SparkSession, versions: dict[str, str]) -> dict[str, int]:
+    """Greatest surrogate key of each dimension version, in one job."""
+    parts = [
+        spark.read.parquet(versions[name]).agg(F.max(key).cast("long").alias("k")).select(F.lit(name).alias("d"), "k")
+        for name, key in SURROGATES.items()
+    ]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    return {r["d"]: r["k"] or 0 for r in df.collect()}
 
 
 def write_fact(store: TableStore, fact: DataFrame) -> str:
@@ -140,7 +147,9 @@ def load_dimensions(
     }
     staged_paths = {n: store.write(n, df) for n, df in staged.items()}
     new_dates = stg.date_staging(calendar)
-    date_staging_path = store.write("staging_date", store.read("staging_date").unionByName(new_dates))
+    date_staging_path = store.write(
+        "staging_date", store.read_or_empty("staging_date", schemas.DATE_DIM).unionByName(new_dates)
+    )
     s = {n: spark.read.parquet(p) for n, p in staged_paths.items()}
     hw = head.high_water
     results = {
@@ -156,14 +165,15 @@ def load_dimensions(
         "voucher": dims.merge_vouchers(current["voucher"], s["staging_voucher"], hw.get("voucher")),
     }
     versions: dict[str, str | None] = {d: store.write(d, r.table) for d, r in results.items()}
+    counts = _action_counts(results)
     report, new_hw = [], {}
     for d in DIMENSIONS:
-        c = results[d].counts()
+        c = counts[d]
         report.append((d, sum(c.values()) - c[DELETE], c[INSERT], c[UPDATE], c[DELETE]))
         if d in SURROGATES:
             new_hw[d] = results[d].base_high_water + c[INSERT]
     for name in staged:
-        versions[name] = store.empty_like(name, STAGING_SCHEMAS[name])
+        versions[name] = None
     versions["staging_date"] = date_staging_path
     store.commit(
         versions, run_id=settings.run_id, stage="dimensions",
@@ -179,8 +189,26 @@ def drop_dimensions(store: TableStore) -> None:
 
 
 def clear_staging(store: TableStore, name: str) -> None:
-    """Publish an empty version of one staging table."""
-    store.commit({name: store.empty_like(name, STAGING_SCHEMAS[name])}, stage=f"clear_{name}")
+    """Empty one staging table (it is unpublished; readers get no rows)."""
+    store.commit({name: None}, stage=f"clear_{name}")
+
+
+def read_staging(store: TableStore, name: str) -> DataFrame:
+    """A staging table's rows; empty once cleared."""
+    schema = schemas.DATE_DIM if name == "staging_date" else STAGING_SCHEMAS[name]
+    return store.read_or_empty(name, schema)
+
+
+def _action_counts(results: dict) -> dict[str, dict[str, int]]:
+    """Rows per merge action of every dimension, from one aggregate."""
+    union = None
+    for d, r in results.items():
+        a = r.actions.select(F.lit(d).alias("dimension"), "action")
+        union = a if union is None else union.unionByName(a)
+    out = {d: {INSERT: 0, UPDATE: 0, DELETE: 0, KEEP: 0} for d in results}
+    for row in union.groupBy("dimension", "action").count().collect():
+        out[row["dimension"]][row["action"]] = row["count"]
+    return out
 
 
 # ------------------------------------------------------------ fact load
@@ -194,7 +222,9 @@ def load_sales_fact(store: TableStore, raw: dict[str, DataFrame], settings: Load
     """
     spark = store.spark
     batch = stg.sales_staging(raw["order_items"], raw["shop_orders"], provider=settings.provider, tz=settings.tz)
-    staging_path = store.write("staging_sales", store.read("staging_sales").unionByName(batch))
+    staging_path = store.write(
+        "staging_sales", store.read_or_empty("staging_sales", schemas.SALES_STAGING).unionByName(batch)
+    )
     store.commit({"staging_sales": staging_path}, run_id=settings.run_id, stage="sales_staged")
     staging = spark.read.parquet(staging_path)
     facts.assert_valid(facts.validate_staging(staging))
@@ -205,7 +235,7 @@ def load_sales_fact(store: TableStore, raw: dict[str, DataFrame], settings: Load
     fact_path = write_fact(store, result.table)
     n = row_count(spark.read.parquet(fact_path))
     store.commit(
-        {"sales_fact": fact_path, "staging_sales": store.empty_like("staging_sales", schemas.SALES_STAGING)},
+        {"sales_fact": fact_path, "staging_sales": None},
         run_id=settings.run_id, stage="sales", rows_out=n,
     )
     return n

@@ -189,7 +189,10 @@ def voucher_dimension(spark: SparkSession, provider: str = DEFAULT_PROVIDER) ->
     from dimsmith.operators.keys import assign_surrogate_keys
 
     seed = spark.createDataFrame([schemas.UNKNOWN_VOUCHER], schemas.VOUCHER_DIM)
-    keyed = assign_surrogate_keys(voucher_staging(spark, provider), list(schemas.VOUCHER_ATTRIBUTES), 0, "voucher_key")
+    combinations = len(VOUCHER_USED) * len(VOUCHER_RANGES) * 2 * len(VOUCHER_PROMOTION) - 1
+    keyed = assign_surrogate_keys(
+        voucher_staging(spark, provider), list(schemas.VOUCHER_ATTRIBUTES), 0, "voucher_key", count=combinations
+    )
     return seed.unionByName(keyed.select(*schemas.VOUCHER_DIM.fieldNames()))
 
 

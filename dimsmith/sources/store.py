@@ -102,6 +102,13 @@ class TableStore:
         fmt = head.formats.get(name, "parquet")
         return self.spark.read.format(fmt).load(head.tables[name])
 
+    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
+        """The table, or an empty one of ``schema`` when it is not published
+        (a cleared staging table, for example)."""
+        if name in self.head().tables:
+            return self.read(name)
+        return self.spark.createDataFrame([], schema)
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new, not yet visible version of ``name``; returns its folder."""
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:16]}"

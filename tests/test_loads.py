@@ -26,7 +26,7 @@ def test_restart_skips_finished_stages_and_matches_one_run(spark, data_root):
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, table
     fx, fy = loads.read_fact(a), loads.read_fact(b)
     assert fx.count() > 0 and fx.exceptAll(fy).count() == 0 and fy.exceptAll(fx).count() == 0
-    assert b.read("staging_sales").count() == 0
+    assert loads.read_staging(b, "staging_sales").count() == 0
 
 
 def test_drop_dimensions_and_clear_staging(spark):
@@ -37,7 +37,7 @@ def test_drop_dimensions_and_clear_staging(spark):
     loads.drop_dimensions(store)
     assert "product" not in store.tables() and "sales_fact" in store.tables()
     loads.clear_staging(store, "staging_sales")
-    assert store.read("staging_sales").count() == 0
+    assert loads.read_staging(store, "staging_sales").count() == 0
 
 
 def test_repeated_full_loads_preset_keeps_counts_stable(spark, data_root):
