@@ -164,13 +164,16 @@ def merge_scd1(
     high_water: int | None = None,
     delete_missing: bool = True,
     protect: Column | None = None,
+    check_unique: bool = True,
 ) -> MergeResult:
     """Type 1 merge: matched rows take the source's ``update`` columns, new
     keys are inserted with fresh surrogate keys, and (by default) target
     rows whose key is not staged are deleted.
 
     ``protect`` is a condition on target columns (prefixed ``t_``) that
-    exempts rows from deletion, e.g. the unknown member.
+    exempts rows from deletion, e.g. the unknown member. ``check_unique``
+    rejects a source that stages a natural key twice; turn it off only for
+    sources unique by construction.
     """
     keys = [key] if isinstance(key, str) else list(key)
     changes = merge_changes(target, source, keys)
@@ -191,7 +194,7 @@ def merge_scd1(
     inserts = changes.where(F.col("action") == INSERT).select(
         *[F.col("s_" + c).alias(c) for c in cols if c != surrogate]
     )
-    h, n = merge_preflight(target, surrogate, high_water, inserts, source, keys, "type 1 merge")
+    h, n = merge_preflight(target, surrogate, high_water, inserts, source if check_unique else None, keys, "type 1 merge")
     keyed = assign_surrogate_keys(inserts, keys, h, surrogate, count=n).select(*cols)
     return MergeResult(existing.unionByName(keyed), changes.select("action"), h, inserts)
 
@@ -207,6 +210,7 @@ def merge_scd1_soft_delete(
     inactive: str,
     high_water: int | None = None,
     reactivate: bool = False,
+    check_unique: bool = True,
 ) -> MergeResult:
     """Type 1 merge that never deletes: matched rows take only the ``update``
     columns, new keys are inserted with ``status = active``, and target rows
@@ -232,7 +236,9 @@ def merge_scd1_soft_delete(
     inserts = changes.where(F.col("action") == INSERT).select(
         *[(F.lit(active) if c == status else F.col("s_" + c)).alias(c) for c in cols if c != surrogate]
     )
-    h, n = merge_preflight(target, surrogate, high_water, inserts, source, keys, "soft-delete merge")
+    h, n = merge_preflight(
+        target, surrogate, high_water, inserts, source if check_unique else None, keys, "soft-delete merge"
+    )
     keyed = assign_surrogate_keys(inserts, keys, h, surrogate, count=n).select(*cols)
     actions = changes.select(F.when(is_del, F.lit(UPDATE)).otherwise(F.col("action")).alias("action"))
     return MergeResult(existing.unionByName(keyed), actions, h, inserts)
@@ -255,6 +261,7 @@ def merge_scd2(
     active: str = "Active",
     inactive: str = "Inactive",
     protect: Column | None = None,
+    check_unique: bool = True,
 ) -> MergeResult:
     """Type 2 merge matched on ``key`` against every version.
 
@@ -312,7 +319,7 @@ def merge_scd2(
     inserts = changes.where(
         (F.col("action") == INSERT) | (expire & staged_active)
     ).select(*[new_col(c) for c in cols if c != surrogate])
-    h, n = merge_preflight(target, surrogate, high_water, inserts, source, [key], "type 2 merge")
+    h, n = merge_preflight(target, surrogate, high_water, inserts, source if check_unique else None, [key], "type 2 merge")
     keyed = assign_surrogate_keys(inserts, [key], h, surrogate, count=n).select(*cols)
     actions = changes.select(
         F.when(F.col("action") == INSERT, F.lit(INSERT))

@@ -38,8 +38,11 @@ def merge_customers(
     high_water: int | None = None,
     protect_unknown: bool = False,
     tracked: tuple[str, ...] | None = None,
+    check_unique: bool = True,
 ) -> MergeResult:
-    """Type 2 customer merge on the exact e-mail (see ``merge_scd2``)."""
+    """Type 2 customer merge on the exact e-mail (see ``merge_scd2``).
+    ``check_unique=False`` skips the duplicate check for staging built by
+    ``customer_staging``, which is unique by construction."""
     protect = (F.col("t_customer_key") == 0) if protect_unknown else None
     return merge_scd2(
         target.select(*schemas.CUSTOMER_DIM.fieldNames()),
@@ -50,6 +53,7 @@ def merge_customers(
         tracked=tracked,
         high_water=high_water,
         protect=protect,
+        check_unique=check_unique,
     )
 
 
@@ -58,6 +62,7 @@ def merge_products(
     staging: DataFrame,
     high_water: int | None = None,
     protect_unknown: bool = False,
+    check_unique: bool = True,
 ) -> MergeResult:
     """Type 1 product merge on the exact SKU; absent SKUs are deleted."""
     protect = (F.col("t_product_key") == 0) if protect_unknown else None
@@ -69,6 +74,7 @@ def merge_products(
         surrogate="product_key",
         high_water=high_water,
         protect=protect,
+        check_unique=check_unique,
     )
 
 
@@ -78,6 +84,7 @@ def merge_stores(
     high_water: int | None = None,
     reactivate: bool = False,
     update: tuple[str, ...] = ("store_shared_area",),
+    check_unique: bool = True,
 ) -> MergeResult:
     """Store merge: only ``update`` columns change, absent stores are marked
     ``Out Of Operation``, new stores start ``In Operation``."""
@@ -92,6 +99,7 @@ def merge_stores(
         inactive="Out Of Operation",
         high_water=high_water,
         reactivate=reactivate,
+        check_unique=check_unique,
     )
 
 
@@ -147,18 +155,18 @@ def seeded_customer_dimension(spark: SparkSession) -> DataFrame:
 def run_merge_customer_scd2(spark: SparkSession, source_dir: str, load_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
     t = SourceTables(spark, source_dir)
     staged = materialize(stg.customer_staging(t.shop_orders, t.wh_customer))
-    return merge_customers(t.wh_customer, staged, load_date).table
+    return merge_customers(t.wh_customer, staged, load_date, check_unique=False).table
 
 
 def run_merge_products_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     staged = materialize(stg.product_staging(t.order_items, t.shop_orders))
-    return merge_products(t.wh_product, staged).table
+    return merge_products(t.wh_product, staged, check_unique=False).table
 
 
 def run_merge_stores_soft_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return merge_stores(t.wh_store, materialize(stg.store_staging(t.stores))).table
+    return merge_stores(t.wh_store, materialize(stg.store_staging(t.stores)), check_unique=False).table
 
 
 def run_merge_change_actions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -92,9 +92,9 @@ def merged_dimensions(t: SourceTables, load_date: str, provider: str = stg.DEFAU
     product_staged = materialize(stg.product_staging(t.order_items, t.shop_orders))
     customer_staged = materialize(stg.customer_staging(t.shop_orders, t.wh_customer))
     return DimensionSet(
-        product=dims.merge_products(t.wh_product, product_staged).table,
-        store=dims.merge_stores(t.wh_store, stg.store_staging(t.stores)).table,
-        customer=dims.merge_customers(t.wh_customer, customer_staged, load_date).table,
+        product=dims.merge_products(t.wh_product, product_staged, check_unique=False).table,
+        store=dims.merge_stores(t.wh_store, stg.store_staging(t.stores), check_unique=False).table,
+        customer=dims.merge_customers(t.wh_customer, customer_staged, load_date, check_unique=False).table,
         voucher=stg.voucher_dimension(spark, provider),
     )
 

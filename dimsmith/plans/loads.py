@@ -154,14 +154,14 @@ def load_dimensions(
     hw = head.high_water
     results = {
         "product": dims.merge_products(
-            current["product"], s["staging_product"], hw.get("product"), settings.protect_unknown
+            current["product"], s["staging_product"], hw.get("product"), settings.protect_unknown, check_unique=False
         ),
         "customer": dims.merge_customers(
             current["customer"], s["staging_customer"], settings.load_date, hw.get("customer"),
-            settings.protect_unknown, settings.tracked,
+            settings.protect_unknown, settings.tracked, check_unique=False,
         ),
         "date": dims.merge_dates(current["date"], new_dates),
-        "store": dims.merge_stores(current["store"], s["staging_store"], hw.get("store")),
+        "store": dims.merge_stores(current["store"], s["staging_store"], hw.get("store"), check_unique=False),
         "voucher": dims.merge_vouchers(current["voucher"], s["staging_voucher"], hw.get("voucher")),
     }
     versions: dict[str, str | None] = {d: store.write(d, r.table) for d, r in results.items()}

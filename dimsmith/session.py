@@ -57,9 +57,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared checkpoint folder, so later actions read the stored result
-    instead of recomputing it (and a lost executor does not recompute the
-    whole upstream plan)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, write it as Parquet under the shared checkpoint
+    folder and read it back.
+
+    Later actions read the stored rows instead of recomputing the plan, a
+    lost executor does not recompute the whole upstream, and unlike an RDD
+    checkpoint the Parquet scan carries file sizes, so the planner can
+    still broadcast a small side under its size threshold.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
