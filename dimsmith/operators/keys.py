@@ -25,13 +25,22 @@ SAMPLE_PER_RANGE = 64
 
 
 def _range_bucket(order_by: Sequence[str], bounds: list[tuple]) -> "F.Column":
-    """Index of the range holding the row: the number of bounds <= its key."""
+    """Index of the range holding the row: the number of bounds <= its key.
+
+    Written as a balanced tree of comparisons, so each row makes about
+    log2(len(bounds)) comparisons however many ranges there are.
+    """
     key = F.struct(*[F.col(c) for c in order_by])
-    bucket = F.lit(0)
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(dt) for v, dt in b])
-        bucket = bucket + F.when(key >= lit, 1).otherwise(0)
-    return bucket
+    lits = [F.struct(*[F.lit(v).cast(dt) for v, dt in b]) for b in bounds]
+
+    def tree(lo: int, hi: int) -> "F.Column":
+        # Rows here have between lo and hi bounds <= key.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key >= lits[mid - 1], tree(mid, hi)).otherwise(tree(lo, mid - 1))
+
+    return tree(0, len(bounds))
 
 
 def assign_surrogate_keys(

@@ -132,6 +132,35 @@ def product_change_actions(target: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def customer_change_actions(target: DataFrame, staging: DataFrame) -> DataFrame:
+    """What the type 2 customer merge will do to each row, before it runs.
+
+    One row per stored version and per newly staged e-mail: ``INSERT`` (a
+    new customer), ``EXPIRE`` (a current version replaced by a successor),
+    ``KEEP`` (an expired version of a staged customer) or ``INACTIVATE``
+    (every version of a customer no longer staged), with the stored and
+    staged order counts side by side.
+    """
+    ch = merge_changes(
+        target.select("customer_key", "customer_email", "customer_number_of_orders", "current_row_indicator"),
+        staging.select("customer_email", "customer_number_of_orders"),
+        ["customer_email"],
+    )
+    action = (
+        F.when(F.col("action") == "INSERT", "INSERT")
+        .when(F.col("action") == "DELETE", "INACTIVATE")
+        .when(F.col("t_current_row_indicator") == "Current", "EXPIRE")
+        .otherwise("KEEP")
+    )
+    return ch.select(
+        action.alias("action"),
+        F.col("t_customer_key").alias("customer_key"),
+        F.coalesce("s_customer_email", "t_customer_email").alias("customer_email"),
+        F.col("t_customer_number_of_orders").alias("stored_orders"),
+        F.col("s_customer_number_of_orders").alias("staged_orders"),
+    )
+
+
 def empty_date_dimension(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.DATE_DIM)
 
@@ -174,6 +203,11 @@ def run_merge_change_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_change_actions(t.wh_product, stg.product_staging(t.order_items, t.shop_orders))
 
 
+def run_customer_change_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return customer_change_actions(t.wh_customer, stg.customer_staging(t.shop_orders, t.wh_customer))
+
+
 def run_assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys for e-mails the customer dimension has never seen."""
     from dimsmith.functions import lower_email
@@ -261,3 +295,12 @@ WITH e AS (
 SELECT customer_email, (SELECT max(customer_key) FROM wh_customer) + row_number() OVER (ORDER BY customer_email) AS customer_key
 FROM e
 """
+
+CUSTOMER_CHANGE_ACTIONS_SQL = f"""
+WITH s AS ({stg.CUSTOMER_STAGING_SQL})
+SELECT CASE WHEN t.customer_email IS NULL THEN 'INSERT' WHEN s.customer_email IS NULL THEN 'INACTIVATE'
+            WHEN t.current_row_indicator = 'Current' THEN 'EXPIRE' ELSE 'KEEP' END AS action,
+       t.customer_key, coalesce(s.customer_email, t.customer_email) AS customer_email,
+       t.customer_number_of_orders AS stored_orders, s.customer_number_of_orders AS staged_orders
+FROM wh_customer t FULL OUTER JOIN s ON t.customer_email = s.customer_email
+"""

@@ -249,6 +249,27 @@ def line_anomalies(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def unknown_member_share_by_month(fact: DataFrame) -> DataFrame:
+    """Per month: fact rows and sales that fell back to the unknown product
+    or customer (key 0), to watch how much of the fact cannot be attributed.
+    """
+    month = (F.col("date_key") / 100).cast("int").alias("month")
+    unknown_p, unknown_c = F.col("product_key") == 0, F.col("customer_key") == 0
+    g = fact.groupBy(month).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(unknown_p).alias("unknown_product_lines"),
+        F.count_if(unknown_c).alias("unknown_customer_lines"),
+        F.sum("total_sales").cast(SUM28).alias("total_sales"),
+        F.sum(F.when(unknown_p, F.col("total_sales"))).cast(SUM28).alias("unknown_product_sales"),
+        F.sum(F.when(unknown_c, F.col("total_sales"))).cast(SUM28).alias("unknown_customer_sales"),
+    )
+    return g.select(
+        "*",
+        (F.col("unknown_product_lines") / F.col("lines")).alias("unknown_product_share"),
+        (F.col("unknown_customer_lines") / F.col("lines")).alias("unknown_customer_share"),
+    )
+
+
 # ------------------------------------------------------- jobs over a folder
 
 def run_raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -312,6 +333,10 @@ def run_voucher_code_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return voucher_code_profile(SourceTables(spark, source_dir).order_items)
 
 
+def run_unknown_member_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return unknown_member_share_by_month(SourceTables(spark, source_dir).wh_sales_fact)
+
+
 def run_line_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return line_anomalies(t.order_items, t.shop_orders)
@@ -454,3 +479,15 @@ def _profile_sql(table: str, schema) -> str:
 
 
 RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t, schemas.RAW_SCHEMAS[t]) for t in RAW_TABLES)
+
+UNKNOWN_MEMBER_SHARE_BY_MONTH_SQL = """
+SELECT CAST(date_key // 100 AS INTEGER) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE product_key = 0) AS unknown_product_lines,
+       count(*) FILTER (WHERE customer_key = 0) AS unknown_customer_lines,
+       sum(total_sales) AS total_sales,
+       sum(total_sales) FILTER (WHERE product_key = 0) AS unknown_product_sales,
+       sum(total_sales) FILTER (WHERE customer_key = 0) AS unknown_customer_sales,
+       count(*) FILTER (WHERE product_key = 0) / count(*) AS unknown_product_share,
+       count(*) FILTER (WHERE customer_key = 0) / count(*) AS unknown_customer_share
+FROM wh_sales_fact GROUP BY 1
+"""

@@ -58,6 +58,8 @@ CASES = [
     (quality.run_daily_totals_reconciliation, quality.DAILY_TOTALS_RECONCILIATION_SQL),
     (quality.run_raw_null_profile, quality.RAW_NULL_PROFILE_SQL),
     (customers.run_customer_version_as_of, customers.CUSTOMER_VERSION_AS_OF_SQL),
+    (dimensions.run_customer_change_actions, dimensions.CUSTOMER_CHANGE_ACTIONS_SQL),
+    (quality.run_unknown_member_share_by_month, quality.UNKNOWN_MEMBER_SHARE_BY_MONTH_SQL),
 ]
 
 
