@@ -1,6 +1,7 @@
 """Streaming jobs: staging, hourly sales, line de-duplication, customer counts."""
 
 from dimsmith.streaming.jobs import (
+    hourly_sales_result,
     read_file_stream,
     staged_sales_result,
     start_customer_counts_stream,
@@ -8,9 +9,11 @@ from dimsmith.streaming.jobs import (
     start_sales_staging_stream,
     start_store_hourly_stream,
     upsert,
+    upsert_partitions,
 )
 
 __all__ = [
+    "hourly_sales_result",
     "read_file_stream",
     "staged_sales_result",
     "start_customer_counts_stream",
@@ -18,4 +21,5 @@ __all__ = [
     "start_sales_staging_stream",
     "start_store_hourly_stream",
     "upsert",
+    "upsert_partitions",
 ]
