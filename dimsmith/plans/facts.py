@@ -13,7 +13,7 @@ from dimsmith.operators.joins import lookup_junk_key, lookup_key_or_default, loo
 from dimsmith.operators.merge import MergeError, MergeResult, merge_fact_snapshot
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import staging as stg
-from dimsmith.session import materialize
+from dimsmith.session import materialize, run_concurrently
 from dimsmith.sources.tables import SourceTables
 
 FACT_MATCH = ("order_id", "date_key")
@@ -89,12 +89,21 @@ def merged_dimensions(t: SourceTables, load_date: str, provider: str = stg.DEFAU
     the lookups.
     """
     spark = t.spark
-    product_staged = materialize(stg.product_staging(t.order_items, t.shop_orders))
-    customer_staged = materialize(stg.customer_staging(t.shop_orders, t.wh_customer))
+    staged = run_concurrently({
+        "product": lambda: materialize(stg.product_staging(t.order_items, t.shop_orders)),
+        "customer": lambda: materialize(stg.customer_staging(t.shop_orders, t.wh_customer)),
+    })
+    merged = run_concurrently({
+        "product": lambda: dims.merge_products(t.wh_product, staged["product"], check_unique=False).table,
+        "store": lambda: dims.merge_stores(t.wh_store, stg.store_staging(t.stores), check_unique=False).table,
+        "customer": lambda: dims.merge_customers(
+            t.wh_customer, staged["customer"], load_date, check_unique=False
+        ).table,
+    })
     return DimensionSet(
-        product=dims.merge_products(t.wh_product, product_staged, check_unique=False).table,
-        store=dims.merge_stores(t.wh_store, stg.store_staging(t.stores), check_unique=False).table,
-        customer=dims.merge_customers(t.wh_customer, customer_staged, load_date, check_unique=False).table,
+        product=merged["product"],
+        store=merged["store"],
+        customer=merged["customer"],
         voucher=stg.voucher_dimension(spark, provider),
     )
 

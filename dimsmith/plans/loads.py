@@ -28,7 +28,7 @@ from dimsmith.operators.merge import DELETE, INSERT, KEEP, UPDATE
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import facts
 from dimsmith.plans import staging as stg
-from dimsmith.session import work_folder
+from dimsmith.session import run_concurrently, work_folder
 from dimsmith.sources import files
 from dimsmith.sources.store import TableStore, row_count
 from dimsmith.sources.tables import SourceTables
@@ -145,26 +145,29 @@ def load_dimensions(
         "staging_store": stg.store_staging(raw["stores"]),
         "staging_voucher": stg.voucher_staging(spark, settings.provider),
     }
-    staged_paths = {n: store.write(n, df) for n, df in staged.items()}
     new_dates = stg.date_staging(calendar)
-    date_staging_path = store.write(
-        "staging_date", store.read_or_empty("staging_date", schemas.DATE_DIM).unionByName(new_dates)
-    )
+    old_dates = store.read_or_empty("staging_date", schemas.DATE_DIM)
+    writes = {n: (lambda n=n, df=df: store.write(n, df)) for n, df in staged.items()}
+    writes["staging_date"] = lambda: store.write("staging_date", old_dates.unionByName(new_dates))
+    staged_paths = run_concurrently(writes)
+    date_staging_path = staged_paths.pop("staging_date")
     s = {n: spark.read.parquet(p) for n, p in staged_paths.items()}
     hw = head.high_water
-    results = {
-        "product": dims.merge_products(
+    results = run_concurrently({
+        "product": lambda: dims.merge_products(
             current["product"], s["staging_product"], hw.get("product"), settings.protect_unknown, check_unique=False
         ),
-        "customer": dims.merge_customers(
+        "customer": lambda: dims.merge_customers(
             current["customer"], s["staging_customer"], settings.load_date, hw.get("customer"),
             settings.protect_unknown, settings.tracked, check_unique=False,
         ),
-        "date": dims.merge_dates(current["date"], new_dates),
-        "store": dims.merge_stores(current["store"], s["staging_store"], hw.get("store"), check_unique=False),
-        "voucher": dims.merge_vouchers(current["voucher"], s["staging_voucher"], hw.get("voucher")),
-    }
-    versions: dict[str, str | None] = {d: store.write(d, r.table) for d, r in results.items()}
+        "date": lambda: dims.merge_dates(current["date"], new_dates),
+        "store": lambda: dims.merge_stores(current["store"], s["staging_store"], hw.get("store"), check_unique=False),
+        "voucher": lambda: dims.merge_vouchers(current["voucher"], s["staging_voucher"], hw.get("voucher")),
+    })
+    versions: dict[str, str | None] = run_concurrently(
+        {d: (lambda d=d, r=r: store.write(d, r.table)) for d, r in results.items()}
+    )
     counts = _action_counts(results)
     report, new_hw = [], {}
     for d in DIMENSIONS:
@@ -282,14 +285,17 @@ def nightly_load(
             )
         elif stage == "land":
             head = store.head()
-            versions, n = {}, 0
-            for t in RAW:
-                path = f"{root.rstrip('/')}/raw_{t}/v-{uuid.uuid4().hex[:16]}"
-                ok, _bad = files.land_snapshot(
-                    spark, head.tables[f"extract_{t}"], schemas.RAW_SCHEMAS[t], path, f"{root.rstrip('/')}/rejects/{settings.run_id}/{t}-{uuid.uuid4().hex[:8]}", t
-                )
-                versions[f"raw_{t}"] = path
-                n += ok
+            base = root.rstrip("/")
+            paths = {t: f"{base}/raw_{t}/v-{uuid.uuid4().hex[:16]}" for t in RAW}
+            landed = run_concurrently({
+                t: (lambda t=t: files.land_snapshot(
+                    spark, head.tables[f"extract_{t}"], schemas.RAW_SCHEMAS[t], paths[t],
+                    f"{base}/rejects/{settings.run_id}/{t}-{uuid.uuid4().hex[:8]}", t,
+                ))
+                for t in RAW
+            })
+            versions = {f"raw_{t}": paths[t] for t in RAW}
+            n = sum(ok for ok, _bad in landed.values())
             store.commit(versions, run_id=settings.run_id, stage="land", rows_out=n)
         elif stage == "dimensions":
             raw = {t: store.read(f"raw_{t}") for t in RAW}

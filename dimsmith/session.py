@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +71,15 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_folder(spark, "materialized")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(steps: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent steps (each submitting its own Spark jobs) at the same
+    time and return their results by name. Spark schedules jobs from
+    several threads together, so small independent jobs overlap instead of
+    waiting for each other. The first failure is raised."""
+    if len(steps) <= 1:
+        return {name: fn() for name, fn in steps.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(steps))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+        return {name: f.result() for name, f in futures.items()}

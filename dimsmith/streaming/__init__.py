@@ -3,6 +3,7 @@
 from dimsmith.streaming.jobs import (
     hourly_sales_result,
     read_file_stream,
+    read_partitioned,
     staged_sales_result,
     start_customer_counts_stream,
     start_line_dedupe_stream,
@@ -15,6 +16,7 @@ from dimsmith.streaming.jobs import (
 __all__ = [
     "hourly_sales_result",
     "read_file_stream",
+    "read_partitioned",
     "staged_sales_result",
     "start_customer_counts_stream",
     "start_line_dedupe_stream",
