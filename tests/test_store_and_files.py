@@ -72,3 +72,22 @@ def test_landing_quarantines_unparseable_rows(spark):
     assert landed == [(101, "Lund", 1), (102, None, None)]
     rejected = spark.read.parquet(os.path.join(folder, "rej")).first()
     assert rejected["table_name"] == "stores" and "x1" in rejected["raw_line"]
+
+
+def test_semicolon_calendar_export_with_spaced_headers(spark):
+    from dimsmith.operators.columns import normalize_column_names
+    from dimsmith.plans.staging import date_staging
+
+    folder = _folder("cal")
+    raw = os.path.join(folder, "calendar.csv")
+    names = [f.name for f in schemas.CALENDAR_DAYS.fields]
+    header = ";".join(n.replace("_", " ") for n in names)
+    row = "20130101;41273;2;1;1;Tuesday;Tue;Weekday;1;1;41272;20121231;1;1;January;Jan;1;2013;201301;7;3;2013;Not Month End;40907"
+    with open(raw, "w", encoding="utf-8") as fh:
+        fh.write(header + "\n" + row + "\n")
+    df = normalize_column_names(files.csv_scan_delimited(spark, raw))
+    assert df.columns == names
+    out = date_staging(df.select(*[df[c].cast(f.dataType) for c, f in zip(names, schemas.CALENDAR_DAYS.fields)])).first()
+    assert out["full_date"] == dt.date(2013, 1, 1)
+    assert out["week_begin_date"] == dt.date(2012, 12, 31)
+    assert out["same_day_year_ago"] == dt.date(2012, 1, 1)
