@@ -28,7 +28,7 @@ from dimsmith.operators.merge import DELETE, INSERT, KEEP, UPDATE
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import facts
 from dimsmith.plans import staging as stg
-from dimsmith.session import run_concurrently, work_folder
+from dimsmith.session import materialize, run_concurrently, work_folder
 from dimsmith.sources import files
 from dimsmith.sources.store import TableStore, row_count
 from dimsmith.sources.tables import SourceTables
@@ -328,21 +328,18 @@ def reload_idempotence(spark: SparkSession, source: SourceTables, settings: Load
         "merge_stores_soft_delete": (source.wh_store, lambda t: dims.merge_stores(t, store_src).table),
         "sync_sales_fact": (source.wh_sales_fact, lambda t: facts.sync_sales_fact(t, fact_src).table),
     }
-    rows = []
-    for name, (target, apply) in merges.items():
-        first = _materialize(apply(target))
-        second = _materialize(apply(first))
-        changed = first.exceptAll(second).limit(1).count() + second.exceptAll(first).limit(1).count() > 0
-        rows.append((name, row_count(first), row_count(second), changed))
-    return spark.createDataFrame(rows, "merge_name string, rows_first bigint, rows_second bigint, changed boolean")
 
+    def check(name: str) -> tuple:
+        target, apply = merges[name]
+        first = materialize(apply(target))
+        second = materialize(apply(first))
+        changed = first.exceptAll(second).limit(1).count() + second.exceptAll(first).limit(1).count() > 0
+        return (name, row_count(first), row_count(second), changed)
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    from dimsmith.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # The five merges are independent, so they run as concurrent jobs.
+    done = run_concurrently({name: (lambda name=name: check(name)) for name in merges})
+    rows = [done[name] for name in merges]
+    return spark.createDataFrame(rows, "merge_name string, rows_first bigint, rows_second bigint, changed boolean")
 
 
 # ------------------------------------------------------- jobs over a folder

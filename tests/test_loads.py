@@ -54,3 +54,14 @@ def test_repeated_full_loads_preset_keeps_counts_stable(spark, data_root):
     # Unchanged customers get no new version; the unknown member stays.
     assert store.read("customer").count() == first
     assert store.read("customer").where("customer_key = 0").count() == 1
+
+
+def test_repeating_merges_with_the_same_staging_changes_nothing(spark, data_root):
+    from dimsmith.sources.tables import SourceTables
+
+    rows = loads.reload_idempotence(spark, SourceTables(spark, f"{data_root}/sf0.001")).collect()
+    assert [r["merge_name"] for r in rows] == [
+        "merge_dates_insert_only", "merge_vouchers_junk", "merge_products_scd1",
+        "merge_stores_soft_delete", "sync_sales_fact",
+    ]
+    assert all(not r["changed"] and r["rows_first"] == r["rows_second"] > 0 for r in rows)
