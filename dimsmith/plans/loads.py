@@ -224,12 +224,17 @@ def load_sales_fact(store: TableStore, raw: dict[str, DataFrame], settings: Load
     leaves it for inspection while the old fact stays published.
     """
     spark = store.spark
-    batch = stg.sales_staging(raw["order_items"], raw["shop_orders"], provider=settings.provider, tz=settings.tz)
-    staging_path = store.write(
-        "staging_sales", store.read_or_empty("staging_sales", schemas.SALES_STAGING).unionByName(batch)
-    )
-    store.commit({"staging_sales": staging_path}, run_id=settings.run_id, stage="sales_staged")
-    staging = spark.read.parquet(staging_path)
+    if "sales_staged" in store.finished(settings.run_id):
+        # A restart after the batch was staged: use that staging, do not
+        # append the same batch twice.
+        staging = store.read("staging_sales")
+    else:
+        batch = stg.sales_staging(raw["order_items"], raw["shop_orders"], provider=settings.provider, tz=settings.tz)
+        staging_path = store.write(
+            "staging_sales", store.read_or_empty("staging_sales", schemas.SALES_STAGING).unionByName(batch)
+        )
+        store.commit({"staging_sales": staging_path}, run_id=settings.run_id, stage="sales_staged")
+        staging = spark.read.parquet(staging_path)
     facts.assert_valid(facts.validate_staging(staging))
     rows = facts.sales_fact_rows(
         staging, store.read("product"), store.read("store"), store.read("customer"), store.read("voucher")

@@ -65,3 +65,31 @@ def test_repeating_merges_with_the_same_staging_changes_nothing(spark, data_root
         "merge_stores_soft_delete", "sync_sales_fact",
     ]
     assert all(not r["changed"] and r["rows_first"] == r["rows_second"] > 0 for r in rows)
+
+
+def test_restart_after_staging_does_not_stage_twice(spark, data_root):
+    from dimsmith import schemas
+    from dimsmith.plans import staging as stg
+    from dimsmith.sources.tables import SourceTables
+
+    src = f"{data_root}/sf0.001"
+    t = SourceTables(spark, src)
+    raw = {n: t.table(n) for n in loads.RAW}
+    settings = loads.LoadSettings()
+
+    def fresh():
+        store = TableStore(spark, tempfile.mkdtemp(prefix="run-wh-"))
+        loads.init_warehouse(store, t)
+        loads.load_dimensions(store, raw, t.calendar_days, settings)
+        return store
+
+    once = fresh()
+    loads.load_sales_fact(once, raw, settings)
+    # Simulate a run that stopped right after committing its staged batch.
+    stopped = fresh()
+    batch = stg.sales_staging(raw["order_items"], raw["shop_orders"])
+    path = stopped.write("staging_sales", batch.select(*schemas.SALES_STAGING.fieldNames()))
+    stopped.commit({"staging_sales": path}, run_id=settings.run_id, stage="sales_staged")
+    loads.load_sales_fact(stopped, raw, settings)
+    a, b = loads.read_fact(once), loads.read_fact(stopped)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
