@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.llm import textkernel as tk
+from dimsmith.llm.frames import small_batches
 from dimsmith.llm.repeats import (
     RANGES_SCHEMA, addressed, content_buckets, merge_ranges, range_rows, unpack_ranges, with_ranges,
 )
@@ -124,10 +125,13 @@ def repeated_strings(rows: DataFrame, size: int, gram: int, buckets: int, shard_
         return pa.concat_tables([answers, questions])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            strings = [t.as_py().encode()[i : i + n + size - 1]
-                       for t, i, n in zip(b.column(0), b.column(1).to_pylist(), b.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(strings, pa.binary()), *b.columns[1:]], names)
+        for b in small_batches(batches, 64):
+            texts, asked = [t.encode() for t in b.column(0).to_pylist()], b.column(1)
+            count = asked.value_lengths().to_numpy()
+            one = pa.RecordBatch.from_struct_array(asked.flatten())
+            places = zip(np.repeat(np.arange(len(texts)), count), one["start"].to_pylist(), one["windows"].to_pylist())
+            strings = pa.array([texts[i][at : at + n + size - 1] for i, at, n in places], pa.binary())
+            yield one.append_column("string", strings)
 
     def compare(shard: pa.Table) -> pa.Table:
         text = np.frombuffer(b"".join(shard.column("string").to_pylist()), np.uint8)
@@ -149,13 +153,11 @@ def repeated_strings(rows: DataFrame, size: int, gram: int, buckets: int, shard_
         .groupBy("bucket").applyInArrow(settle, OPEN_SCHEMA))
     asked = settled.where("minimiser is not null").drop("ranges")
     total = asked.agg(F.sum(F.col("windows").cast("long") + size)).first()[0] or 0
-    names = ["string", "start", "windows", "asks", "row_key", "shard"]
-    # Rows equal in id and text share a key, and one of them is enough.
-    texts = rows.select("row_key", "text").join(asked, "row_key").dropDuplicates(["row_key", "start"])
-    strings = texts.select(
-        "text", "start", "windows", "asks", "row_key",
-        F.pmod(F.xxhash64("minimiser"), F.lit(1 + total // shard_bytes)).cast("int").alias("shard"),
-    ).mapInArrow(fetch, "string binary, start int, windows int, asks int, row_key long, shard int")
+    # Each text is fetched once, with all that is asked of it.
+    shard = F.pmod(F.xxhash64("minimiser"), F.lit(1 + total // shard_bytes)).cast("int").alias("shard")
+    by_row = asked.groupBy("row_key").agg(F.collect_list(F.struct("row_key", "start", "windows", "asks", shard)).alias("asked"))
+    strings = rows.select("row_key", "text").join(by_row, "row_key").select("text", "asked").mapInArrow(
+        fetch, "row_key long, start int, windows int, asks int, shard int, string binary")
     compared = strings.groupBy("shard").applyInArrow(compare, RANGES_SCHEMA)
     return settled.where("minimiser is null").select("row_key", "ranges").unionByName(compared)
 
