@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimsmith.llm.frames import hash_sample, ship_package
+from dimsmith.session import materialize
 from dimsmith.sources.tables import read_table
 
 BLOCK_SCHEMA = "ids binary, width int, vectors binary, distances binary"
@@ -99,8 +100,10 @@ def top_inner_products(
         & F.forall("components", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
     chosen = hash_sample(rows, "vec_id", pivots)
     table = as_matrix([r[0] for r in rows.join(F.broadcast(chosen), "vec_id").select("components").limit(pivots).collect()])
-    queries = pack_blocks(rows.where(is_query), table, query_rows).toDF("q_ids", "q_width", "q_vectors", "q_distances")
-    blocks = pack_blocks(rows, table, block_rows)
+    # Written once: each block meets every block of the other side.
+    queries = materialize(pack_blocks(rows.where(is_query), table, query_rows)).toDF(
+        "q_ids", "q_width", "q_vectors", "q_distances")
+    blocks = materialize(pack_blocks(rows, table, block_rows))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
