@@ -8,11 +8,13 @@ which groups can hold a partner at all:
 1. Equal sets are one node from the start, however many texts have them.
 2. In one order of all shingles, rare ones first, linked sets share one of
    the first few (a known bound: a set of n needs n - ceil(share * n) + 1).
-   These are the node's tokens; the very first also names its group, so
-   near copies mostly meet in one. Large groups are split.
+   These are the node's tokens. Nodes of about one size whose least tokens
+   agree under some of a few hashes are in one group, so near copies nearly
+   always meet in one. Very large groups are split.
 3. The matrix holds the union of each group's tokens and its range of sizes.
-   Two groups without a common token, or with sizes too far apart, cannot
-   hold a link. Only qualifying pairs of groups are opened.
+   The tokens that two unions share bound the overlap of any two members.
+   Linked sets of similar size must share many of their tokens, so most
+   pairs of groups are ruled out; only those that qualify are opened.
 4. Opened groups meet in one place, with all shingles. A search that visits
    every text once finds the components there exactly: a text that is known
    to belong is never compared again, so n near copies take about n steps.
@@ -40,8 +42,9 @@ from dimsmith.llm.repeats import addressed, content_buckets
 from dimsmith.session import materialize
 from dimsmith.sources.tables import read_table
 
-#: Common shingles that are told apart at most, and the nodes of one group.
-COMMON_SHINGLES, GROUP_NODES = 100_000, 1_000
+#: Common shingles that are told apart at most, the nodes of one group, and
+#: the hashes that form groups.
+COMMON_SHINGLES, GROUP_NODES, GROUP_HASHES = 100_000, 5_000, 4
 _LEVEL = np.uint64(61)
 ENTRY = np.dtype([("token", "u8"), ("group", "i8"), ("nodes", "i4"), ("least", "i4"), ("most", "i4")])
 
@@ -99,6 +102,26 @@ def common_shingles(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return token[order], level[order]
 
 
+def group_keys(token: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A few keys for each set, which near copies of about the same size are
+    likely to share: the least tokens under two hashes, and the size in
+    steps of a tenth. Sets that only have a passage in common seldom agree."""
+    size = (np.log(n) / np.log(1.1)).astype(np.uint64)
+    least = [np.minimum.reduceat(tk.mix64(token, seed), first) for seed in range(2 * GROUP_HASHES)]
+    return np.stack([tk.mix64(a * np.uint64(31) + b, 1) ^ tk.mix64(size) for a, b in zip(least[::2], least[1::2])], 1).astype(np.int64)
+
+
+def tokens_needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens two groups share at least if they hold a link.
+
+    Sets of m <= n items link only with an overlap of share * (m + n) /
+    (1 + share); at most share * n of it lies beyond the tokens.
+    """
+    less = np.minimum(a["least"], b["least"]).astype(np.int64)
+    more = np.maximum(a["most"], b["most"]).astype(np.int64)
+    return np.maximum(1, percent * (100 * less - percent * more) // (100 * (100 + percent)))
+
+
 def link_pool(start: np.ndarray, token: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect every component among the given sets."""
     n = np.diff(start)
@@ -142,28 +165,38 @@ def similar_components(
             for s in tk.text_slices(b.column(1)):
                 token, start = ordered_sets(s, size, common.value)
                 n = np.diff(start)
-                ids, tokens = [], []
                 total = [np.append(np.uint64(0), np.cumsum(tk.mix64(token, seed), dtype=np.uint64)) for seed in (1, 2)]
                 sums = np.stack([t[start[1:]] - t[start[:-1]] for t in total], 1)
-                for i, k in enumerate(n.tolist()):
-                    ids.append(sums[i].tobytes() if k else None)
-                    tokens.append(token[start[i] : start[i] + k - (percent * k + 99) // 100 + 1].tobytes() if k else None)
+                ids = [sums[i].tobytes() if k else None for i, k in enumerate(n.tolist())]
+                few = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
+                first = np.cumsum(few) - few
+                own = token[np.arange(few.sum()) + np.repeat(start[:-1] - first, few)]
+                tokens = [own[i : i + k].tobytes() if k else None for i, k in zip(first.tolist(), few.tolist())]
+                full = np.flatnonzero(few)
+                keys = np.full((len(n), GROUP_HASHES), None)
+                if len(full):
+                    keys[full] = group_keys(own, first[full], n[full])
+                keys = [k if f else None for k, f in zip(keys.tolist(), few)]
                 yield pa.RecordBatch.from_arrays([
                     b.column(0).slice(s.first, len(s)), b.column(2).slice(s.first, len(s)), pa.array(n.astype(np.int64)),
-                    pa.array(ids, pa.binary()), pa.array(tokens, pa.binary())],
-                    ["doc_id", "row_key", "n_shingles", "set_id", "tokens"])
+                    pa.array(ids, pa.binary()), pa.array(tokens, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "row_key", "n_shingles", "set_id", "tokens", "keys"])
 
     described = materialize(rows.select("doc_id", "text", "row_key").mapInArrow(
-        describe, f"doc_id {id_type}, row_key long, n_shingles long, set_id binary, tokens binary"))
+        describe, f"doc_id {id_type}, row_key long, n_shingles long, set_id binary, tokens binary, keys array<bigint>"))
     # Equal sets have equal tokens, so any row stands for its node.
-    nodes = (
-        described.where("set_id is not null and doc_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"),
-             F.first("tokens").alias("tokens"))
-        .withColumn("first_token", F.substring("tokens", 1, 8)))
-    splits = nodes.groupBy("first_token").agg(F.ceil(F.count(F.lit(1)) / GROUP_NODES).alias("parts"))
-    nodes = materialize(nodes.join(splits, "first_token").withColumn(
-        "group", F.xxhash64("first_token", F.pmod(F.xxhash64("set_id"), "parts"))).drop("first_token", "parts", "set_id"))
+    nodes = described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("node"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"),
+        F.first("tokens").alias("tokens"), F.first("keys").alias("keys"))
+    keyed = materialize(described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("node"), F.first("keys").alias("keys")).select("node", F.posexplode("keys").alias("hash", "key")))
+    hubs = keyed.groupBy("hash", "key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    clusters = connected_components(
+        keyed.join(hubs, ["hash", "key"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))).toDF("node", "cluster")
+    clustered = nodes.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")).drop("keys")
+    splits = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / GROUP_NODES).alias("parts"))
+    nodes = materialize(clustered.join(splits, "cluster", "left").withColumn(
+        "group", F.xxhash64("cluster", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))).drop("cluster", "parts", "set_id"))
     groups = nodes.groupBy("group").agg(
         F.count(F.lit(1)).cast("int").alias("nodes"), F.min("n").cast("int").alias("least"), F.max("n").cast("int").alias("most"))
 
@@ -190,7 +223,7 @@ def similar_components(
         e = e[np.lexsort((e["group"], e["token"]))]
         new = np.append(True, (e["token"][1:] != e["token"][:-1]) | (e["group"][1:] != e["group"][:-1]))
         e = e[new]
-        pairs, gap = [np.zeros((0, 2), np.int64)], 1
+        pairs, gap = [np.zeros((0, 3), np.int64)], 1
         # Entries of one token stand together; compare those 1, 2, ... apart.
         at = np.arange(len(e) - 1)
         while len(at):
@@ -202,16 +235,23 @@ def similar_components(
             a, b = a[fits], b[fits]
             # The larger group is the place to meet.
             swap = (a["nodes"] < b["nodes"]) | ((a["nodes"] == b["nodes"]) & (a["group"] < b["group"]))
-            found = np.stack([np.where(swap, b["group"], a["group"]), np.where(swap, a["group"], b["group"])], 1)
-            pairs.append(np.unique(found, axis=0) if len(found) else found)
+            pairs.append(np.stack([np.where(swap, b["group"], a["group"]), np.where(swap, a["group"], b["group"]),
+                                   tokens_needed(a, b, percent)], 1))
             gap += 1
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.table({"place": pa.array(found[:, 0]), "group": pa.array(found[:, 1])})
+        found = np.concatenate(pairs)
+        found = found[np.lexsort((found[:, 1], found[:, 0]))]
+        first = np.flatnonzero(np.append(True, (np.diff(found[:, :2], axis=0) != 0).any(1))) if len(found) else []
+        shared = np.diff(np.append(first, len(found)))
+        found = found[first] if len(found) else found
+        return pa.table({"place": found[:, 0].copy(), "group": found[:, 1].copy(), "needed": found[:, 2].copy(),
+                         "shared": pa.array(shared if len(found) else [], pa.int64())})
 
     opened = materialize(
         nodes.join(groups, "group").select("tokens", "group", "nodes", "least", "most")
-        .mapInArrow(enter, "bucket int, entries binary").groupBy("bucket").applyInArrow(qualify, "place long, group long")
-        .distinct())
+        .mapInArrow(enter, "bucket int, entries binary").groupBy("bucket")
+        .applyInArrow(qualify, "place long, group long, needed long, shared long")
+        .groupBy("place", "group").agg(F.sum("shared").alias("shared"), F.first("needed").alias("needed"))
+        .where("shared >= needed").select("place", "group"))
     places = (
         opened.unionByName(opened.select("place", F.col("place").alias("group")))
         .unionByName(groups.where("nodes > 1").select(F.col("group").alias("place"), "group")).distinct())
@@ -243,7 +283,7 @@ def similar_components(
         return pa.table({c: node.take(pa.array([x[k] for x in links], pa.int64())) for k, c in enumerate("ab")})
 
     links = (
-        rows.select("row_key", "text").join(visits, "row_key").dropDuplicates(["row_key"]).select("text", "node", "places")
+        rows.select("row_key", "text").join(visits, "row_key").select("text", "node", "places")
         .mapInArrow(send, f"bucket int, place long, node {id_type}, tokens binary")
         .groupBy("bucket").applyInArrow(link, f"a {id_type}, b {id_type}"))
     components = connected_components(links)
