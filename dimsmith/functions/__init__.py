@@ -14,17 +14,12 @@ from dimsmith.functions.labels import (
     label_flag,
 )
 from dimsmith.functions.money import (
-    discount_percentage,
-    extended_amounts,
     null_if_zero,
-    ratio_of_sums,
     round_money,
 )
 from dimsmith.functions.text import (
-    array_element,
     composite_id,
     lower_email,
-    pad_array,
     split_once,
     strip_suffix,
     title_case,
@@ -37,12 +32,10 @@ from dimsmith.functions.timefmt import (
     epoch_to_local,
     month_key,
     time_of_day,
-    validity_dates,
 )
 
 __all__ = [
     "NOT_APPLICABLE",
-    "array_element",
     "band",
     "band_discount",
     "band_order_count",
@@ -51,20 +44,15 @@ __all__ = [
     "date_key",
     "date_key_to_date",
     "day_serial_to_date",
-    "discount_percentage",
     "epoch_seconds",
     "epoch_to_local",
-    "extended_amounts",
     "label_flag",
     "lower_email",
     "month_key",
     "null_if_zero",
-    "pad_array",
-    "ratio_of_sums",
     "round_money",
     "split_once",
     "strip_suffix",
     "time_of_day",
     "title_case",
-    "validity_dates",
 ]

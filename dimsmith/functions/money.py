@@ -16,29 +16,6 @@ def null_if_zero(c: Column | str) -> Column:
     return F.when(v != 0, v)
 
 
-def ratio_of_sums(numerator: Column | str, denominator: Column | str) -> Column:
-    """``numerator / denominator`` with NULL instead of a division by zero.
-
-    Both sides are typically aggregates; decimals divide exactly.
-    """
-    den = _col(denominator)
-    return F.try_divide(_col(numerator), null_if_zero(den).cast("decimal(20,0)"))
-
-
-def discount_percentage(net: Column | str, price: Column | str) -> Column:
-    """``100 * (1 - net / price)``; NULL when the price is 0 or NULL."""
-    return F.lit(100) * (F.lit(1) - F.try_divide(_col(net), null_if_zero(price)))
-
-
-def extended_amounts(qty: Column | str, price: Column | str, discount: Column | str):
-    """(extended discount, extended sales, total) for a quantity, unit price
-    and per-unit discount; the total is sales minus discount."""
-    q = _col(qty)
-    ext_discount = q * _col(discount)
-    ext_sales = q * _col(price)
-    return ext_discount, ext_sales, ext_sales - ext_discount
-
-
 def round_money(c: Column | str, scale: int = 0) -> Column:
     """Round half away from zero to ``scale`` places, typed ``decimal(18, scale)``."""
     return F.round(_col(c), scale).cast(f"decimal(18,{scale})")

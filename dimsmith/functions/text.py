@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dimsmith.functions.labels import NOT_APPLICABLE
 
 
 def _col(c: Column | str) -> Column:
@@ -41,14 +40,3 @@ def strip_suffix(c: Column | str, sep: str = "-") -> Column:
 def split_once(c: Column | str, sep: str = " ") -> Column:
     """Split at the first ``sep`` into an array of at most two parts."""
     return F.split(_col(c), sep, 2)
-
-
-def pad_array(parts: Column | str, filler: str = NOT_APPLICABLE) -> Column:
-    """Append ``filler`` to a one-element array so that position 2 always exists."""
-    a = _col(parts)
-    return F.when(F.size(a) == 1, F.concat(a, F.array(F.lit(filler)))).otherwise(a)
-
-
-def array_element(parts: Column | str, position: int) -> Column:
-    """1-based element of an array, NULL when out of range."""
-    return F.try_element_at(_col(parts), F.lit(position))

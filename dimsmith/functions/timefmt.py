@@ -59,15 +59,3 @@ def date_key_to_date(key: Column | str) -> Column:
 def day_serial_to_date(n: Column | str, epoch: str = "1900-01-01") -> Column:
     """Date ``epoch + n`` days, for calendar files that store day numbers."""
     return F.date_add(F.lit(epoch).cast("date"), _col(n).cast("int"))
-
-
-def validity_dates(load_date: dt.date | str) -> dict[str, Column]:
-    """Validity bounds of a type 2 load: the load date, the day before it,
-    and the lowest and highest dates the warehouse uses."""
-    d = F.lit(str(load_date)).cast("date")
-    return {
-        "today": d,
-        "yesterday": F.date_sub(d, 1),
-        "lowest": F.lit(LOWEST_DATE),
-        "highest": F.lit(HIGHEST_DATE),
-    }

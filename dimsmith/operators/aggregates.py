@@ -14,24 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def survive_max(df: DataFrame, key: Sequence[str] | str, columns: Sequence[str]) -> DataFrame:
-    """Greatest non-NULL value of each column per key, chosen independently."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
-
-
-def count_distinct_orders(df: DataFrame, key: Sequence[str] | str, order_cols: Sequence[str]) -> DataFrame:
-    """Exact number of distinct orders per key (NULL order parts are skipped)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.count_distinct(*order_cols).alias("orders"))
-
-
-def count_by_group(df: DataFrame, key: Sequence[str] | str, name: str = "count") -> DataFrame:
-    """Row count per key."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def any_flag(condition: Column) -> Column:
     """Aggregate: 1 when any row of the group satisfies ``condition``, else 0."""
     return F.max(F.when(condition, 1).otherwise(0))
@@ -101,17 +83,6 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str] | str) -> DataFrame:
     return best_row_per_key(df, keys, order, rest).select(*df.columns)
 
 
-def join_group_size(df: DataFrame, key: str, name: str = "group_size") -> DataFrame:
-    """Rows with a non-NULL key, each carrying how many rows share its key.
-
-    Counts are aggregated (partially, per partition) and joined back on the
-    key; the counts side has one row per key value.
-    """
-    kept = df.where(F.col(key).isNotNull())
-    counts = kept.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return kept.join(counts, key, "inner")
-
-
 def gap_stats(events: DataFrame, key: str, t: str, bucket_width: int = 86400) -> DataFrame:
     """Per key: event count, first and last time, and the longest gap between
     consecutive events (0 for equal times; NULL with one event).

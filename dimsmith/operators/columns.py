@@ -8,48 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Pick, order and rename columns: ``{new_name: source column or expression}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def rename_positional(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Name the columns by position."""
-    return df.toDF(*names)
-
-
 def normalize_column_names(df: DataFrame, replace: str = " ", by: str = "_") -> DataFrame:
     """Replace ``replace`` in every header with ``by`` (spaces become underscores)."""
     return df.toDF(*[c.replace(replace, by) for c in df.columns])
-
-
-def derive_columns(
-    df: DataFrame, exprs: Mapping[str, Column], drop: Iterable[str] = ()
-) -> DataFrame:
-    """Add or replace columns and drop others, keeping the rest in place."""
-    out = df.withColumns(dict(exprs))
-    drop = list(drop)
-    return out.drop(*drop) if drop else out
-
-
-def constant_columns(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Add literal columns."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
-
-
-def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
-    """Keep rows where ``condition`` is true (NULL counts as false)."""
-    return df.where(condition)
-
-
-def fill_text_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
-    """Replace NULL text with a default per column."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def fill_zero_measures(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Replace NULL measures with 0, keeping each column's type."""
-    dtypes = dict(df.dtypes)
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(0).cast(dtypes[c])) for c in columns}
-    )

@@ -24,17 +24,6 @@ def join_order_lines(items: DataFrame, orders: DataFrame, keys: Sequence[str] =
     return items.join(orders, list(keys), "inner")
 
 
-def join_current_version(
-    df: DataFrame,
-    dim: DataFrame,
-    key: str,
-    indicator: str = "current_row_indicator",
-    current: str = "Current",
-) -> DataFrame:
-    """Left join to the current version of each dimension row only."""
-    return df.join(dim.where(F.col(indicator) == current).drop(indicator), key, "left")
-
-
 def lookup_key_or_default(
     df: DataFrame,
     dim: DataFrame,

@@ -102,10 +102,3 @@ def high_water_mark(dim: DataFrame, key: str, carried: int | None = None) -> int
     row = dim.agg(F.max(key).alias("m")).first()
     current = row["m"] if row and row["m"] is not None else 0
     return max(current, carried or 0)
-
-
-def seed_unknown_member(dim: DataFrame, row: Sequence, key: str) -> DataFrame:
-    """Add the key-0 unknown member unless the dimension already holds key 0."""
-    spark = dim.sparkSession
-    seed = spark.createDataFrame([tuple(row)], dim.schema)
-    return dim.unionByName(seed.join(dim.select(key), key, "left_anti"))

@@ -353,15 +353,13 @@ def merge_fact_snapshot(
     kept = target.join(source_keys, m, "left_semi").select(*target.columns) if delete_missing else target
     inserted = source.join(target_keys, m, "left_anti").select(*target.columns)
     if required:
-        # Checked inside the plan: the job that writes the new fact fails on
-        # the first offending row, before the new version is published.
-        missing = F.greatest(*[F.col(c).isNull().cast("int") for c in required], F.lit(0)) > 0
-        guard = F.when(
-            missing,
-            F.raise_error(F.concat(F.lit(f"fact sync: an inserted row lacks one of {list(required)}: "),
-                                   F.to_json(F.struct(*m)))),
-        )
-        inserted = inserted.where(guard.isNull())
+        # The error sits in the projected columns, above the anti join: a
+        # filter would be pushed below it and reject rows already loaded.
+        error = F.raise_error(F.concat(
+            F.lit(f"fact sync: an inserted row lacks one of {list(required)}: "), F.to_json(F.struct(*m))))
+        inserted = inserted.select(*[
+            F.coalesce(c, error.cast(source.schema[c].dataType)).alias(c) if c in required else F.col(c)
+            for c in target.columns])
     table = kept.unionByName(inserted)
     actions = kept.select(F.lit(KEEP).alias("action")).unionByName(inserted.select(F.lit(INSERT).alias("action")))
     if delete_missing:

@@ -41,22 +41,19 @@ def approx_order_value_quantiles(staging: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def sample_orders(staging: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
-    """Rows of about ``fraction`` of the orders, whole orders together.
+def sampled_sales_estimate(staging: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Each store's sales, estimated from about ``fraction`` of its orders.
 
-    An order is chosen by a seeded hash of its id, independent of its values
-    and identical on every recomputation.
+    An order is chosen whole, by a seeded hash of its id, independent of its
+    values and identical on every recomputation. A store without a chosen
+    order is reported with 0.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(SAMPLE_BUCKETS))
-    return staging.where(bucket < int(round(fraction * SAMPLE_BUCKETS)))
-
-
-def sampled_sales_estimate(staging: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    s = sample_orders(staging, fraction, seed)
-    effective = int(round(fraction * SAMPLE_BUCKETS)) / SAMPLE_BUCKETS
-    return s.groupBy("store_number").agg(
-        F.count_distinct("order_id").alias("sampled_orders"),
-        (F.sum("total_sales").cast("double") / effective).alias("estimated_sales"),
+    chosen = int(round(fraction * SAMPLE_BUCKETS))
+    in_sample = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(SAMPLE_BUCKETS)) < chosen
+    return staging.groupBy("store_number").agg(
+        F.count_distinct(F.when(in_sample, F.col("order_id"))).alias("sampled_orders"),
+        F.coalesce(F.sum(F.when(in_sample, F.col("total_sales"))).cast("double") / (chosen / SAMPLE_BUCKETS), F.lit(0.0))
+        .alias("estimated_sales"),
     )
 
 

@@ -97,7 +97,7 @@ def merged_dimensions(t: SourceTables, load_date: str, provider: str = stg.DEFAU
         "product": lambda: dims.merge_products(t.wh_product, staged["product"], check_unique=False).table,
         "store": lambda: dims.merge_stores(t.wh_store, stg.store_staging(t.stores), check_unique=False).table,
         "customer": lambda: dims.merge_customers(
-            t.wh_customer, staged["customer"], load_date, check_unique=False
+            t.wh_customer, staged["customer"], load_date
         ).table,
     })
     return DimensionSet(

@@ -72,41 +72,25 @@ def predict_repeat_customer(
     )
 
 
-def forecast_daily_sales(daily: DataFrame, start: str, days: int = 28, weeks: int = 6) -> DataFrame:
+def forecast_daily_sales(daily: DataFrame, start: str, days: int = 28, decay: float = 0.85) -> DataFrame:
     """Forecast ``days`` days from ``start`` per store: for each weekday, the
-    mean of that weekday's sales (0 when none) over the last ``weeks``
-    weeks before ``start``, scaled by the store's recent trend.
+    weighted mean of that weekday's sales (0 when none) over all weeks of the
+    store's history. A week weighs ``decay`` times as much as the next.
 
-    ``daily`` has store_number, date_key and sales. Each store has a few
-    hundred daily rows, so per-store windows stay small.
+    ``daily`` has store_number, date_key and sales.
     """
     s = F.lit(start).cast("date")
     d = daily.withColumn("day", date_key_to_date("date_key"))
-    hist = d.where(F.col("day") < s)
-    stores = hist.select("store_number").distinct()
-    horizon = stores.select("store_number", F.explode(F.sequence(s, F.date_add(s, days - 1))).alias("day"))
-    recent = hist.where(F.col("day") >= F.date_sub(s, 7 * weeks))
-    by_weekday = recent.groupBy("store_number", F.dayofweek("day").alias("dow")).agg(
-        (F.sum("sales").cast("double") / weeks).alias("weekday_mean")
-    )
-    # Level of the last 4 weeks relative to the whole window, damped.
-    last4 = hist.where(F.col("day") >= F.date_sub(s, 28)).groupBy("store_number").agg(
-        (F.sum("sales").cast("double") / 28).alias("l4")
-    )
-    lw = recent.groupBy("store_number").agg((F.sum("sales").cast("double") / (7 * weeks)).alias("lw"))
-    trend = last4.join(lw, "store_number").select(
-        "store_number",
-        F.when(F.col("lw") > 0, F.least(F.greatest(F.col("l4") / F.col("lw"), F.lit(0.5)), F.lit(2.0))).otherwise(1.0).alias("trend"),
-    )
-    f = (
-        horizon.withColumn("dow", F.dayofweek("day"))
-        .join(by_weekday, ["store_number", "dow"], "left")
-        .join(trend, "store_number", "left")
-        .withColumn(
-            "forecast",
-            F.greatest(F.coalesce("weekday_mean", F.lit(0.0)) * (F.lit(0.5) + F.lit(0.5) * F.coalesce("trend", F.lit(1.0))), F.lit(0.0)),
-        )
-    )
+    hist = d.where(F.col("day") < s).withColumn("weeks_ago", F.floor((F.datediff(s, "day") - 1) / 7))
+    # All weights since the store's first week, those without sales included.
+    stores = hist.groupBy("store_number").agg(
+        ((1 - F.pow(F.lit(decay), F.max("weeks_ago") + 1)) / (1 - decay)).alias("weights"))
+    by_weekday = hist.groupBy("store_number", F.dayofweek("day").alias("dow")).agg(
+        F.sum(F.col("sales").cast("double") * F.pow(F.lit(decay), "weeks_ago")).alias("weighted"))
+    horizon = stores.select(
+        "store_number", "weights", F.explode(F.sequence(s, F.date_add(s, days - 1))).alias("day"))
+    f = horizon.withColumn("dow", F.dayofweek("day")).join(by_weekday, ["store_number", "dow"], "left").withColumn(
+        "forecast", F.greatest(F.coalesce(F.col("weighted") / F.col("weights"), F.lit(0.0)), F.lit(0.0)))
     actual = d.select("store_number", "day", F.col("sales").alias("actual"))
     return f.join(actual, ["store_number", "day"], "left").select(
         "store_number",

@@ -66,12 +66,12 @@ def test_customer_tracked_columns_version_only_on_change(spark):
 
 
 def test_product_type1(spark):
-    target = spark.createDataFrame([(1, "12345", "Piller"), (2, "678", "X")], schemas.PRODUCT_DIM)
-    staging = spark.createDataFrame([("12345", "Piller 20st"), ("543321", "Ansiktskräm")], "sku string, product_name string")
+    target = spark.createDataFrame([(1, "kd-204", "Tejp"), (2, "zz-9", "X")], schemas.PRODUCT_DIM)
+    staging = spark.createDataFrame([("kd-204", "Tejp 5 m"), ("mt-77", "Öronproppar")], "sku string, product_name string")
     result = dims.merge_products(target, staging)
-    assert sorted(tuple(r) for r in result.table.collect()) == [(1, "12345", "Piller 20st"), (3, "543321", "Ansiktskräm")]
+    assert sorted(tuple(r) for r in result.table.collect()) == [(1, "kd-204", "Tejp 5 m"), (3, "mt-77", "Öronproppar")]
     # The deleted key 2 is never reused when the high-water mark is carried.
-    again = dims.merge_products(result.table, spark.createDataFrame([("999", "Ny")], "sku string, product_name string"),
+    again = dims.merge_products(result.table, spark.createDataFrame([("qr-5", "Ny")], "sku string, product_name string"),
                                 high_water=result.high_water())
     assert [r["product_key"] for r in again.table.collect()] == [4]
 
@@ -95,18 +95,18 @@ def test_store_soft_delete(spark):
         return (key, nr, name, name.split()[0], name.split()[1], shared, placement, status)
 
     target = spark.createDataFrame(
-        [store(1, 123, "Stockholm Centralstation", "Not Shared"), store(2, 567, "Göteborg Nordstan", "Not Shared")],
+        [store(1, 31, "Norrvik Hamnen", "Not Shared"), store(2, 44, "Ekeby Torget", "Not Shared")],
         schemas.STORE_DIM,
     )
     staging = spark.createDataFrame(
-        [(123, "Stockholm Centralstation", "Stockholm", "Centralstation", "Shared Area", "In Mall"),
-         (456, "Stockholm Mariatorget", "Stockholm", "Mariatorget", "Shared Area", "Outside Mall")],
+        [(31, "Norrvik Hamnen", "Norrvik", "Hamnen", "Shared Area", "In Mall"),
+         (58, "Norrvik Backen", "Norrvik", "Backen", "Shared Area", "Outside Mall")],
         schemas.STORE_STAGING,
     )
     rows = {r["store_key"]: r for r in dims.merge_stores(target, staging).table.collect()}
     assert rows[1]["store_shared_area"] == "Shared Area" and rows[1]["store_in_operation"] == "In Operation"
     assert rows[2]["store_in_operation"] == "Out Of Operation"
-    assert rows[3]["store_number"] == 456 and rows[3]["store_in_operation"] == "In Operation"
+    assert rows[3]["store_number"] == 58 and rows[3]["store_in_operation"] == "In Operation"
 
 
 def test_returning_store_stays_closed(spark):
@@ -122,15 +122,15 @@ def _dates(spark, keys):
     rows = []
     for k in keys:
         d = dt.date(k // 10000, k // 100 % 100, k % 100)
-        rows.append((k, d, 1, 1, 1, "n", "n", "Weekday", 1, 1, d, k, 1, 1, "m", "m", 1, 2013, 201301, 7, 3, 2013, "Not Month End", d))
+        rows.append((k, d, 1, 1, 1, "n", "n", "Weekday", 1, 1, d, k, 1, 1, "m", "m", 1, 2024, 202402, 8, 3, 2024, "Not Month End", d))
     return spark.createDataFrame(rows, schemas.DATE_DIM)
 
 
 def test_dates_insert_only(spark):
-    target = _dates(spark, [20130101, 20130102])
-    source = _dates(spark, [20130101, 20130102, 20130103, 20130103])
+    target = _dates(spark, [20240201, 20240202])
+    source = _dates(spark, [20240201, 20240202, 20240203, 20240203])
     first = dims.merge_dates(target, source).table
-    assert sorted(r["date_key"] for r in first.collect()) == [20130101, 20130102, 20130103, 20130103]
+    assert sorted(r["date_key"] for r in first.collect()) == [20240201, 20240202, 20240203, 20240203]
     second = dims.merge_dates(first, source).table
     assert second.count() == first.count()
 
@@ -142,15 +142,15 @@ def _fact(order_id, date_key, product, store, price):
 
 def test_fact_sync(spark):
     target = spark.createDataFrame(
-        [_fact("10000-101", 20180712, 50562, 1, 1), _fact("10000-108", 20180316, 6541, 5, 140)], schemas.SALES_FACT
+        [_fact("771-3", 20230405, 17, 1, 1), _fact("772-3", 20230406, 18, 3, 88)], schemas.SALES_FACT
     )
     source = spark.createDataFrame(
-        [_fact("10000-108", 20180316, 6541, 5, 140), _fact("10000-108", 20180316, 6541, 5, 140),
-         _fact("10000-214", 20180921, 35454, 22, 204)],
+        [_fact("772-3", 20230406, 18, 3, 88), _fact("772-3", 20230406, 18, 3, 88),
+         _fact("805-9", 20230611, 23, 9, 61)],
         schemas.SALES_FACT,
     )
     out = sorted(r["order_id"] for r in facts.sync_sales_fact(target, source).table.collect())
-    assert out == ["10000-108", "10000-214"]
+    assert out == ["772-3", "805-9"]
     empty = spark.createDataFrame([], schemas.SALES_FACT)
     assert facts.sync_sales_fact(target, empty).table.count() == 0
     assert facts.sync_sales_fact(target, empty, delete_missing=False).table.count() == 2
@@ -164,6 +164,20 @@ def test_fact_sync_rejects_missing_store_key(spark):
         result.table.collect()
 
 
+def test_fact_sync_checks_only_inserted_rows(spark):
+    loaded = spark.createDataFrame([_fact("1-1", 20240101, 1, 2, 10)], schemas.SALES_FACT)
+    staged = spark.createDataFrame([_fact("1-1", 20240101, 1, None, 10), _fact("2-1", 20240101, 1, 2, 5)], schemas.SALES_FACT)
+    assert facts.sync_sales_fact(loaded, staged).table.count() == 2
+    assert len(facts.sync_sales_fact(loaded, staged).table.collect()) == 2
+
+
+def test_two_current_versions_are_rejected_before_any_write(spark):
+    target = spark.createDataFrame([cust(1, "a@example.com", 1)], schemas.CUSTOMER_DIM)
+    row = staged_customer("a@example.com", 2, "Not Recurring Customer", "1-5 Orders")
+    with pytest.raises(MergeError):
+        dims.merge_customers(target, spark.createDataFrame([row, row], schemas.CUSTOMER_STAGING), D)
+
+
 def test_voucher_dimension_has_40_rows_in_label_order(spark):
     from dimsmith.plans.staging import voucher_dimension
 
