@@ -69,7 +69,11 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], settings: ToxicitySettings)
         w[i == size - 1] = -z[size - 1] * settings.alpha / (settings.beta + np.sqrt(n[size - 1]))
         return w
 
-    examples = [(np.append(f, np.int32(size - 1)), y) for f, y in examples]
+    # One example moves a coordinate by less than 1 in each epoch, so rare
+    # features cannot get past L1: leaving them out changes nothing.
+    seen = np.bincount(np.concatenate([np.zeros(0, np.int64), *(f for f, _ in examples)]), minlength=size)
+    useful = seen * settings.epochs > settings.l1
+    examples = [(np.append(f[useful[f]], np.int32(size - 1)), y) for f, y in examples]
     for epoch in range(settings.epochs):
         for k in np.random.default_rng(epoch).permutation(len(examples)):
             i, y = examples[k]
