@@ -184,19 +184,19 @@ def similar_components(
 
     described = materialize(rows.select("doc_id", "text", "row_key").mapInArrow(
         describe, f"doc_id {id_type}, row_key long, n_shingles long, set_id binary, tokens binary, keys array<bigint>"))
-    # Equal sets have equal tokens, so any row stands for its node.
-    nodes = described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
+    # Equal sets have equal tokens, so any row stands for its node. Groups are
+    # formed from narrow rows; the tokens join them once.
+    sets = materialize(described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"),
-        F.first("tokens").alias("tokens"), F.first("keys").alias("keys"))
-    keyed = materialize(described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.first("keys").alias("keys")).select("node", F.posexplode("keys").alias("hash", "key")))
+        F.first("keys").alias("keys")).drop("set_id"))
+    keyed = sets.select("node", F.posexplode("keys").alias("hash", "key"))
     hubs = keyed.groupBy("hash", "key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
     clusters = connected_components(
         keyed.join(hubs, ["hash", "key"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))).toDF("node", "cluster")
-    clustered = nodes.join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node")).drop("keys")
     splits = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / GROUP_NODES).alias("parts"))
+    clustered = sets.drop("keys").join(clusters, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
     nodes = materialize(clustered.join(splits, "cluster", "left").withColumn(
-        "group", F.xxhash64("cluster", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))).drop("cluster", "parts", "set_id"))
+        "group", F.xxhash64("cluster", F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))))).drop("cluster", "parts"))
     groups = nodes.groupBy("group").agg(
         F.count(F.lit(1)).cast("int").alias("nodes"), F.min("n").cast("int").alias("least"), F.max("n").cast("int").alias("most"))
 
@@ -247,7 +247,8 @@ def similar_components(
                          "shared": pa.array(shared if len(found) else [], pa.int64())})
 
     opened = materialize(
-        nodes.join(groups, "group").select("tokens", "group", "nodes", "least", "most")
+        described.select("row_key", "tokens").join(nodes.select("row_key", "group").join(groups, "group"), "row_key")
+        .select("tokens", "group", "nodes", "least", "most")
         .mapInArrow(enter, "bucket int, entries binary").groupBy("bucket")
         .applyInArrow(qualify, "place long, group long, needed long, shared long")
         .groupBy("place", "group").agg(F.sum("shared").alias("shared"), F.first("needed").alias("needed"))
