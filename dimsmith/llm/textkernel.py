@@ -132,7 +132,16 @@ def split_words(s: TextSlice, separators: np.ndarray = WHITESPACE) -> Words:
 
 
 def word_hashes(s: TextSlice, words: Words, codes: np.ndarray = CODES) -> np.ndarray:
-    return PrefixHash(codes[s.data]).ranges(words.start, words.end)
+    """The hash of every word. Sums over bytes take many times the bytes'
+    memory, so a very long text is hashed piece by piece."""
+    out, lo = np.empty(len(words.start), np.uint64), 0
+    while lo < len(out):
+        begin = words.start[lo]
+        hi = max(lo + 1, int(np.searchsorted(words.end, begin + SLICE_BYTES, "right")))
+        piece = PrefixHash(codes[s.data[begin : words.end[hi - 1]]])
+        out[lo:hi] = piece.ranges(words.start[lo:hi] - begin, words.end[lo:hi] - begin)
+        lo = hi
+    return out
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
