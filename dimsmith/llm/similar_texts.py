@@ -8,9 +8,10 @@ which groups can hold a partner at all:
 1. Equal sets are one node from the start, however many texts have them.
 2. In one order of all shingles, rare ones first, linked sets share one of
    the first few (a known bound: a set of n needs n - ceil(share * n) + 1).
-   These are the node's tokens. Nodes of about one size whose least tokens
+   These are the node's tokens. Nodes of about one size whose least shingles
    agree under some of a few hashes are in one group, so near copies nearly
-   always meet in one. Very large groups are split.
+   always meet in one. All shingles count there: an edit makes rare ones, which
+   fill the tokens of a short text. Very large groups are split.
 3. The matrix holds the union of each group's tokens and its range of sizes.
    The tokens that two unions share bound the overlap of any two members.
    Linked sets of similar size must share many of their tokens, so most
@@ -104,7 +105,7 @@ def common_shingles(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
 
 def group_keys(token: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
     """A few keys for each set, which near copies of about the same size are
-    likely to share: the least tokens under two hashes, and the size in
+    likely to share: the least shingles under two hashes, and the size in
     steps of a tenth. Sets that only have a passage in common seldom agree."""
     size = (np.log(n) / np.log(1.1)).astype(np.uint64)
     least = [np.minimum.reduceat(tk.mix64(token, seed), first) for seed in range(2 * GROUP_HASHES)]
@@ -175,7 +176,7 @@ def similar_components(
                 full = np.flatnonzero(few)
                 keys = np.full((len(n), GROUP_HASHES), None)
                 if len(full):
-                    keys[full] = group_keys(own, first[full], n[full])
+                    keys[full] = group_keys(token, start[full], n[full])
                 keys = [k if f else None for k, f in zip(keys.tolist(), few)]
                 yield pa.RecordBatch.from_arrays([
                     b.column(0).slice(s.first, len(s)), b.column(2).slice(s.first, len(s)), pa.array(n.astype(np.int64)),
