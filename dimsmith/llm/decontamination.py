@@ -9,9 +9,11 @@ in few places, and edit distance becomes Hamming distance.
 
 Sampling a few places of the output is then a locality-sensitive hash. Every
 repetition has its own walk and places, and their number follows from the
-wanted recall. Windows start at every word; a walk goes on only while its
-sampled words agree with those of some item. Candidates are verified by the
-exact edit distance. An unaltered leak always agrees, so it is never missed.
+wanted recall. Short walks start at every word of an item and of a text, so
+wherever the edits are, some walk runs over words that they left alone. A walk
+goes on only while its sampled words agree with those of some item. Each hit
+says where the whole item would lie in the text; there the exact edit distance
+decides. An unaltered leak always agrees, so it is never missed.
 
 Words are runs of letters and digits, in lower case for A-Z. Items with fewer
 than ``min_words`` words occur by chance and are left out, as are null ones.
@@ -21,6 +23,7 @@ Items are broadcast in blocks of bounded size, one pass for each.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +35,10 @@ from dimsmith.llm import textkernel as tk
 from dimsmith.llm.frames import ship_package
 from dimsmith.sources.tables import read_table
 
+#: Steps of a walk, and the places in texts that are compared at a time.
+WALK_STEPS, PORTION = 8, 1 << 18
+#: One edit, and more edits than any item has words.
+EDIT, FAR = 1 << 32, 1 << 61
 LEAKS = pa.list_(pa.struct([("item", pa.int64()), ("start", pa.int32()), ("edits", pa.int32())]))
 
 
@@ -58,20 +65,15 @@ def word_codes(s: tk.TextSlice) -> tuple[tk.Words, np.ndarray]:
     return words, tk.word_hashes(s, words, tk.LOWER_CODES)
 
 
-def edits_to_prefix(item: list, window: list, most: int) -> int:
-    """The least edits between ``item`` and any prefix of ``window``, or more
-    than ``most`` if that is exceeded."""
-    row = list(range(len(window) + 1))
-    for i, w in enumerate(item, 1):
-        lo, hi = max(1, i - most), min(len(window), i + most)
-        new = [most + 1] * (len(window) + 1)
-        new[0] = i
-        for j in range(lo, hi + 1):
-            new[j] = min(row[j - 1] + (w != window[j - 1]), row[j] + 1, new[j - 1] + 1)
-        if min(new[lo - 1 : hi + 1], default=most + 1) > most:
-            return most + 1
-        row = new
-    return min(row)
+def distinct(rows: np.ndarray) -> np.ndarray:
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[np.append(True, (rows[1:] != rows[:-1]).any(1))] if len(rows) else rows
+
+
+def portions(rows: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut rows where their sizes add up to what is worked on at a time."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(size) // PORTION)) + 1
+    return (p for p in np.split(rows, cuts) if len(p))
 
 
 class LeakFinder:
@@ -79,47 +81,52 @@ class LeakFinder:
 
     def __init__(self, items: list[tuple[int, np.ndarray]], settings: LeakSettings):
         self.settings, self.items = settings, items
-        # Walks are as long as the shortest item of a class, so that they
-        # never leave an item.
-        classes: dict[int, list[int]] = {}
-        for k, (_, codes) in enumerate(items):
-            classes.setdefault(12 if len(codes) >= 12 else settings.min_words, []).append(k)
-        self.tables = [self._table(r, steps, members) for steps, members in sorted(classes.items())
-                       for r in range(settings.repetitions)]
         self.length = np.array([len(codes) for _, codes in items], np.int64)
         self.most = (self.length * settings.edit_share).astype(np.int64)
+        self.codes = np.concatenate([codes for _, codes in items])
+        self.first = np.cumsum(self.length) - self.length
+        self.tables = [self._table(r) for r in range(settings.repetitions)]
         # Which words an item has, by a hash of both; a stray hit does no harm.
         self.has = np.zeros(1 << 22, bool)
-        self.has[self._pair(np.concatenate([c for _, c in items]), np.repeat(np.arange(len(items)), self.length))] = True
+        self.has[self._pair(self.codes, np.repeat(np.arange(len(items)), self.length))] = True
 
     @staticmethod
     def _pair(words: np.ndarray, item: np.ndarray) -> np.ndarray:
         mixed = (words + item.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         return (mixed >> np.uint64(42)).astype(np.int64)
 
-    def _table(self, repetition: int, steps: int, members: list[int]) -> tuple:
+    def _table(self, repetition: int) -> tuple:
+        # No walk is longer than the shortest item, so each item has a whole one.
+        steps = min(WALK_STEPS, self.settings.min_words)
         random = np.random.default_rng([repetition, steps])
         bits = random.permutation(64)[:steps].astype(np.uint64)
         places = sorted(random.choice(steps, min(self.settings.samples, steps), replace=False).tolist())
-        codes = [self.items[k][1] for k in members]
-        start = np.append(0, np.cumsum([len(c) for c in codes]))
-        outputs = self._walk(np.concatenate(codes), start[:-1], bits, places)
+        item = np.repeat(np.arange(len(self.items)), self.length)
+        offset = np.arange(len(self.codes)) - self.first[item]
+        outputs, end = self._walk(np.append(self.codes, np.zeros(steps, np.uint64)), np.arange(len(self.codes)), bits, places)
+        inside = end < (self.first + self.length)[item]
+        # A walk that stood still says little, and is used only where an item
+        # has no other.
+        moved = inside & np.all([a != b for a, b in zip(outputs, outputs[1:])] or [inside], axis=0)
+        kept = np.flatnonzero(moved | (inside & (np.bincount(item[moved], minlength=len(self.items)) == 0)[item]))
+        outputs = [o[kept] for o in outputs]
         seen = np.zeros((len(places), 1 << 16), bool)
         for i, o in enumerate(outputs):
             seen[i, (o & np.uint64(0xFFFF)).astype(np.int64)] = True
         keys = self._key(outputs)
         order = np.argsort(keys, kind="stable")
-        return bits, places, seen, keys[order], np.array(members)[order]
+        return bits, places, seen, keys[order], item[kept][order], offset[kept][order]
 
     @staticmethod
-    def _walk(codes: np.ndarray, at: np.ndarray, bits: np.ndarray, places: list[int]) -> list[np.ndarray]:
+    def _walk(codes: np.ndarray, at: np.ndarray, bits: np.ndarray, places: list[int]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The sampled words, and where the last of them stands."""
         outputs = []
         for step in range(places[-1] + 1):
-            word = codes[at]
+            word, end = codes[at], at
             if step in places:
                 outputs.append(word)
             at = at + ((word >> bits[step]) & np.uint64(1)).astype(np.int64)
-        return outputs
+        return outputs, end
 
     @staticmethod
     def _key(outputs: list[np.ndarray]) -> np.ndarray:
@@ -128,11 +135,12 @@ class LeakFinder:
             key = tk.mix64(key * np.uint64(31) + o)
         return key
 
-    def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """(start, item) of windows whose sampled output equals an item's."""
-        found = [np.zeros((0, 2), np.int64)]
-        padded = np.append(codes, np.zeros(self.length.max() + 16, np.uint64))
-        for bits, places, seen, keys, members in self.tables:
+    def candidates(self, codes: np.ndarray, row_of: np.ndarray) -> np.ndarray:
+        """(row, item, start) of the places where an item would lie by a walk
+        that agrees; a start can precede its row."""
+        found = [np.zeros((0, 3), np.int64)]
+        padded = np.append(codes, np.zeros(WALK_STEPS, np.uint64))
+        for bits, places, seen, keys, items, offsets in self.tables:
             start = at = np.arange(len(codes))
             outputs: list[np.ndarray] = []
             for step in range(places[-1] + 1):
@@ -143,36 +151,72 @@ class LeakFinder:
                     outputs = [o[kept] for o in outputs] + [word]
                 at = at + ((word >> bits[step]) & np.uint64(1)).astype(np.int64)
             key = self._key(outputs)
-            lo, hi = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-            n = hi - lo
-            item = members[np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            found.append(np.stack([np.repeat(start, n), item], 1))
-        found = np.concatenate(found)
-        start, item = np.divmod(np.unique(found[:, 0] * len(self.items) + found[:, 1]), len(self.items))
-        # Every word of the window that the item lacks costs an edit.
-        size = (self.length - self.most)[item]
-        begin = np.cumsum(size) - size
-        place = np.arange(size.sum()) + np.repeat(start - begin, size)
-        lacks = ~self.has[self._pair(padded[place], np.repeat(item, size))]
-        kept = np.add.reduceat(lacks.astype(np.int64), begin) <= self.most[item] if len(item) else item
-        return np.stack([start[kept], item[kept]], 1)
+            lo = np.searchsorted(keys, key, "left")
+            hit = np.flatnonzero(keys[np.minimum(lo, len(keys) - 1)] == key)
+            lo, start = lo[hit], start[hit]
+            n = np.searchsorted(keys, key[hit], "right") - lo
+            entry = np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            start = np.repeat(start, n)
+            found.append(distinct(np.stack([row_of[start], items[entry], start - offsets[entry]], 1)))
+        return distinct(np.concatenate(found))
+
+    def _windows(self, found: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words that a leak near each candidate can reach."""
+        row, item, start = found.T
+        return (np.maximum(start - self.most[item], rows[row]),
+                np.minimum(start + self.length[item] + self.most[item], rows[row + 1]))
+
+    def plausible(self, found: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Candidates with enough of the item's words around them."""
+        begin, end = self._windows(found, rows)
+        size, item = end - begin, found[:, 1]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) + np.repeat(begin - first, size)
+        has = self.has[self._pair(codes[place], np.repeat(item, size))]
+        return found[np.add.reduceat(has.astype(np.int64), first) >= self.length[item] - self.most[item]]
+
+    def measure(self, found: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least edits between each candidate's item and a window that
+        starts and ends near it, and the first start of such a window.
+
+        All candidates advance together, one item word at a time. A cell holds
+        the edits in its upper half and the window's start in the lower one,
+        so that the least cell has both.
+        """
+        item, most = found[:, 1], self.most[found[:, 1]]
+        begin, end = (x[:, None] for x in self._windows(found, rows))
+        shift = np.arange(2 * most.max() + 1)
+        outside = shift > 2 * most[:, None]
+        base = (found[:, 2] - most)[:, None] + shift
+        cell = np.where(outside, FAR, shift)
+        best = np.zeros(len(found), np.int64)
+        for i in range(self.length[item].max()):
+            word = self.codes[self.first[item] + np.minimum(i, self.length[item] - 1)][:, None]
+            place = base + i
+            same = (place >= begin) & (place < end) & (codes[np.clip(place, 0, len(codes) - 1)] == word)
+            new = cell + np.where(same, 0, EDIT)
+            new[:, :-1] = np.minimum(new[:, :-1], cell[:, 1:] + EDIT)
+            new = np.minimum.accumulate(new - shift * EDIT, axis=1) + shift * EDIT
+            cell = np.where(outside, FAR, new)
+            done = self.length[item] == i + 1
+            best[done] = cell[done].min(axis=1)
+        return best // EDIT, np.maximum(base[:, 0] + best % EDIT, rows[found[:, 0]])
 
     def search(self, s: tk.TextSlice) -> list[dict]:
         """The best window of each item in each row of the slice."""
         words, codes = word_codes(s)
-        row_of, windows, best = words.row_of(), {}, {}
-        for start, k in self.candidates(codes).tolist():
-            windows.setdefault((int(row_of[start]), k), []).append(start)
-        for (row, k), starts in windows.items():
-            item, own = self.items[k]
-            most, end = int(self.most[k]), int(words.rows[row + 1])
-            exact = [x for x in starts if x + len(own) <= end and np.array_equal(codes[x : x + len(own)], own)]
-            for start in exact[:1] or starts:
-                window = codes[start : min(start + len(own) + most, end)]
-                edits = 0 if exact else edits_to_prefix(own.tolist(), window.tolist(), most)
-                place = start - int(words.rows[row])
-                if edits <= most and (edits, place) < best.get((row, item), (most + 1, 0)):
-                    best[row, item] = edits, place
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        found = self.candidates(codes, words.row_of())
+        for part in portions(found, self.length[found[:, 1]] + 2 * self.most[found[:, 1]]):
+            part = self.plausible(part, codes, words.rows)
+            part = part[np.argsort(self.length[part[:, 1]], kind="stable")]
+            for few in portions(part, 2 * self.most[part[:, 1]] + 1):
+                edits, start = self.measure(few, codes, words.rows)
+                place = start - words.rows[few[:, 0]]
+                fits = edits <= self.most[few[:, 1]]
+                for row, k, e, p in zip(*(x[fits].tolist() for x in (few[:, 0], few[:, 1], edits, place))):
+                    key = row, self.items[k][0]
+                    best[key] = min(best.get(key, (e, p)), (e, p))
         out: list[list] = [[] for _ in range(len(s))]
         for (row, item), (edits, place) in sorted(best.items()):
             out[row].append({"item": item, "start": place, "edits": edits})

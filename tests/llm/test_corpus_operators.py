@@ -11,12 +11,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.llm import (
     bpe, byte_repeats, decontamination, pii, secrets, sharding, similar_texts, suffixarray, topk, toxicity, word_repeats,
 )
+from dimsmith.llm import textkernel as tk
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, slot string, tokens string"
@@ -197,6 +199,28 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert docs.where(F.size(none) > 0).count() == 0
 
 
+@pytest.mark.parametrize("size", [10, 25, 50])
+@pytest.mark.parametrize("place", ["start", "middle", "end", "spread"])
+def test_leaks_are_found_wherever_their_edits_are(place, size):
+    rnd, most = random.Random(size), size // 5
+    words = lambda n: [f"{rnd.choice('bcdfg')}{rnd.randrange(5000)}" for _ in range(n)]
+    items = [words(size) for _ in range(100)]
+    first = {"start": 0, "middle": (size - most) // 2, "end": size - most}
+    at = range(2, size, 5) if place == "spread" else range(first[place], first[place] + most)
+    changed = [[f"new{i}" if i in at else w for i, w in enumerate(item)] for item in items]
+    cut = [[w for i, w in enumerate(item) if i not in at] for item in items]
+    coded = lambda texts: next(tk.text_slices(pa.array([" ".join(t) for t in texts])))
+    split, codes = decontamination.word_codes(coded(items))
+    finder = decontamination.LeakFinder(
+        [(k, codes[i:j]) for k, (i, j) in enumerate(zip(split.rows, split.rows[1:]))], decontamination.LeakSettings())
+    for copies in (changed, cut):
+        found = finder.search(coded([words(30) + c + words(k % 3) for k, c in enumerate(copies)]))
+        assert all(x["item"] == k and x["edits"] <= most for k, leaks in enumerate(found) for x in leaks)
+        assert sum(map(len, found)) >= 95
+        if copies is changed:
+            assert all(x["edits"] == most and x["start"] == 30 for leaks in found for x in leaks)
+
+
 def test_personal_data_by_hard_rules():
     text = "é ann.9@mail.example.org, 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111111111111112 +1 (555) 010-0199 +12 3"
     found = [(k, text[a:b]) for k, a, b in pii.checked_spans(text)]
