@@ -16,9 +16,11 @@ which groups can hold a partner at all:
    The tokens that two unions share bound the overlap of any two members.
    Linked sets of similar size must share many of their tokens, so most
    pairs of groups are ruled out; only those that qualify are opened.
-4. Opened groups meet in one place, with all shingles. A search that visits
-   every text once finds the components there exactly: a text that is known
-   to belong is never compared again, so n near copies take about n steps.
+4. Opened groups meet in pools, with all shingles: two large ones, or a group
+   and a bounded number of texts from small ones, however many groups it meets
+   in all. A search that visits every text once finds a pool's components
+   exactly: a text that is known to belong is never compared again, so n near
+   copies take about n steps.
 
 Which shingles count as common is estimated in a first pass over all texts;
 it decides only the order, hence the cost, never a link.
@@ -151,6 +153,26 @@ def link_pool(start: np.ndarray, token: np.ndarray, percent: int) -> list[tuple[
     return links
 
 
+def meeting_pools(opened: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pool`` and ``group``: where the texts of each group are compared.
+
+    Every opened pair (``place``, ``group``) shares a pool. A large group has
+    one of its own with each place; small ones share pools of about
+    ``GROUP_NODES`` visiting texts. Groups without a partner stay alone.
+    """
+    visits = opened.join(groups.select("group", "nodes"), "group").withColumn("large", F.col("nodes") * 2 > GROUP_NODES)
+    # Only places with several pools are listed: at most one for so many texts.
+    several = visits.where("not large").groupBy("place").agg(
+        F.ceil(F.sum("nodes") / GROUP_NODES).alias("pools")).where("pools > 1")
+    part = F.when(F.col("large"), F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.coalesce("pools", F.lit(1))))
+    met = visits.join(F.broadcast(several), "place", "left").select(
+        F.xxhash64("place", "large", part).alias("pool"), "place", "group")
+    hosts = met.select("pool", F.col("place").alias("group")).distinct()
+    paired = opened.select("group").unionByName(opened.select(F.col("place").alias("group"))).distinct()
+    alone = groups.where("nodes > 1").join(paired, "group", "left_anti").select(F.xxhash64("group").alias("pool"), "group")
+    return met.select("pool", "group").unionByName(hosts).unionByName(alone)
+
+
 def similar_components(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -234,7 +256,7 @@ def similar_components(
             fits = (100 * a["most"].astype(np.int64) >= percent * b["least"].astype(np.int64)) & (
                 100 * b["most"].astype(np.int64) >= percent * a["least"].astype(np.int64))
             a, b = a[fits], b[fits]
-            # The larger group is the place to meet.
+            # The larger group is the place, where smaller ones share pools.
             swap = (a["nodes"] < b["nodes"]) | ((a["nodes"] == b["nodes"]) & (a["group"] < b["group"]))
             pairs.append(np.stack([np.where(swap, b["group"], a["group"]), np.where(swap, a["group"], b["group"]),
                                    tokens_needed(a, b, percent)], 1))
@@ -254,11 +276,8 @@ def similar_components(
         .applyInArrow(qualify, "place long, group long, needed long, shared long")
         .groupBy("place", "group").agg(F.sum("shared").alias("shared"), F.first("needed").alias("needed"))
         .where("shared >= needed").select("place", "group"))
-    places = (
-        opened.unionByName(opened.select("place", F.col("place").alias("group")))
-        .unionByName(groups.where("nodes > 1").select(F.col("group").alias("place"), "group")).distinct())
-    visits = nodes.select("node", "row_key", "group").join(places, "group").groupBy("row_key").agg(
-        F.first("node").alias("node"), F.collect_set("place").alias("places"))
+    visits = nodes.select("node", "row_key", "group").join(meeting_pools(opened, groups), "group").groupBy("row_key").agg(
+        F.first("node").alias("node"), F.collect_set("pool").alias("pools"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -266,27 +285,27 @@ def similar_components(
                 token, start = ordered_sets(s, size, common.value)
                 to = b.column(2).slice(s.first, len(s)).to_pylist()
                 row = np.repeat(np.arange(len(s)), [len(p) for p in to])
-                place = np.array([p for ps in to for p in ps], np.int64)
+                pool = np.array([p for ps in to for p in ps], np.int64)
                 packed = [token[i:j].tobytes() for i, j in zip(start[:-1], start[1:])]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array((tk.mix64(place.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)), pa.array(place),
+                    pa.array((tk.mix64(pool.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)), pa.array(pool),
                     b.column(1).slice(s.first, len(s)).take(pa.array(row)), pa.array([packed[i] for i in row], pa.binary())],
-                    ["bucket", "place", "node", "tokens"])
+                    ["bucket", "pool", "node", "tokens"])
 
     def link(bucket: pa.Table) -> pa.Table:
-        bucket = bucket.sort_by("place").combine_chunks()
-        place, packed = bucket.column("place").to_numpy(), bucket.column("tokens").to_pylist()
+        bucket = bucket.sort_by("pool").combine_chunks()
+        pool, packed = bucket.column("pool").to_numpy(), bucket.column("tokens").to_pylist()
         start = np.append(0, np.cumsum([len(t) // 8 for t in packed]))
         token = np.frombuffer(b"".join(packed), np.uint64)
-        cut = np.append(np.flatnonzero(np.append(True, place[1:] != place[:-1])), len(place))
+        cut = np.append(np.flatnonzero(np.append(True, pool[1:] != pool[:-1])), len(pool))
         links = [(i + x, i + y) for i, j in zip(cut[:-1].tolist(), cut[1:].tolist())
                  for x, y in link_pool(start[i : j + 1] - start[i], token[start[i] : start[j]], percent)]
         node = bucket.column("node")
         return pa.table({c: node.take(pa.array([x[k] for x in links], pa.int64())) for k, c in enumerate("ab")})
 
     links = (
-        rows.select("row_key", "text").join(visits, "row_key").select("text", "node", "places")
-        .mapInArrow(send, f"bucket int, place long, node {id_type}, tokens binary")
+        rows.select("row_key", "text").join(visits, "row_key").select("text", "node", "pools")
+        .mapInArrow(send, f"bucket int, pool long, node {id_type}, tokens binary")
         .groupBy("bucket").applyInArrow(link, f"a {id_type}, b {id_type}"))
     components = connected_components(links)
     of_set = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")).join(

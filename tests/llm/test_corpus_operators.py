@@ -104,6 +104,27 @@ def test_similar_texts_equal_all_pairs(docs, nothing, size, percent):
     assert similar_texts.similar_components(nothing, size, percent).count() == 0
 
 
+def test_pools_stay_bounded_and_bring_every_pair_together(spark):
+    full = similar_texts.GROUP_NODES
+    # Twelve parts of one family, 9,000 single texts near the first part, and
+    # groups without a partner.
+    nodes = {**{k: full - k for k in range(12)}, **{k: 1 for k in range(100, 9100)}, 10_000: 7, 10_001: 1}
+    pairs = {(a, b) for a in range(12) for b in range(a + 1, 12)} | {(0, k) for k in range(100, 9100)}
+    pools = collections.defaultdict(set)
+    for r in similar_texts.meeting_pools(spark.createDataFrame(sorted(pairs), "place long, group long"),
+                                         spark.createDataFrame(sorted(nodes.items()), "group long, nodes int")).collect():
+        pools[r["pool"]].add(r["group"])
+    assert max(sum(nodes[g] for g in groups) for groups in pools.values()) < 2.5 * full
+    assert all(any({a, b} <= groups for groups in pools.values()) for a, b in pairs if b < 12 or b % 50 == 0)
+    assert {10_000} in pools.values() and not any(10_001 in groups for groups in pools.values())
+
+
+def test_split_groups_give_the_same_components(spark, docs, monkeypatch):
+    whole = sorted(map(tuple, similar_texts.similar_components(docs).collect()), key=str)
+    monkeypatch.setattr(similar_texts, "GROUP_NODES", 3)
+    assert sorted(map(tuple, similar_texts.similar_components(docs).collect()), key=str) == whole
+
+
 def test_group_bound_never_rules_out_a_link():
     kinds = np.dtype([("least", "i4"), ("most", "i4")])
     for n in range(1, 60):
