@@ -17,6 +17,10 @@ without losing any answer:
    built by induced sorting; windows that share their whole length with a
    neighbour in it occur more than once.
 
+A minimiser in very many different contexts would fill one bucket and shard.
+Its windows are runs of their own, dealt out and settled by hashes of the whole
+window.
+
 Runs that repeat within a slice of the input are settled before any shuffle,
 and only one of them is sent on, so a passage in a third of all rows costs
 its bucket one entry for each slice.
@@ -38,7 +42,7 @@ from pyspark.sql import functions as F
 from dimsmith.llm import textkernel as tk
 from dimsmith.llm.frames import small_batches
 from dimsmith.llm.repeats import (
-    RANGES_SCHEMA, addressed, content_buckets, merge_ranges, range_rows, unpack_ranges, with_ranges,
+    RANGES_SCHEMA, addressed, among, content_buckets, crowded_minimisers, merge_ranges, range_rows, unpack_ranges, with_ranges,
 )
 from dimsmith.llm.suffixarray import common_prefix_reaches, suffix_array
 from dimsmith.session import materialize
@@ -47,9 +51,22 @@ from dimsmith.sources.tables import read_table
 RUN = np.dtype([("minimiser", "u8"), ("content", "u8"), ("row_key", "i8"), ("start", "i4"), ("windows", "i4"), ("asks", "i4")])
 OPEN_SCHEMA = "row_key long, ranges binary, minimiser long, start int, windows int, asks int"
 SLICE_BYTES = 2 << 20
+NONE = np.zeros(0, np.uint64)
+
+
+def joined(runs: np.ndarray) -> np.ndarray:
+    """Runs in the order of their places, those that touch made one."""
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs["row_key"][1:] != runs["row_key"][:-1]) | (runs["start"][1:] != runs["start"][:-1] + runs["windows"][:-1])
+    out = runs[new]
+    if len(out):
+        out["windows"] = np.add.reduceat(runs["windows"], np.flatnonzero(new))
+    return out
 
 
-def slice_runs(s: tk.TextSlice, keys: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+def slice_runs(
+    s: tk.TextSlice, keys: np.ndarray, size: int, gram: int, crowded: np.ndarray = NONE
+) -> tuple[np.ndarray, np.ndarray]:
     """Runs to send, and those that are known to repeat."""
     n = len(s.data) - size + 1
     if n < 1:
@@ -59,18 +76,23 @@ def slice_runs(s: tk.TextSlice, keys: np.ndarray, size: int, gram: int) -> tuple
     minimiser, anchor = tk.sliding_argmin(codes.windows(gram, 1), size - gram + 1)
     change = np.append(True, (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1]))
     start = np.flatnonzero(change)
+    split = among(minimiser[start], crowded)
+    if split.any():
+        start = np.flatnonzero(change | np.repeat(split, np.diff(np.append(start, n))))
     end = np.append(start[1:], n)
     start, end = start[inside[start]], end[inside[start]]
     row = np.searchsorted(s.offsets, start, "right") - 1
     runs = np.zeros(len(start), RUN)
     runs["minimiser"], runs["content"] = minimiser[start], codes.ranges(start, end - 1 + size)
+    split = among(runs["minimiser"], crowded)
+    runs["minimiser"][split] = codes.ranges(start[split], end[split] - 1 + size, 2)
     runs["row_key"], runs["start"], runs["windows"] = keys[row], start - s.offsets[row], end - start
     _, first, same, count = np.unique(runs["content"], return_index=True, return_inverse=True, return_counts=True)
     repeated = count[same] > 1
     runs["asks"] = ~repeated
     sent = ~repeated
     sent[first] = True
-    return runs[sent], runs[repeated]
+    return runs[sent], joined(runs[repeated])
 
 
 def settle_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +114,14 @@ def settle_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_strings(rows: DataFrame, size: int, gram: int, buckets: int, shard_bytes: int) -> DataFrame:
     """The ranges of window starts, in bytes, that also start elsewhere."""
+    crowded = rows.sparkSession.sparkContext.broadcast(crowded_minimisers(
+        rows, lambda s: slice_runs(s, np.zeros(len(s), np.int64), size, gram)[0]["minimiser"], SLICE_BYTES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keys = b.column(0).to_numpy()
             for s in tk.text_slices(b.column(1), SLICE_BYTES):
-                sent, known = slice_runs(s, keys[s.first : s.first + len(s)], size, gram)
+                sent, known = slice_runs(s, keys[s.first : s.first + len(s)], size, gram, crowded.value)
                 bucket = (sent["minimiser"] % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimsmith.llm import (
-    bpe, byte_repeats, decontamination, pii, secrets, sharding, similar_texts, suffixarray, topk, toxicity, word_repeats,
+    bpe, byte_repeats, decontamination, pii, repeats, secrets, sharding, similar_texts, suffixarray, topk, toxicity, word_repeats,
 )
 from dimsmith.llm import textkernel as tk
 
@@ -87,6 +87,28 @@ def test_repeated_bytes_are_removed_exactly(docs, nothing):
     assert byte_repeats.remove_repeated_bytes(nothing).count() == 0
 
 
+def test_crowded_bytes_are_dealt_out_and_removed_exactly(spark, docs, monkeypatch):
+    rnd = random.Random(3)
+    other = lambda n: "".join(rnd.choice("abcdefgh") for _ in range(n))
+    passage = other(45)
+    texts = [other(60) + passage + other(60) for _ in range(400)] + [f"{passage} and on" * 2] * 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(repeats, "CROWDED_PLACES", 50)
+    places = lambda crowded: byte_repeats.slice_runs(
+        next(tk.text_slices(pa.array(texts))), np.arange(len(texts)), 50, 20, crowded)[0]["minimiser"]
+    most = lambda crowded: np.unique(places(crowded), return_counts=True)[1].max()
+    crowded = repeats.crowded_minimisers(rows, lambda s: places(byte_repeats.NONE), 1 << 20)
+    assert most(byte_repeats.NONE) >= 300 and most(crowded) < 50
+    monkeypatch.setattr(repeats, "CROWDED_PLACES", 2)
+    for table in (rows, docs):
+        table = table.select("doc_id", "text").repartition(5)
+        got = {r["doc_id"]: bytes(r["kept"]) for r in byte_repeats.remove_repeated_bytes(table, size=50, gram=20).collect()}
+        given = dict(map(tuple, table.collect()))
+        raw = [(given[i] or "").encode() for i in sorted(given)]
+        for i, text, hit in zip(sorted(given), raw, removed_by_brute_force(raw, 50)):
+            assert got[i] == bytes(c for c, h in zip(text, hit) if not h)
+
+
 @pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
 def test_similar_texts_equal_all_pairs(docs, nothing, size, percent):
     sets = []
