@@ -12,6 +12,9 @@ to repeat; only one of them is sent, so that others can be compared with it.
 A passage that stands in a third of all rows thus costs its bucket one entry
 for each slice, not for each row.
 
+A minimiser in very many different contexts would fill one bucket. Its windows
+are dealt out by a second hash of all their words, which takes its place.
+
 Windows are compared by their minimiser and a hash of all their words, 128
 bits together. Words are runs of non-white-space bytes and are not altered.
 Null and empty texts have no words; texts shorter than a window lose nothing.
@@ -28,16 +31,19 @@ from pyspark.sql import functions as F
 
 from dimsmith.llm import textkernel as tk
 from dimsmith.llm.repeats import (
-    RANGES_SCHEMA, addressed, content_buckets, merge_ranges, range_rows, unpack_ranges, with_ranges,
+    RANGES_SCHEMA, addressed, among, content_buckets, crowded_minimisers, merge_ranges, range_rows, unpack_ranges, with_ranges,
 )
 from dimsmith.sources.tables import read_table
 
 RUN = np.dtype([("minimiser", "u8"), ("row_key", "i8"), ("start", "i4"), ("windows", "i4"), ("asks", "i4")])
 RUNS_SCHEMA = "bucket int, runs binary, hashes binary, known binary"
 SLICE_BYTES = 4 << 20
+NONE = np.zeros(0, np.uint64)
 
 
-def slice_runs(s: tk.TextSlice, keys: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def slice_runs(
+    s: tk.TextSlice, keys: np.ndarray, size: int, gram: int, crowded: np.ndarray = NONE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs to send, the hashes of their windows, and the (key, start,
     length) of windows known to repeat."""
     words = tk.split_words(s)
@@ -47,6 +53,8 @@ def slice_runs(s: tk.TextSlice, keys: np.ndarray, size: int, gram: int) -> tuple
     if not len(at):
         return np.zeros(0, RUN), np.zeros(0, np.uint64), np.zeros((0, 3), np.int64)
     minimiser = tk.sliding_min(codes.windows(gram, 1), size - gram + 1)[at]
+    split = among(minimiser, crowded)
+    minimiser[split] = codes.ranges(at[split], at[split] + size, 2)
     hashes, row = hashes[at], words.row_of()[at]
     key, place = keys[row], at - words.rows[row]
     _, first, same, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
@@ -69,12 +77,14 @@ def slice_runs(s: tk.TextSlice, keys: np.ndarray, size: int, gram: int) -> tuple
 
 def repeated_windows(rows: DataFrame, size: int, gram: int, buckets: int) -> DataFrame:
     """The ranges of window starts, in words, that also start elsewhere."""
+    crowded = rows.sparkSession.sparkContext.broadcast(crowded_minimisers(
+        rows, lambda s: slice_runs(s, np.zeros(len(s), np.int64), size, gram)[0]["minimiser"], SLICE_BYTES))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keys = b.column(0).to_numpy()
             for s in tk.text_slices(b.column(1), SLICE_BYTES):
-                runs, hashes, known = slice_runs(s, keys[s.first : s.first + len(s)], size, gram)
+                runs, hashes, known = slice_runs(s, keys[s.first : s.first + len(s)], size, gram, crowded.value)
                 bucket = (runs["minimiser"] % np.uint64(buckets)).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
                 ends = np.cumsum(runs["windows"])

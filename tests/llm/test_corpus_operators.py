@@ -109,6 +109,24 @@ def test_crowded_bytes_are_dealt_out_and_removed_exactly(spark, docs, monkeypatc
             assert got[i] == bytes(c for c, h in zip(text, hit) if not h)
 
 
+def test_crowded_words_are_dealt_out_and_removed_exactly(spark, monkeypatch):
+    rnd = random.Random(3)
+    other = lambda n: [f"{rnd.choice('bcdfg')}{rnd.randrange(5000)}" for _ in range(n)]
+    phrase, shared = other(9), other(14)
+    texts = [other(12) + phrase + other(12) for _ in range(400)] + [other(k) + shared + phrase + other(5) for k in range(9)]
+    raw = [" ".join(t) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(raw)), "doc_id long, text string").repartition(5)
+    monkeypatch.setattr(repeats, "CROWDED_PLACES", 50)
+    places = lambda crowded: word_repeats.slice_runs(
+        next(tk.text_slices(pa.array(raw))), np.arange(len(raw)), 10, 4, crowded)[0]["minimiser"]
+    most = lambda crowded: np.unique(places(crowded), return_counts=True)[1].max()
+    crowded = repeats.crowded_minimisers(rows, lambda s: places(word_repeats.NONE), 1 << 20)
+    assert most(word_repeats.NONE) >= 300 and most(crowded) < 50
+    got = {r["doc_id"]: r["kept"] for r in word_repeats.remove_repeated_words(rows, size=10).collect()}
+    for i, (words, hit) in enumerate(zip(texts, removed_by_brute_force(texts, 10))):
+        assert got[i] == " ".join(w for w, h in zip(words, hit) if not h)
+
+
 @pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
 def test_similar_texts_equal_all_pairs(docs, nothing, size, percent):
     sets = []
