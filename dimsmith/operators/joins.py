@@ -52,6 +52,42 @@ def lookup_key_required(
     return _lookup(df, dim, on, key, dim_on)
 
 
+def lookup_smallest_key(df: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str, default: int | None = None) -> DataFrame:
+    """Add ``key`` so that every row of ``df`` stays one row: where several
+    dimension rows match, the smallest key counts; a miss gives ``default``."""
+    one = dim.groupBy(F.col(dim_on).alias("_on")).agg(F.min(key).alias(key))
+    found = df.join(one, df[on] == one["_on"], "left").drop("_on")
+    return found.withColumn(key, F.coalesce(key, F.lit(default).cast("bigint")))
+
+
+def lookup_version_at(
+    df: DataFrame,
+    versions: DataFrame,
+    on: str,
+    day: str,
+    key: str,
+    valid_from: str = "row_effective_date",
+    valid_to: str = "row_expiration_date",
+    default: int | None = None,
+) -> DataFrame:
+    """Add the ``key`` of the version of ``on`` that was valid on ``day``.
+
+    A version is valid from its first day up to, not including, its last. A
+    row that matches several appears once per match; a miss gives ``default``.
+
+    Versions are looked up once for each key and day, and rows find the answer
+    by both. So the rows of one frequent key are spread over its days instead
+    of meeting its versions in one task.
+    """
+    asked = df.select(F.col(on).alias("_asked_key"), F.col(day).alias("_asked_day")).distinct()
+    known = versions.select(F.col(on).alias("_key_on"), F.col(valid_from).alias("_from"), F.col(valid_to).alias("_to"), key)
+    valid = asked.join(
+        known, (F.col("_asked_key") == F.col("_key_on")) & (F.col("_from") <= F.col("_asked_day")) & (F.col("_asked_day") < F.col("_to"))
+    ).select("_asked_key", "_asked_day", key)
+    found = df.join(valid, (F.col(on) == F.col("_asked_key")) & (F.col(day) == F.col("_asked_day")), "left").drop("_asked_key", "_asked_day")
+    return found.withColumn(key, F.coalesce(key, F.lit(default).cast("bigint")))
+
+
 def lookup_junk_key(df: DataFrame, dim: DataFrame, attributes: Sequence[str], key: str) -> DataFrame:
     """Resolve a junk-dimension key on all of its attributes.
 

@@ -1,99 +1,26 @@
-"""Surrogate keys and unknown members.
-
-``assign_surrogate_keys`` numbers new natural keys ``high_water + 1, 2, ...``
-in ascending natural-key order. A global ``row_number()`` window would pull
-every row into one task, so the keys are cut into contiguous ranges whose
-bounds come from a bounded sample; each range is numbered by a window
-partitioned on the range, and a small table of per-range offsets (one row
-per range) is broadcast. The bounds are literals in the plan, so a
-recomputed task after an executor loss produces the very same keys.
-"""
+"""Surrogate keys: ``high_water + 1, 2, ...`` in ascending natural-key order."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Rows numbered by one window task; also the size of the bounds sample
-# per range.
-ROWS_PER_RANGE = 2_000_000
-SAMPLE_PER_RANGE = 64
-
-
-def _range_bucket(order_by: Sequence[str], bounds: list[tuple]) -> "F.Column":
-    """Index of the range holding the row: the number of bounds <= its key.
 
-    Written as a balanced tree of comparisons, so each row makes about
-    log2(len(bounds)) comparisons however many ranges there are.
-    """
-    key = F.struct(*[F.col(c) for c in order_by])
-    lits = [F.struct(*[F.lit(v).cast(dt) for v, dt in b]) for b in bounds]
-
-    def tree(lo: int, hi: int) -> "F.Column":
-        # Rows here have between lo and hi bounds <= key.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= lits[mid - 1], tree(mid, hi)).otherwise(tree(lo, mid - 1))
+from dimsmith.operators.ranks import with_position
 
-    return tree(0, len(bounds))
 
-
-def assign_surrogate_keys(
-    new: DataFrame,
-    order_by: Sequence[str] | str,
-    high_water: int,
-    key: str,
-    rows_per_range: int = ROWS_PER_RANGE,
-    count: int | None = None,
-) -> DataFrame:
+def assign_surrogate_keys(new: DataFrame, order_by: Sequence[str] | str, high_water: int, key: str) -> DataFrame:
     """Add ``key = high_water + rank`` where rank is the 1-based position of
     the row in ascending ``order_by`` order (binary order for text).
 
     Rows tied on ``order_by`` get distinct consecutive keys; which tied row
-    gets which key is not fixed. The result does not depend on partitioning.
-    ``count`` (the number of rows of ``new``, when the caller knows it)
-    saves one pass.
+    gets which key is not fixed. The rows are evaluated and stored once, so
+    the keys depend neither on partitioning nor on repeated tasks.
     """
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    spark = new.sparkSession
-    n = new.count() if count is None else count
-    if n <= rows_per_range:
-        w = Window.partitionBy(F.lit(0)).orderBy(*cols)
-        return new.withColumn(key, (F.lit(high_water) + F.row_number().over(w)).cast("bigint"))
-
-    ranges = math.ceil(n / rows_per_range)
-    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / n)
-    sample = sorted(
-        tuple(r) for r in new.select(*cols).sample(fraction=fraction, seed=17).collect()
-    )
-    types = [new.schema[c].dataType for c in cols]
-    step = max(1, len(sample) // ranges)
-    bounds = []
-    for i in range(step, len(sample), step):
-        b = tuple(zip(sample[i], types))
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    bucketed = new.withColumn("_range", _range_bucket(cols, bounds))
-    # One row per range: bounded by len(bounds) + 1.
-    counts = bucketed.groupBy("_range").count().collect()
-    offsets, running = [], 0
-    for r in sorted(counts, key=lambda r: r["_range"]):
-        offsets.append((r["_range"], running))
-        running += r["count"]
-    offsets_df = spark.createDataFrame(
-        offsets, T.StructType([T.StructField("_range", T.IntegerType()), T.StructField("_offset", T.LongType())])
-    )
-    w = Window.partitionBy("_range").orderBy(*cols)
-    return (
-        bucketed.join(F.broadcast(offsets_df), "_range")
-        .withColumn(key, (F.lit(high_water) + F.col("_offset") + F.row_number().over(w)).cast("bigint"))
-        .drop("_range", "_offset")
-    )
+    ranked = with_position(new, cols, "_rank")
+    return ranked.withColumn(key, F.col("_rank") + high_water).drop("_rank")
 
 
 def high_water_mark(dim: DataFrame, key: str, carried: int | None = None) -> int:

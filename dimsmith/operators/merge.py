@@ -33,7 +33,8 @@ class MergeResult:
     """The whole new table, plus the rows each action touched.
 
     ``actions`` has one row per target row and per inserted row, with an
-    ``action`` column (INSERT, UPDATE, DELETE or KEEP).
+    ``action`` column (INSERT, UPDATE, DELETE or KEEP) and ``changed``: whether
+    an updated row ends with any other value than before.
     """
 
     table: DataFrame
@@ -54,6 +55,20 @@ class MergeResult:
         return out
 
 
+def _taken(action: str | Column, changed: Column | None = None) -> list[Column]:
+    """The columns of ``MergeResult.actions``."""
+    named = F.lit(action) if isinstance(action, str) else action
+    return [named.alias("action"), (F.lit(False) if changed is None else changed).alias("changed")]
+
+
+def _differs(new: dict[str, Column]) -> Column:
+    """Whether any new value differs from the stored one (NULLs equal)."""
+    out = F.lit(False)
+    for name, value in new.items():
+        out = out | ~value.eqNullSafe(F.col("t_" + name))
+    return out
+
+
 def _tagged(df: DataFrame, prefix: str, flag: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns], F.lit(True).alias(flag))
 
@@ -66,42 +81,27 @@ def _on(key: Sequence[str]) -> Column:
     return cond
 
 
-def reject_duplicate_keys(source: DataFrame, key: Sequence[str], what: str) -> None:
-    """Fail when a natural key occurs twice in the source."""
-    dup = source.groupBy(*key).count().where("count > 1").limit(1).collect()
-    if dup:
-        raise MergeError(f"{what}: staged key {tuple(dup[0])[:-1]} occurs more than once")
-
-
 def merge_preflight(
     target: DataFrame,
     surrogate: str,
     carried: int | None,
-    inserts: DataFrame,
     source: DataFrame | None = None,
     key: Sequence[str] = (),
     what: str = "merge",
-) -> tuple[int, int]:
-    """One job for what a merge must know before it assigns keys: the
-    target's greatest key, the number of rows to insert and, when ``source``
-    is given, whether a natural key is staged twice (an error).
+) -> int:
+    """The high-water mark: the target's greatest key or the ``carried`` one.
 
-    Returns (high-water mark, rows to insert).
+    When ``source`` is given, the same job finds out whether a natural key is
+    staged twice, which is an error.
     """
-    parts = [
-        target.agg(F.max(surrogate).cast("long").alias("v")).select(F.lit("high").alias("s"), "v"),
-        inserts.agg(F.count(F.lit(1)).cast("long").alias("v")).select(F.lit("new").alias("s"), "v"),
-    ]
+    checks = target.agg(F.max(surrogate).cast("long").alias("v")).select(F.lit("high").alias("s"), "v")
     if source is not None:
         dup = source.groupBy(*key).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c").cast("long").alias("v"))
-        parts.append(dup.select(F.lit("dup").alias("s"), "v"))
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    got = {r["s"]: r["v"] for r in df.collect()}
+        checks = checks.unionByName(dup.select(F.lit("dup").alias("s"), "v"))
+    got = {r["s"]: r["v"] for r in checks.collect()}
     if (got.get("dup") or 0) > 1:
         raise MergeError(f"{what}: a staged natural key {list(key)} occurs more than once")
-    return max(got.get("high") or 0, carried or 0), got.get("new") or 0
+    return max(got.get("high") or 0, carried or 0)
 
 
 def merge_insert_only(target: DataFrame, source: DataFrame, key: Sequence[str] | str) -> MergeResult:
@@ -113,7 +113,7 @@ def merge_insert_only(target: DataFrame, source: DataFrame, key: Sequence[str] |
     keys = [key] if isinstance(key, str) else list(key)
     new = source.join(target.select(*keys), keys, "left_anti").select(*target.columns)
     table = target.unionByName(new)
-    actions = target.select(F.lit(KEEP).alias("action")).unionByName(new.select(F.lit(INSERT).alias("action")))
+    actions = target.select(*_taken(KEEP)).unionByName(new.select(*_taken(INSERT)))
     return MergeResult(table, actions)
 
 
@@ -127,11 +127,11 @@ def merge_junk_dimension(
     """Insert unseen attribute combinations with fresh keys in attribute order."""
     attrs = list(attributes)
     new = source.select(*attrs).distinct().join(target.select(*attrs), attrs, "left_anti")
-    h, n = merge_preflight(target, key, high_water, new)
-    keyed = assign_surrogate_keys(new, attrs, h, key, count=n).select(*target.columns)
+    h = merge_preflight(target, key, high_water)
+    keyed = assign_surrogate_keys(new, attrs, h, key).select(*target.columns)
     table = target.unionByName(keyed)
-    actions = target.select(F.lit(KEEP).alias("action")).unionByName(keyed.select(F.lit(INSERT).alias("action")))
-    return MergeResult(table, actions, h, new)
+    actions = target.select(*_taken(KEEP)).unionByName(keyed.select(*_taken(INSERT)))
+    return MergeResult(table, actions, h, keyed)
 
 
 def merge_changes(
@@ -170,33 +170,28 @@ def merge_scd1(
     keys are inserted with fresh surrogate keys, and (by default) target
     rows whose key is not staged are deleted.
 
-    ``protect`` is a condition on target columns (prefixed ``t_``) that
-    exempts rows from deletion, e.g. the unknown member. ``check_unique``
+    ``protect`` is a condition on target columns (prefixed ``t_``) of rows that
+    are neither changed nor deleted, e.g. the unknown member. ``check_unique``
     rejects a source that stages a natural key twice; turn it off only for
     sources unique by construction.
     """
     keys = [key] if isinstance(key, str) else list(key)
     changes = merge_changes(target, source, keys)
-    if not delete_missing or protect is not None:
-        keep_cond = F.lit(not delete_missing)
-        if protect is not None:
-            keep_cond = keep_cond | protect
-        changes = changes.withColumn(
-            "action", F.when((F.col("action") == DELETE) & keep_cond, F.lit(KEEP)).otherwise(F.col("action"))
-        )
+    keep = (F.col("action") == DELETE) & F.lit(not delete_missing)
+    if protect is not None:
+        keep = keep | ((F.col("action") != INSERT) & protect)
+    changes = changes.withColumn("action", F.when(keep, F.lit(KEEP)).otherwise(F.col("action")))
     cols = target.columns
-    existing = changes.where(F.col("action").isin(UPDATE, KEEP)).select(
-        *[
-            (F.when(F.col("action") == UPDATE, F.col("s_" + c)).otherwise(F.col("t_" + c)) if c in update else F.col("t_" + c)).alias(c)
-            for c in cols
-        ]
-    )
+    updated = F.col("action") == UPDATE
+    new = {c: F.when(updated, F.col("s_" + c)).otherwise(F.col("t_" + c)) for c in update}
+    existing = changes.where(F.col("action").isin(UPDATE, KEEP)).select(*[new.get(c, F.col("t_" + c)).alias(c) for c in cols])
     inserts = changes.where(F.col("action") == INSERT).select(
         *[F.col("s_" + c).alias(c) for c in cols if c != surrogate]
     )
-    h, n = merge_preflight(target, surrogate, high_water, inserts, source if check_unique else None, keys, "type 1 merge")
-    keyed = assign_surrogate_keys(inserts, keys, h, surrogate, count=n).select(*cols)
-    return MergeResult(existing.unionByName(keyed), changes.select("action"), h, inserts)
+    h = merge_preflight(target, surrogate, high_water, source if check_unique else None, keys, "type 1 merge")
+    keyed = assign_surrogate_keys(inserts, keys, h, surrogate).select(*cols)
+    actions = changes.select(*_taken(F.col("action"), updated & _differs(new)))
+    return MergeResult(existing.unionByName(keyed), actions, h, keyed)
 
 
 def merge_scd1_soft_delete(
@@ -211,37 +206,37 @@ def merge_scd1_soft_delete(
     high_water: int | None = None,
     reactivate: bool = False,
     check_unique: bool = True,
+    protect: Column | None = None,
 ) -> MergeResult:
     """Type 1 merge that never deletes: matched rows take only the ``update``
     columns, new keys are inserted with ``status = active``, and target rows
     whose key is not staged get ``status = inactive``. A returning key keeps
-    its status unless ``reactivate``.
+    its status unless ``reactivate``. ``protect`` (on ``t_`` columns) exempts
+    target rows from every change.
     """
     keys = [key] if isinstance(key, str) else list(key)
     changes = merge_changes(target, source, keys)
+    if protect is not None:
+        keep = (F.col("action") != INSERT) & protect
+        changes = changes.withColumn("action", F.when(keep, F.lit(KEEP)).otherwise(F.col("action")))
     cols = target.columns
     is_upd, is_del = F.col("action") == UPDATE, F.col("action") == DELETE
-
-    def existing_col(c: str) -> Column:
-        if c in update:
-            return F.when(is_upd, F.col("s_" + c)).otherwise(F.col("t_" + c)).alias(c)
-        if c == status:
-            st = F.when(is_del, F.lit(inactive))
-            if reactivate:
-                st = st.when(is_upd, F.lit(active))
-            return st.otherwise(F.col("t_" + c)).alias(c)
-        return F.col("t_" + c).alias(c)
-
-    existing = changes.where(F.col("action") != INSERT).select(*[existing_col(c) for c in cols])
+    new = {c: F.when(is_upd, F.col("s_" + c)).otherwise(F.col("t_" + c)) for c in update}
+    new_status = F.when(is_del, F.lit(inactive))
+    if reactivate:
+        new_status = new_status.when(is_upd, F.lit(active))
+    new[status] = new_status.otherwise(F.col("t_" + status))
+    existing = changes.where(F.col("action") != INSERT).select(*[new.get(c, F.col("t_" + c)).alias(c) for c in cols])
     inserts = changes.where(F.col("action") == INSERT).select(
         *[(F.lit(active) if c == status else F.col("s_" + c)).alias(c) for c in cols if c != surrogate]
     )
-    h, n = merge_preflight(
-        target, surrogate, high_water, inserts, source if check_unique else None, keys, "soft-delete merge"
+    h = merge_preflight(
+        target, surrogate, high_water, source if check_unique else None, keys, "soft-delete merge"
     )
-    keyed = assign_surrogate_keys(inserts, keys, h, surrogate, count=n).select(*cols)
-    actions = changes.select(F.when(is_del, F.lit(UPDATE)).otherwise(F.col("action")).alias("action"))
-    return MergeResult(existing.unionByName(keyed), actions, h, inserts)
+    keyed = assign_surrogate_keys(inserts, keys, h, surrogate).select(*cols)
+    actions = changes.select(
+        *_taken(F.when(is_del, F.lit(UPDATE)).otherwise(F.col("action")), (is_upd | is_del) & _differs(new)))
+    return MergeResult(existing.unionByName(keyed), actions, h, keyed)
 
 
 def merge_scd2(
@@ -262,6 +257,8 @@ def merge_scd2(
     inactive: str = "Inactive",
     protect: Column | None = None,
     check_unique: bool = True,
+    update_in_place: bool = False,
+    flag_missing: bool = True,
 ) -> MergeResult:
     """Type 2 merge matched on ``key`` against every version.
 
@@ -273,7 +270,10 @@ def merge_scd2(
     * target key not staged: every version is flagged inactive.
 
     Inserted rows get keys above the high-water mark in ascending key order.
-    ``protect`` (on ``t_`` columns) exempts target rows from the inactive flag.
+    ``protect`` (on ``t_`` columns) exempts target rows from every change.
+    With ``update_in_place`` a current row whose ``tracked`` columns are the
+    same takes the other staged values. ``flag_missing=False`` suits a source
+    that holds only part of the keys: absence from it means nothing.
     """
     d = F.lit(str(load_date)).cast("date")
     changes = merge_changes(target, source, [key])
@@ -287,25 +287,22 @@ def merge_scd2(
     else:
         changed = F.lit(True)
     is_upd = F.col("action") == UPDATE
-    expire = is_upd & t_current & changed
-    flag_inactive = F.col("action") == DELETE
-    if protect is not None:
-        flag_inactive = flag_inactive & ~protect
+    free = F.lit(True) if protect is None else ~protect
+    expire = is_upd & t_current & changed & free
+    renew = is_upd & t_current & ~changed & free & F.lit(update_in_place)
+    flag_inactive = (F.col("action") == DELETE) & free & F.lit(flag_missing)
 
     cols = target.columns
     src_cols = set(source.columns)
-
-    def existing_col(c: str) -> Column:
-        t = F.col("t_" + c)
-        if c == indicator:
-            return F.when(expire, F.lit(expired)).otherwise(t).alias(c)
-        if c == expiration:
-            return F.when(expire, d).otherwise(t).alias(c)
+    fixed = {indicator: F.when(expire, F.lit(expired)), expiration: F.when(expire, d)}
+    new = {}
+    for c in cols:
+        value = fixed.get(c, F.when(renew, F.col("s_" + c)) if c in src_cols else None)
         if c == active_col:
-            return F.when(flag_inactive, F.lit(inactive)).otherwise(t).alias(c)
-        return t.alias(c)
-
-    existing = changes.where(F.col("action") != INSERT).select(*[existing_col(c) for c in cols])
+            value = value.when(flag_inactive, F.lit(inactive))
+        if value is not None:
+            new[c] = value.otherwise(F.col("t_" + c))
+    existing = changes.where(F.col("action") != INSERT).select(*[new.get(c, F.col("t_" + c)).alias(c) for c in cols])
 
     def new_col(c: str) -> Column:
         if c == effective:
@@ -319,17 +316,13 @@ def merge_scd2(
     inserts = changes.where(
         (F.col("action") == INSERT) | (expire & staged_active)
     ).select(*[new_col(c) for c in cols if c != surrogate])
-    h, n = merge_preflight(target, surrogate, high_water, inserts, source if check_unique else None, [key], "type 2 merge")
-    keyed = assign_surrogate_keys(inserts, [key], h, surrogate, count=n).select(*cols)
-    actions = changes.select(
-        F.when(F.col("action") == INSERT, F.lit(INSERT))
-        .when(expire | flag_inactive, F.lit(UPDATE))
-        .otherwise(F.lit(KEEP))
-        .alias("action")
-    ).unionByName(
-        changes.where(expire & staged_active).select(F.lit(INSERT).alias("action"))
-    )
-    return MergeResult(existing.unionByName(keyed), actions, h, inserts)
+    h = merge_preflight(target, surrogate, high_water, source if check_unique else None, [key], "type 2 merge")
+    keyed = assign_surrogate_keys(inserts, [key], h, surrogate).select(*cols)
+    touched = expire | renew | flag_inactive
+    action = F.when(F.col("action") == INSERT, F.lit(INSERT)).when(touched, F.lit(UPDATE)).otherwise(F.lit(KEEP))
+    actions = changes.select(*_taken(action, touched & _differs(new))).unionByName(
+        changes.where(expire & staged_active).select(*_taken(INSERT)))
+    return MergeResult(existing.unionByName(keyed), actions, h, keyed)
 
 
 def merge_fact_snapshot(
@@ -361,8 +354,24 @@ def merge_fact_snapshot(
             F.coalesce(c, error.cast(source.schema[c].dataType)).alias(c) if c in required else F.col(c)
             for c in target.columns])
     table = kept.unionByName(inserted)
-    actions = kept.select(F.lit(KEEP).alias("action")).unionByName(inserted.select(F.lit(INSERT).alias("action")))
+    actions = kept.select(*_taken(KEEP)).unionByName(inserted.select(*_taken(INSERT)))
     if delete_missing:
-        deleted = target.join(source_keys, m, "left_anti").select(F.lit(DELETE).alias("action"))
+        deleted = target.join(source_keys, m, "left_anti").select(*_taken(DELETE))
         actions = actions.unionByName(deleted)
     return MergeResult(table, actions)
+
+
+def group_fingerprints(df: DataFrame, group: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """``group`` and ``fingerprint``: equal for groups that hold the same rows
+    equally often, in any order. Each row's hashes (128 bits) are summed up, so
+    a large group is combined before the shuffle."""
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in compared])
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), nulls, *compared).cast("decimal(20,0)"))
+    return df.groupBy(*group).agg(F.struct(F.count(F.lit(1)), total(1), total(2)).alias("fingerprint"))
+
+
+def changed_groups(target: DataFrame, source: DataFrame, group: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The groups that both sides hold with different rows (as multisets)."""
+    old = group_fingerprints(target, group, compared).withColumnRenamed("fingerprint", "old")
+    new = group_fingerprints(source, group, compared).withColumnRenamed("fingerprint", "new")
+    return old.join(new, list(group)).where(F.col("old") != F.col("new")).select(*group)

@@ -39,6 +39,8 @@ def merge_customers(
     protect_unknown: bool = False,
     tracked: tuple[str, ...] | None = None,
     check_unique: bool = True,
+    update_in_place: bool = False,
+    flag_missing: bool = True,
 ) -> MergeResult:
     """Type 2 customer merge on the exact e-mail (see ``merge_scd2``).
     ``check_unique=False`` skips the duplicate check for staging built by
@@ -54,6 +56,8 @@ def merge_customers(
         high_water=high_water,
         protect=protect,
         check_unique=check_unique,
+        update_in_place=update_in_place,
+        flag_missing=flag_missing,
     )
 
 
@@ -63,8 +67,10 @@ def merge_products(
     high_water: int | None = None,
     protect_unknown: bool = False,
     check_unique: bool = True,
+    delete_missing: bool = True,
 ) -> MergeResult:
-    """Type 1 product merge on the exact SKU; absent SKUs are deleted."""
+    """Type 1 product merge on the exact SKU; absent SKUs are deleted unless
+    ``delete_missing`` is off."""
     protect = (F.col("t_product_key") == 0) if protect_unknown else None
     return merge_scd1(
         target.select(*schemas.PRODUCT_DIM.fieldNames()),
@@ -73,6 +79,7 @@ def merge_products(
         update=["product_name"],
         surrogate="product_key",
         high_water=high_water,
+        delete_missing=delete_missing,
         protect=protect,
         check_unique=check_unique,
     )
@@ -85,6 +92,7 @@ def merge_stores(
     reactivate: bool = False,
     update: tuple[str, ...] = ("store_shared_area",),
     check_unique: bool = True,
+    protect_unknown: bool = False,
 ) -> MergeResult:
     """Store merge: only ``update`` columns change, absent stores are marked
     ``Out Of Operation``, new stores start ``In Operation``."""
@@ -100,6 +108,7 @@ def merge_stores(
         high_water=high_water,
         reactivate=reactivate,
         check_unique=check_unique,
+        protect=(F.col("t_store_key") == 0) if protect_unknown else None,
     )
 
 

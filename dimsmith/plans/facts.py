@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dimsmith import schemas
 from dimsmith.operators.constraints import conform_schema
-from dimsmith.operators.joins import lookup_junk_key, lookup_key_or_default, lookup_key_required
+from dimsmith.functions import date_key_to_date, epoch_seconds
+from dimsmith.operators.joins import lookup_junk_key, lookup_key_or_default, lookup_key_required, lookup_version_at
 from dimsmith.operators.merge import MergeError, MergeResult, merge_fact_snapshot
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import staging as stg
@@ -54,13 +55,27 @@ def sales_fact_rows(
     a miss: the version current at load time), voucher on all four labels.
     """
     current = customer_dim.where(F.col("current_row_indicator") == "Current")
-    rows = lookup_key_or_default(staging, product_dim, "sku", "product_key")
+    rows = lookup_key_or_default(staging, current, "customer_email", "customer_key")
+    return _other_keys(rows, product_dim, store_dim, voucher_dim)
+
+
+def _other_keys(rows: DataFrame, product_dim: DataFrame, store_dim: DataFrame, voucher_dim: DataFrame) -> DataFrame:
+    rows = lookup_key_or_default(rows, product_dim, "sku", "product_key")
     rows = lookup_key_required(rows, store_dim, "store_number", "store_key")
-    rows = lookup_key_or_default(rows, current, "customer_email", "customer_key")
     rows = lookup_junk_key(rows, voucher_dim, list(schemas.VOUCHER_ATTRIBUTES), "voucher_key")
     return rows.select(*schemas.SALES_FACT.fieldNames())
 
 
+def fact_rows_at_order_time(
+    staging: DataFrame, product_dim: DataFrame, store_dim: DataFrame, customer_dim: DataFrame, voucher_dim: DataFrame,
+) -> DataFrame:
+    """Like ``sales_fact_rows``, but each sale names the customer version that
+    was valid on the day of its order (0 where none was)."""
+    rows = staging.withColumn("_day", date_key_to_date("date_key"))
+    rows = lookup_version_at(rows, customer_dim, "customer_email", "_day", "customer_key", default=0)
+    return _other_keys(rows, product_dim, store_dim, voucher_dim)
+
+
 def sync_sales_fact(target: DataFrame, fact_rows: DataFrame, delete_missing: bool = True) -> MergeResult:
     """Order-level sync on (order_id, date_key); fails on NULL store or voucher keys."""
     return merge_fact_snapshot(
@@ -109,9 +124,11 @@ def merged_dimensions(t: SourceTables, load_date: str, provider: str = stg.DEFAU
 
 
 def resolved_fact_rows(t: SourceTables, load_date: str = dims.DEFAULT_LOAD_DATE,
-                       provider: str = stg.DEFAULT_PROVIDER) -> DataFrame:
+                       provider: str = stg.DEFAULT_PROVIDER, since: str | None = None) -> DataFrame:
+    """Fact rows of all orders, or of those from ``since`` (midnight UTC) on."""
     d = merged_dimensions(t, load_date, provider)
-    staging = stg.sales_staging(t.order_items, t.shop_orders, provider=provider)
+    orders = t.shop_orders if since is None else t.shop_orders.where(F.col("orderdate") >= epoch_seconds(since))
+    staging = stg.sales_staging(t.order_items, orders, provider=provider)
     return sales_fact_rows(staging, d.product, d.store, d.customer, d.voucher)
 
 
@@ -126,15 +143,22 @@ def run_sales_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolved_fact_rows(SourceTables(spark, source_dir))
 
 
+def run_fact_rows_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    d = merged_dimensions(t, dims.DEFAULT_LOAD_DATE)
+    return fact_rows_at_order_time(
+        materialize(stg.sales_staging(t.order_items, t.shop_orders)), d.product, d.store, d.customer, d.voucher)
+
+
 def run_sync_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    return sync_sales_fact(t.wh_sales_fact, resolved_fact_rows(t)).table
+    return sync_sales_fact(t.wh_sales_fact, materialize(resolved_fact_rows(t))).table
 
 
-def run_sync_sales_fact_incremental(spark: SparkSession, source_dir: str, since_key: int = 20240701) -> DataFrame:
+def run_sync_sales_fact_incremental(spark: SparkSession, source_dir: str, since: str = "2024-07-01") -> DataFrame:
     """Add the orders dated since the previous load; delete nothing."""
     t = SourceTables(spark, source_dir)
-    batch = resolved_fact_rows(t).where(F.col("date_key") >= since_key)
+    batch = materialize(resolved_fact_rows(t, since=since))
     return sync_sales_fact(t.wh_sales_fact, batch, delete_missing=False).table
 
 
@@ -174,6 +198,13 @@ LEFT JOIN v ON v.voucher_used = s.voucher_used AND v.voucher_discount_range = s.
             AND v.external_voucher_provider = s.external_voucher_provider AND v.part_of_promotion = s.part_of_promotion
 """
 
+FACT_ROWS_AT_ORDER_TIME_SQL = SALES_FACT_ROWS_SQL.replace(" WHERE current_row_indicator = 'Current'", "").replace(
+    "LEFT JOIN c ON c.customer_email = s.customer_email",
+    "LEFT JOIN c ON c.customer_email = s.customer_email"
+    " AND CAST(strptime(CAST(s.date_key AS VARCHAR), '%Y%m%d') AS DATE) >= c.row_effective_date"
+    " AND CAST(strptime(CAST(s.date_key AS VARCHAR), '%Y%m%d') AS DATE) < c.row_expiration_date",
+)
+
 SYNC_SALES_FACT_SQL = f"""
 WITH src AS ({SALES_FACT_ROWS_SQL})
 SELECT {_FACT_COLUMNS} FROM wh_sales_fact t

@@ -11,7 +11,12 @@ Stages of the nightly load, in order:
                    dimensions of this run, and the fact synced.
 
 Every stage ends with a commit that names the stage and the run, so a
-restarted run skips finished stages and never applies a merge twice.
+restarted run skips finished stages and never applies a merge twice. A load
+whose sales are rejected puts the dimensions back, keeps the staged rows for
+inspection and can be run again for the same date.
+
+The sales fact is kept in parts, one for each month, and a load rewrites only
+the months whose rows it changes.
 """
 
 from __future__ import annotations
@@ -19,12 +24,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimsmith import schemas
-from dimsmith.operators.merge import DELETE, INSERT, KEEP, UPDATE
+from dimsmith.functions import composite_id, date_key, epoch_seconds, epoch_to_local, lower_email, time_of_day
+from dimsmith.operators.joins import lookup_smallest_key
+from dimsmith.operators.merge import DELETE, INSERT, KEEP, UPDATE, MergeError, MergeResult, changed_groups
 from dimsmith.plans import dimensions as dims
 from dimsmith.plans import facts
 from dimsmith.plans import staging as stg
@@ -35,6 +42,8 @@ from dimsmith.sources.tables import SourceTables
 
 RAW = ("shop_orders", "order_items", "stores", "payments")
 DIMENSIONS = ("product", "customer", "date", "store", "voucher")
+#: When the stored warehouse state of the packaged jobs was loaded.
+PREVIOUS_LOAD = "2024-07-01"
 STAGES = ("extract", "land", "dimensions", "sales")
 SURROGATES = {"product": "product_key", "customer": "customer_key", "store": "store_key", "voucher": "voucher_key"}
 STAGING_SCHEMAS = {
@@ -51,19 +60,40 @@ DIMENSION_REPORT_SCHEMA = "dimension string, row_count bigint, inserted bigint,
 @dataclass
 class LoadSettings:
     """Parameters of one load. The defaults reproduce the published load;
-    ``repeated_full_loads`` suits reloading full snapshots every night."""
+    ``repeated_full_loads`` suits reloading full snapshots every night and
+    ``only_new_orders`` loading what came since the last load."""
 
     load_date: str = dims.DEFAULT_LOAD_DATE
     tz: str = "UTC"
     provider: str = stg.DEFAULT_PROVIDER
+    #: Add the stored order counts to the staged ones.
     accumulate: bool = True
+    #: Customer columns whose change makes a new version (None: every load does).
     tracked: tuple[str, ...] | None = None
+    #: Take other customer values over without a new version.
+    update_in_place: bool = False
+    #: Leave the members with key 0 as they are.
     protect_unknown: bool = False
+    #: Open stores again that are back in the source.
+    reactivate: bool = False
+    #: Products, orders and customers missing from the source are gone.
+    delete_missing: bool = True
+    #: Report only rows that end with another value as updated.
+    count_changes: bool = False
+    #: Weight net prices by quantity; leave no gaps between discount bands.
+    weighted_net_price: bool = False
+    contiguous_bands: bool = False
+
+    @classmethod
+    def repeated_full_loads(cls, load_date: str = dims.DEFAULT_LOAD_DATE, **kw) -> "LoadSettings":
+        """A second load of the same extracts changes nothing."""
+        return cls(load_date=load_date, accumulate=False, tracked=("customer_recurring",), update_in_place=True,
+                   protect_unknown=True, reactivate=True, count_changes=True, **kw)
 
     @classmethod
-    def repeated_full_loads(cls, load_date: str, **kw) -> "LoadSettings":
-        """Counts not re-added, versions only on change, unknown members kept."""
-        return cls(load_date=load_date, accumulate=False, tracked=dims.CUSTOMER_TRACKED, protect_unknown=True, **kw)
+    def only_new_orders(cls, load_date: str = dims.DEFAULT_LOAD_DATE, **kw) -> "LoadSettings":
+        """Order counts add up, and what the batch lacks is kept."""
+        return cls(load_date=load_date, delete_missing=False, **kw)
 
     @property
     def run_id(self) -> str:
@@ -99,8 +129,12 @@ def init_warehouse(store: TableStore, previous: SourceTables | None = None) -> N
         "voucher": dims.seeded_voucher_dimension(spark),
     }
     versions = {n: store.write(n, df) for n, df in tables.items()}
-    versions["sales_fact"] = write_fact(store, fact)
-    store.commit(versions, stage="init", high_water=_greatest_keys(spark, versions))
+    high_water = _greatest_keys(spark, versions)
+    # An empty table stands for the fact; its rows lie in the parts.
+    versions["sales_fact"] = store.write("sales_fact", spark.createDataFrame([], schemas.SALES_FACT))
+    months = [r[0] for r in fact.select(_month()).distinct().collect()]
+    versions |= store.write_parts("sales_fact", fact, _month(), months)
+    store.commit(versions, stage="init", high_water=high_water)
 
 
 def _greatest_keys(spark: SparkSession, versions: dict[str, str]) -> dict[str, int]:
@@ -115,13 +149,44 @@ def _greatest_keys(spark: SparkSession, versions: dict[str, str]) -> dict[str, i
     return {r["d"]: r["k"] or 0 for r in df.collect()}
 
 
-def write_fact(store: TableStore, fact: DataFrame) -> str:
-    """Write a fact version partitioned by the year of its date key."""
-    return store.write("sales_fact", fact.withColumn("year", (F.col("date_key") / 10000).cast("int")), ["year"])
+def _month() -> Column:
+    """The part of the fact that a row belongs to (yyyyMM)."""
+    return F.expr("date_key div 100").cast("int").alias("month")
+
+
+def read_fact(store: TableStore, months: list[int] | None = None) -> DataFrame:
+    """The sales fact, or the given months (yyyyMM) of it."""
+    return store.read("sales_fact", months).select(*schemas.SALES_FACT.fieldNames())
 
 
-def read_fact(store: TableStore) -> DataFrame:
-    return store.read("sales_fact").select(*schemas.SALES_FACT.fieldNames())
+def change_fact(
+    store: TableStore, added: DataFrame, removed: DataFrame | None = None, on: tuple[str, ...] = facts.FACT_MATCH,
+) -> dict[str, str | None]:
+    """Write the months of the fact that lose or gain rows; returns what to commit.
+
+    Stored rows whose ``on`` columns occur in ``removed`` go, then all ``added``
+    rows come in. Both are read several times and should be stored. An added
+    row without a store or voucher key fails the load before anything is written.
+    """
+    lacking = F.lit(False)
+    for c in facts.REQUIRED_FACT_KEYS:
+        lacking = lacking | F.col(c).isNull()
+    touched = added.groupBy(_month()).agg(F.count_if(lacking).alias("lacking"))
+    if removed is not None:
+        gone = read_fact(store).join(removed, list(on), "left_semi").groupBy(_month()).agg(F.lit(0).cast("long").alias("lacking"))
+        touched = touched.unionByName(gone)
+    rows = touched.collect()  # at most two for each month
+    bad = sum(r["lacking"] for r in rows)
+    if bad:
+        raise MergeError(f"{bad} sales rows lack one of {list(facts.REQUIRED_FACT_KEYS)}")
+    months = sorted({r["month"] for r in rows})
+    if not months:
+        return {}
+    kept = read_fact(store, months)
+    if removed is not None:
+        kept = kept.join(removed, list(on), "left_anti")
+    rows = added.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SALES_FACT.fields])
+    return store.write_parts("sales_fact", kept.unionByName(rows), _month(), months)
 
 
 # ------------------------------------------------------- dimension load
@@ -155,20 +220,25 @@ def load_dimensions(
     hw = head.high_water
     results = run_concurrently({
         "product": lambda: dims.merge_products(
-            current["product"], s["staging_product"], hw.get("product"), settings.protect_unknown, check_unique=False
+            current["product"], s["staging_product"], hw.get("product"), settings.protect_unknown, check_unique=False,
+            delete_missing=settings.delete_missing,
         ),
         "customer": lambda: dims.merge_customers(
             current["customer"], s["staging_customer"], settings.load_date, hw.get("customer"),
-            settings.protect_unknown, settings.tracked,
+            settings.protect_unknown, settings.tracked, update_in_place=settings.update_in_place,
+            flag_missing=settings.delete_missing,
         ),
         "date": lambda: dims.merge_dates(current["date"], new_dates),
-        "store": lambda: dims.merge_stores(current["store"], s["staging_store"], hw.get("store"), check_unique=False),
+        "store": lambda: dims.merge_stores(
+            current["store"], s["staging_store"], hw.get("store"), settings.reactivate, check_unique=False,
+            protect_unknown=settings.protect_unknown,
+        ),
         "voucher": lambda: dims.merge_vouchers(current["voucher"], s["staging_voucher"], hw.get("voucher")),
     })
     versions: dict[str, str | None] = run_concurrently(
         {d: (lambda d=d, r=r: store.write(d, r.table)) for d, r in results.items()}
     )
-    counts = _action_counts(results)
+    counts = _action_counts(results, settings.count_changes)
     report, new_hw = [], {}
     for d in DIMENSIONS:
         c = counts[d]
@@ -202,11 +272,13 @@ def read_staging(store: TableStore, name: str) -> DataFrame:
     return store.read_or_empty(name, schema)
 
 
-def _action_counts(results: dict) -> dict[str, dict[str, int]]:
-    """Rows per merge action of every dimension, from one aggregate."""
+def _action_counts(results: dict, count_changes: bool) -> dict[str, dict[str, int]]:
+    """Rows per merge action of every dimension, from one aggregate. With
+    ``count_changes`` an updated row that stays the same counts as kept."""
+    same = (F.col("action") == UPDATE) & ~F.col("changed") & F.lit(count_changes)
     union = None
     for d, r in results.items():
-        a = r.actions.select(F.lit(d).alias("dimension"), "action")
+        a = r.actions.select(F.lit(d).alias("dimension"), F.when(same, KEEP).otherwise(F.col("action")).alias("action"))
         union = a if union is None else union.unionByName(a)
     out = {d: {INSERT: 0, UPDATE: 0, DELETE: 0, KEEP: 0} for d in results}
     for row in union.groupBy("dimension", "action").count().collect():
@@ -216,39 +288,140 @@ def _action_counts(results: dict) -> dict[str, dict[str, int]]:
 
 # ------------------------------------------------------------ fact load
 
-def load_sales_fact(store: TableStore, raw: dict[str, DataFrame], settings: LoadSettings,
-                    delete_missing: bool = True) -> int:
+def _staged_sales(store: TableStore, raw: dict[str, DataFrame], settings: LoadSettings) -> DataFrame:
+    """This run's sales staging: the one that an interrupted attempt committed,
+    or a new one behind what other loads left there."""
+    steps = [s for s in store.finished(settings.run_id) if s.startswith("sales")]
+    if not steps or steps[-1] != "sales_staged":
+        batch = stg.sales_staging(
+            raw["order_items"], raw["shop_orders"], provider=settings.provider, tz=settings.tz,
+            weighted_net_price=settings.weighted_net_price, contiguous_bands=settings.contiguous_bands)
+        waiting = store.read_or_empty("staging_sales", schemas.SALES_STAGING)
+        store.commit({"staging_sales": store.write("staging_sales", waiting.unionByName(batch))},
+                     run_id=settings.run_id, stage="sales_staged")
+    return store.read("staging_sales")
+
+
+def load_sales_fact(store: TableStore, raw: dict[str, DataFrame], settings: LoadSettings) -> int:
     """Stage, validate, resolve and sync the sales fact; returns its rows.
 
-    Staging is committed first so that a failed validation or key lookup
-    leaves it for inspection while the old fact stays published.
+    A batch that breaks the declared types or lacks required keys is rejected:
+    the fact stays, the staged rows move to the table ``rejected_sales``, and a
+    corrected batch can be loaded for the same date.
     """
-    spark = store.spark
-    if "sales_staged" in store.finished(settings.run_id):
-        # A restart after the batch was staged: use that staging, do not
-        # append the same batch twice.
-        staging = store.read("staging_sales")
-    else:
-        batch = stg.sales_staging(raw["order_items"], raw["shop_orders"], provider=settings.provider, tz=settings.tz)
-        staging_path = store.write(
-            "staging_sales", store.read_or_empty("staging_sales", schemas.SALES_STAGING).unionByName(batch)
-        )
-        store.commit({"staging_sales": staging_path}, run_id=settings.run_id, stage="sales_staged")
-        staging = spark.read.parquet(staging_path)
-    facts.assert_valid(facts.validate_staging(staging))
-    rows = facts.sales_fact_rows(
-        staging, store.read("product"), store.read("store"), store.read("customer"), store.read("voucher")
-    )
-    result = facts.sync_sales_fact(read_fact(store), rows, delete_missing=delete_missing)
-    fact_path = write_fact(store, result.table)
-    n = row_count(spark.read.parquet(fact_path))
-    store.commit(
-        {"sales_fact": fact_path, "staging_sales": None},
-        run_id=settings.run_id, stage="sales", rows_out=n,
-    )
+    staging = _staged_sales(store, raw, settings)
+    try:
+        facts.assert_valid(facts.validate_staging(staging))
+        rows = materialize(facts.sales_fact_rows(
+            staging, store.read("product"), store.read("store"), store.read("customer"), store.read("voucher")))
+        match = list(facts.FACT_MATCH)
+        months = [r[0] for r in rows.select(_month()).distinct().collect()]
+        loaded = read_fact(store, months).select(*match).distinct()
+        added = materialize(rows.join(loaded, match, "left_anti"))
+        gone = None
+        if settings.delete_missing:
+            gone = materialize(read_fact(store).select(*match).distinct().join(rows.select(*match).distinct(), match, "left_anti"))
+        versions = change_fact(store, added, gone)
+    except MergeError:
+        store.commit({"staging_sales": None, "rejected_sales": store.head().tables["staging_sales"]},
+                     run_id=settings.run_id, stage="sales_rejected")
+        raise
+    n = row_count(store.read("sales_fact", pending=versions))
+    store.commit(versions | {"staging_sales": None}, run_id=settings.run_id, stage="sales", rows_out=n)
     return n
 
 
+def orders_since(raw: dict[str, DataFrame], since: str) -> dict[str, DataFrame]:
+    """The orders from ``since`` (midnight UTC) on, with their lines; the
+    filter reaches the scan of the orders."""
+    orders = raw["shop_orders"].where(F.col("orderdate") >= epoch_seconds(since))
+    keys = orders.select(*stg.ORDER_KEY).distinct()
+    return raw | {"shop_orders": orders, "order_items": raw["order_items"].join(keys, list(stg.ORDER_KEY), "left_semi")}
+
+
+def correct_loaded_orders(store: TableStore, source: DataFrame) -> None:
+    """Replace loaded orders whose rows differ from those in ``source``.
+
+    Rows are compared as multisets, without the customer key, which names the
+    version current at load time. Orders that only one side holds stay as they
+    are. Nothing is published when a replacing row lacks a required key.
+    """
+    compared = [c for c in schemas.SALES_FACT.fieldNames() if c not in ("customer_key", "order_id")]
+    source = materialize(source)
+    changed = materialize(changed_groups(read_fact(store), source, ["order_id"], compared))
+    versions = change_fact(store, materialize(source.join(changed, "order_id", "left_semi")), changed, ("order_id",))
+    store.commit(versions, stage="correct_orders")
+
+
+def erase_expired_customers(store: TableStore, keep_since: str) -> None:
+    """Erase customers without an order since ``keep_since`` (midnight UTC).
+
+    A customer is an e-mail, with all versions. Expired ones leave the customer
+    dimension, their e-mails and names leave the stored orders (so that no later
+    load brings them back), and their sales go to the unknown customer. The
+    three tables are published together.
+    """
+    known = store.read("customer").where(F.col("customer_key") != 0)
+    orders = store.read("raw_shop_orders")
+    email = lower_email("email")
+    sold = read_fact(store).where(F.col("date_key") >= int(keep_since.replace("-", ""))).select("customer_key").distinct()
+    recent = orders.where(F.col("orderdate") >= epoch_seconds(keep_since)).select(email.alias("customer_email"))
+    active = known.join(sold, "customer_key", "left_semi").select("customer_email").unionByName(recent).distinct()
+    everyone = known.select("customer_email").unionByName(
+        orders.where(F.col("email").isNotNull()).select(email.alias("customer_email"))).distinct()
+    expired = materialize(everyone.join(active, "customer_email", "left_anti"))
+    keys = materialize(known.join(expired, "customer_email", "left_semi").select("customer_key").distinct())
+    freed = materialize(read_fact(store).join(keys, "customer_key", "left_semi").withColumn("customer_key", F.lit(0).cast("long")))
+    versions = change_fact(store, freed, keys, ("customer_key",))
+    gone = expired.select(F.col("customer_email").alias("_gone"))
+    marked = orders.join(gone, email == F.col("_gone"), "left")
+    clear = lambda c: F.when(F.col("_gone").isNull(), F.col(c)).alias(c)
+    personal = ("email", "namefirst", "namelast")
+    versions["raw_shop_orders"] = store.write(
+        "raw_shop_orders", marked.select(*[clear(c) if c in personal else F.col(c) for c in orders.columns]))
+    versions["customer"] = store.write("customer", store.read("customer").join(keys, "customer_key", "left_anti"))
+    store.commit(versions, stage="erase_customers")
+
+
+def load_payments(store: TableStore, payments: DataFrame, orders: DataFrame) -> None:
+    """Publish the payments fact: one row for each payment, whatever its
+    status, with the store and customer keys of the sales fact."""
+    emails = orders.groupBy(*stg.ORDER_KEY).agg(F.min(lower_email("email")).alias("email"))
+    current = store.read("customer").where(F.col("current_row_indicator") == "Current")
+    paid = epoch_to_local(F.unix_seconds("paid_at"))
+    rows = payments.join(emails, list(stg.ORDER_KEY), "left")
+    rows = lookup_smallest_key(rows, store.read("store"), "storenr", "store_number", "store_key")
+    rows = lookup_smallest_key(rows, current, "email", "customer_email", "customer_key", default=0)
+    rows = rows.select(
+        "payment_id", date_key(paid).alias("date_key"), time_of_day(paid).alias("time_of_day"), "store_key",
+        "customer_key", composite_id("orderid", "storenr").alias("order_id"), "method", "status", "amount")
+    store.replace({"payments_fact": rows}, stage="payments")
+
+
+def load_calendar_lines(store: TableStore, lines: DataFrame) -> None:
+    """Add the days of a raw calendar file to the date dimension.
+
+    Stored days stay as they are. Unreadable lines are kept with their numbers
+    in ``rejected_calendar_lines``; date staging grows and is never cleared.
+    """
+    days, unreadable = files.parse_lines(lines, schemas.CALENDAR_DAYS)
+    staged = materialize(stg.date_staging(days))
+    waiting = store.read_or_empty("staging_date", schemas.DATE_DIM)
+    store.replace({
+        "date": dims.merge_dates(store.read("date"), staged).table,
+        "staging_date": waiting.unionByName(staged),
+        "rejected_calendar_lines": unreadable,
+    }, stage="calendar")
+
+
+def publish_merge(store: TableStore, dimension: str, result: MergeResult) -> DataFrame:
+    """Replace one dimension, carry its greatest key on and clear its staging."""
+    store.commit(
+        {dimension: store.write(dimension, result.table), f"staging_{dimension}": None}, stage=f"merge_{dimension}",
+        high_water={dimension: result.high_water()} if dimension in SURROGATES else None)
+    return store.read(dimension)
+
+
 # --------------------------------------------------------- nightly load
 
 def nightly_load(
@@ -308,7 +481,12 @@ def nightly_load(
             n = sum(r[1] for r in rep)
         else:
             raw = {t: store.read(f"raw_{t}") for t in RAW}
-            n = load_sales_fact(store, raw, settings)
+            try:
+                n = load_sales_fact(store, raw, settings)
+            except MergeError:
+                # The next run may bring a corrected extract: begin anew.
+                store.roll_back(settings.run_id, DIMENSIONS)
+                raise
         report.append((stage, "done", n))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -373,6 +551,67 @@ def run_load_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_fact(store)
 
 
+def load_new_orders(store: TableStore, source: SourceTables, since: str, settings: LoadSettings) -> None:
+    """Load only the orders since the last load, dimensions first."""
+    raw = orders_since({n: source.table(n) for n in RAW}, since)
+    if "dimensions" not in store.finished(settings.run_id):
+        load_dimensions(store, raw, source.calendar_days, settings)
+    load_sales_fact(store, raw, settings)
+
+
+def run_nightly_incremental_load(spark: SparkSession, source_dir: str, since: str = PREVIOUS_LOAD) -> DataFrame:
+    store = _fresh_store(spark, source_dir)
+    load_new_orders(store, SourceTables(spark, source_dir), since, LoadSettings.only_new_orders())
+    return read_fact(store)
+
+
+def run_load_dimensions_incremental(spark: SparkSession, source_dir: str, since: str = PREVIOUS_LOAD) -> DataFrame:
+    """Load all dimensions from the orders since the last load."""
+    t = SourceTables(spark, source_dir)
+    raw = orders_since({n: t.table(n) for n in RAW}, since)
+    report = load_dimensions(_fresh_store(spark, source_dir), raw, t.calendar_days, LoadSettings.only_new_orders())
+    return spark.createDataFrame(report, DIMENSION_REPORT_SCHEMA)
+
+
+def run_repeatable_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all dimensions by rules that suit full extracts every night."""
+    t = SourceTables(spark, source_dir)
+    raw = {n: t.table(n) for n in RAW}
+    report = load_dimensions(_fresh_store(spark, source_dir), raw, t.calendar_days, LoadSettings.repeated_full_loads())
+    return spark.createDataFrame(report, DIMENSION_REPORT_SCHEMA)
+
+
+def run_correct_loaded_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _fresh_store(spark, source_dir)
+    correct_loaded_orders(store, facts.resolved_fact_rows(SourceTables(spark, source_dir)))
+    return read_fact(store)
+
+
+def run_erase_expired_customers(spark: SparkSession, source_dir: str, keep_since: str = "2023-01-01") -> DataFrame:
+    store = _fresh_store(spark, source_dir)
+    store.replace({"raw_shop_orders": SourceTables(spark, source_dir).shop_orders}, stage="land_orders")
+    erase_expired_customers(store, keep_since)
+    return read_fact(store)
+
+
+def run_load_payments_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    store = _fresh_store(spark, source_dir)
+    raw = {n: t.table(n) for n in RAW}
+    load_dimensions(store, raw, t.calendar_days, LoadSettings())
+    load_payments(store, t.payments, t.shop_orders)
+    return store.read("payments_fact")
+
+
+def run_load_calendar_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add a newer calendar file to the days of the one loaded before."""
+    t = SourceTables(spark, source_dir)
+    store = _fresh_store(spark, source_dir)
+    publish_merge(store, "date", dims.merge_dates(store.read("date"), stg.date_staging(t.calendar_days)))
+    load_calendar_lines(store, t.calendar_export)
+    return store.read("date")
+
+
 def run_nightly_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_folder(spark, "warehouse")
     return nightly_load(spark, source_dir, root, LoadSettings(), previous_state_dir=source_dir)
@@ -400,3 +639,75 @@ def run_land_raw_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         rows.append((n, ok, bad))
     return spark.createDataFrame(rows, "table_name string, rows_landed bigint, rows_rejected bigint")
+
+
+# ------------------------------------------ reference SQL (DuckDB dialect)
+
+_NEW_ORDERS = "WITH shop_orders AS (SELECT * FROM main.shop_orders WHERE orderdate >= epoch(TIMESTAMP '2024-07-01'))"
+
+# What a batch lacks is neither deleted nor flagged.
+_MERGED_PRODUCTS = dims.MERGE_PRODUCTS_SCD1_SQL.replace(
+    "s.product_name FROM wh_product t JOIN s", "coalesce(s.product_name, t.product_name) FROM wh_product t LEFT JOIN s")
+
+NIGHTLY_INCREMENTAL_LOAD_SQL = f"""
+{_NEW_ORDERS},
+src AS ({facts.SALES_FACT_ROWS_SQL.replace(dims.MERGE_PRODUCTS_SCD1_SQL, _MERGED_PRODUCTS)})
+SELECT {facts._FACT_COLUMNS} FROM wh_sales_fact
+UNION ALL
+SELECT {facts._FACT_COLUMNS} FROM src
+WHERE (src.order_id, src.date_key) NOT IN (SELECT (order_id, date_key) FROM wh_sales_fact)
+"""
+
+_COMPARED = facts._FACT_COLUMNS.replace("customer_key, ", "")
+
+CORRECT_LOADED_ORDERS_SQL = f"""
+WITH src AS ({facts.SALES_FACT_ROWS_SQL}),
+old AS (SELECT order_id, list(rows ORDER BY rows) AS held FROM (
+          SELECT order_id, CAST(({_COMPARED}) AS VARCHAR) AS rows FROM wh_sales_fact) GROUP BY order_id),
+new AS (SELECT order_id, list(rows ORDER BY rows) AS held FROM (
+          SELECT order_id, CAST(({_COMPARED}) AS VARCHAR) AS rows FROM src) GROUP BY order_id),
+changed AS (SELECT order_id FROM old JOIN new USING (order_id) WHERE old.held <> new.held)
+SELECT {facts._FACT_COLUMNS} FROM wh_sales_fact WHERE order_id NOT IN (SELECT order_id FROM changed)
+UNION ALL
+SELECT {facts._FACT_COLUMNS} FROM src WHERE order_id IN (SELECT order_id FROM changed)
+"""
+
+ERASE_EXPIRED_CUSTOMERS_SQL = f"""
+WITH active AS (
+  SELECT lower(email) AS e FROM shop_orders WHERE orderdate >= epoch(TIMESTAMP '2023-01-01') AND email IS NOT NULL
+  UNION SELECT c.customer_email FROM wh_sales_fact f JOIN wh_customer c USING (customer_key)
+        WHERE f.date_key >= 20230101 AND customer_key <> 0
+),
+gone AS (SELECT customer_key FROM wh_customer WHERE customer_key <> 0 AND customer_email NOT IN (SELECT e FROM active))
+SELECT * REPLACE (CASE WHEN customer_key IN (SELECT customer_key FROM gone) THEN 0 ELSE customer_key END AS customer_key)
+FROM wh_sales_fact
+"""
+
+LOAD_PAYMENTS_FACT_SQL = f"""
+WITH e AS (SELECT orderid, storenr, min(lower(email)) AS email FROM shop_orders GROUP BY ALL),
+s AS (SELECT store_number, min(store_key) AS store_key FROM ({dims.MERGE_STORES_SOFT_DELETE_SQL}) GROUP BY ALL),
+c AS (SELECT customer_email, min(customer_key) AS customer_key FROM ({dims.MERGE_CUSTOMER_SCD2_SQL})
+      WHERE current_row_indicator = 'Current' GROUP BY ALL)
+SELECT payment_id, CAST(strftime(paid_at, '%Y%m%d') AS INT) AS date_key, strftime(paid_at, '%H:%M:%S') AS time_of_day,
+       store_key, coalesce(customer_key, 0) AS customer_key, concat(p.orderid, '-', p.storenr) AS order_id,
+       method, status, amount
+FROM payments p LEFT JOIN e USING (orderid, storenr)
+LEFT JOIN s ON s.store_number = p.storenr LEFT JOIN c ON c.customer_email = e.email
+"""
+
+_DAY_VALUES = "string_split(replace(line, '\"', ''), ';')"
+_DAY_COLUMNS = ", ".join(
+    f"{_DAY_VALUES}[list_position((SELECT names FROM header), '{f.name}')] AS {f.name}" for f in schemas.CALENDAR_DAYS.fields)
+_NUMBERS = [f.name for f in schemas.CALENDAR_DAYS.fields if f.dataType == T.IntegerType()]
+
+LOAD_CALENDAR_EXPORT_SQL = f"""
+WITH header AS (SELECT string_split(replace(replace(line, '\"', ''), ' ', '_'), ';') AS names FROM calendar_export WHERE line_no = 1),
+raw AS (SELECT {_DAY_COLUMNS} FROM calendar_export WHERE line_no > 1 AND len({_DAY_VALUES}) = 24),
+calendar_days AS (
+  SELECT * REPLACE ({", ".join(f"TRY_CAST({c} AS INT) AS {c}" for c in _NUMBERS)}) FROM raw
+  WHERE {" AND ".join(f"TRY_CAST({c} AS INT) IS NOT NULL" for c in _NUMBERS)}),
+loaded AS ({stg.DATE_STAGING_SQL.replace("FROM calendar_days", "FROM main.calendar_days")})
+SELECT * FROM loaded
+UNION ALL
+SELECT * FROM ({stg.DATE_STAGING_SQL}) WHERE date_key NOT IN (SELECT date_key FROM loaded)
+"""

@@ -7,7 +7,7 @@ column expressions that Catalyst plans and prunes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimsmith import schemas
@@ -186,13 +186,10 @@ def voucher_staging(spark: SparkSession, provider: str = DEFAULT_PROVIDER) -> Da
 def voucher_dimension(spark: SparkSession, provider: str = DEFAULT_PROVIDER) -> DataFrame:
     """The full voucher dimension: key 0 for the unknown combination and keys
     1 to 39 in ascending binary order of the four labels. Bounded at 40 rows."""
-    from dimsmith.operators.keys import assign_surrogate_keys
-
     seed = spark.createDataFrame([schemas.UNKNOWN_VOUCHER], schemas.VOUCHER_DIM)
-    combinations = len(VOUCHER_USED) * len(VOUCHER_RANGES) * 2 * len(VOUCHER_PROMOTION) - 1
-    keyed = assign_surrogate_keys(
-        voucher_staging(spark, provider), list(schemas.VOUCHER_ATTRIBUTES), 0, "voucher_key", count=combinations
-    )
+    labels = list(schemas.VOUCHER_ATTRIBUTES)
+    keyed = voucher_staging(spark, provider).withColumn(
+        "voucher_key", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*labels)).cast("bigint"))
     return seed.unionByName(keyed.select(*schemas.VOUCHER_DIM.fieldNames()))
 
 

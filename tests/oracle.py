@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "shop_orders", "order_items", "stores", "payments", "calendar_days",
+    "shop_orders", "order_items", "stores", "payments", "calendar_days", "calendar_export",
     "wh_customer", "wh_product", "wh_store", "wh_sales_fact",
 )
 

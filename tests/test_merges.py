@@ -192,7 +192,7 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
 
     keys = spark.range(5000).select(F.format_string("k%05d", F.pmod(F.col("id") * 7919, F.lit(5000))).alias("k"))
     small = assign_surrogate_keys(keys, ["k"], 100, "key").collect()
-    ranged = assign_surrogate_keys(keys.repartition(7), ["k"], 100, "key", rows_per_range=300).collect()
+    ranged = assign_surrogate_keys(keys.repartition(7), ["k"], 100, "key").collect()
     expected = {f"k{i:05d}": 101 + i for i in range(5000)}
     assert {r["k"]: r["key"] for r in small} == expected
     assert {r["k"]: r["key"] for r in ranged} == expected

@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from dimsmith.plans import customers, dimensions, facts, products, quality, reports, staging
+from dimsmith.plans import customers, dimensions, facts, loads, products, quality, reports, staging
 
 CASES = [
     (staging.run_customer_staging, staging.CUSTOMER_STAGING_SQL),
@@ -51,6 +51,12 @@ CASES = [
     (facts.run_sync_sales_fact, facts.SYNC_SALES_FACT_SQL),
     (facts.run_sync_sales_fact_incremental, facts.SYNC_SALES_FACT_INCREMENTAL_SQL),
     (facts.run_validate_staging_constraints, facts.VALIDATE_STAGING_CONSTRAINTS_SQL),
+    (facts.run_fact_rows_at_order_time, facts.FACT_ROWS_AT_ORDER_TIME_SQL),
+    (loads.run_nightly_incremental_load, loads.NIGHTLY_INCREMENTAL_LOAD_SQL),
+    (loads.run_correct_loaded_orders, loads.CORRECT_LOADED_ORDERS_SQL),
+    (loads.run_erase_expired_customers, loads.ERASE_EXPIRED_CUSTOMERS_SQL),
+    (loads.run_load_payments_fact, loads.LOAD_PAYMENTS_FACT_SQL),
+    (loads.run_load_calendar_export, loads.LOAD_CALENDAR_EXPORT_SQL),
     (reports.run_voucher_usage_summary, reports.VOUCHER_USAGE_SUMMARY_SQL),
     (reports.run_discount_band_by_year, reports.DISCOUNT_BAND_BY_YEAR_SQL),
     (reports.run_sales_cube_band_promotion, reports.SALES_CUBE_BAND_PROMOTION_SQL),
