@@ -4,6 +4,10 @@ Each stage takes what its predecessor kept and returns the columns of
 ``documents``; the last one returns token ids. Between stages the rows are
 written as Parquet under the shared checkpoint folder, so a lost executor
 never repeats more than one stage.
+
+Stages decide on rows, not on ids, which may be null or repeated. A null text
+counts as empty; empty texts are neither toxic nor copies and stay. Further
+columns pass through whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,10 +27,17 @@ from dimsmith.session import materialize, work_folder
 from dimsmith.sources.tables import read_table
 
 REDACTED = "[SECRET]"
+#: Texts that are handed to Python at once; rows of long texts fill memory.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
+    bound_batches(spark)
     settings = ToxicitySettings()
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     score = toxicity_scorer(spark, train(docs, labels, settings), settings)
@@ -34,19 +45,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the least id, of each group of near copies:
-    those that share 80 % of their five-word shingles."""
-    copies = similar_components(docs, size=5, percent=80).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, the first, of each group of near copies: those that share
+    80 % of their five-word shingles."""
+    bound_batches(spark)
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    texts = rows.select("row", F.col("doc.text").alias("text"))
+    copies = similar_components(texts, size=5, percent=80, id_col="row").where("component_id <> doc_id")
+    return rows.join(copies.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, whole or slightly edited."""
+    bound_batches(spark)
     return docs.where(F.size(find_leaks(F.col("text"), read_table(spark, sf_dir, "benchmark"))) == 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each secret replaced by a mark."""
+    bound_batches(spark)
     found = scan_versions(docs, work_folder(spark, "secret-ledger"), "doc_id").where(F.size("spans") > 0)
 
     @F.arrow_udf("string")
@@ -61,18 +77,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
             out.append("".join([*parts, t[end:]]) if parts else t)
         return pa.array(out, pa.string())
 
-    blob = F.sha2(F.coalesce("text", F.lit("")), 256)
-    spans = found.select(F.col("blob").alias("found_blob"), "spans").dropDuplicates(["found_blob"])
-    joined = docs.join(spans, blob == F.col("found_blob"), "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact("text", "spans")))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn(
-            "n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns)
+    spans = found.groupBy("blob").agg(F.first("spans").alias("spans"))
+    rows = docs.select(F.struct("*").alias("doc"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
+    clean = rows.join(spans, "blob", "left").withColumn("text", F.when(F.col("spans").isNotNull(), redact("doc.text", "spans")))
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return clean.select(*[
+        F.when(F.col("spans").isNotNull(), changed[c].cast(docs.schema[c].dataType)).otherwise(F.col(f"doc.{c}")).alias(c)
+        if c in changed else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, packed as in token files."""
+    bound_batches(spark)
     ranks = local_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return encode_texts(docs, ranks).withColumn("n_tokens", F.expr("octet_length(tokens) div 4").cast("long"))
 
