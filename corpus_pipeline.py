@@ -31,13 +31,20 @@ REDACTED = "[SECRET]"
 BATCH_BYTES = 8 << 20
 
 
-def bound_batches(spark: SparkSession) -> None:
+#: Python workers serve all stages and would keep what one of them once needed.
+RETURN_MEMORY = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_ARENA_MAX": "1", "MALLOC_MMAP_THRESHOLD_": str(1 << 20)}
+
+
+def bound_memory(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, and let its workers give memory
+    back to the executor as soon as an array is done with."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.sparkContext.environment.update(RETURN_MEMORY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
-    bound_batches(spark)
+    bound_memory(spark)
     settings = ToxicitySettings()
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out(F.col("doc_id")))
     score = toxicity_scorer(spark, train(docs, labels, settings), settings)
@@ -47,7 +54,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the first, of each group of near copies: those that share
     80 % of their five-word shingles."""
-    bound_batches(spark)
+    bound_memory(spark)
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
     texts = rows.select("row", F.col("doc.text").alias("text"))
     copies = similar_components(texts, size=5, percent=80, id_col="row").where("component_id <> doc_id")
@@ -56,13 +63,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, whole or slightly edited."""
-    bound_batches(spark)
+    bound_memory(spark)
     return docs.where(F.size(find_leaks(F.col("text"), read_table(spark, sf_dir, "benchmark"))) == 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each secret replaced by a mark."""
-    bound_batches(spark)
+    bound_memory(spark)
     found = scan_versions(docs, work_folder(spark, "secret-ledger"), "doc_id").where(F.size("spans") > 0)
 
     @F.arrow_udf("string")
@@ -88,7 +95,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, packed as in token files."""
-    bound_batches(spark)
+    bound_memory(spark)
     ranks = local_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return encode_texts(docs, ranks).withColumn("n_tokens", F.expr("octet_length(tokens) div 4").cast("long"))
 
