@@ -7,9 +7,6 @@ from dimsmith.operators.aggregates import (
     distinct_rows,
     sort_key,
 )
-from dimsmith.operators.columns import (
-    normalize_column_names,
-)
 from dimsmith.operators.joins import (
     join_order_lines,
     lookup_junk_key,
@@ -49,6 +46,5 @@ __all__ = [
     "merge_scd1",
     "merge_scd1_soft_delete",
     "merge_scd2",
-    "normalize_column_names",
     "sort_key",
 ]

@@ -75,7 +75,6 @@ def test_landing_quarantines_unparseable_rows(spark):
 
 
 def test_semicolon_calendar_export_with_spaced_headers(spark):
-    from dimsmith.operators.columns import normalize_column_names
     from dimsmith.plans.staging import date_staging
 
     folder = _folder("cal")
@@ -85,8 +84,9 @@ def test_semicolon_calendar_export_with_spaced_headers(spark):
     row = "20130101;41273;2;1;1;Tuesday;Tue;Weekday;1;1;41272;20121231;1;1;January;Jan;1;2013;201301;7;3;2013;Not Month End;40907"
     with open(raw, "w", encoding="utf-8") as fh:
         fh.write(header + "\n" + row + "\n")
-    df = normalize_column_names(files.csv_scan_delimited(spark, raw))
-    assert df.columns == names
+    df = files.csv_scan_delimited(spark, raw)
+    assert df.columns == header.split(";")
+    df = df.toDF(*names)
     out = date_staging(df.select(*[df[c].cast(f.dataType) for c, f in zip(names, schemas.CALENDAR_DAYS.fields)])).first()
     assert out["full_date"] == dt.date(2013, 1, 1)
     assert out["week_begin_date"] == dt.date(2012, 12, 31)
