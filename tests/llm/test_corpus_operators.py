@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -291,6 +292,45 @@ def test_personal_data_by_hard_rules():
     assert pii.checked_spans("") == [] and pii.checked_spans("9" * 5000 + ".1.1.1") == []
 
 
+def test_checked_formats_equal_their_plain_patterns():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    rnd = random.Random(3)
+    for _ in range(20_000):
+        text = "".join(rnd.choice("a@.0123456789 é-+()5.@") for _ in range(rnd.randrange(50)))
+        found = [(k, *m.span()) for k, p in plain.items() for m in re.finditer(p, text)]
+        assert pii.checked_spans(text) == [s for s in found if s[0] == "email" or pii._valid(s[0], text[s[1] : s[2]])]
+
+
+@pytest.mark.parametrize("text", ["中" * 500_000 + "@" + "中" * 500_000, "a" * 1_000_000 + "1@", "(" * 1_000_000 + "1", "9" * 1_000_000])
+def test_long_texts_without_spaces_take_no_time(text):
+    began = time.process_time()
+    assert pii.checked_spans(text) == [] and pii.proposals(text) == []
+    assert time.process_time() - began < 2
+
+
+def test_personal_data_is_added_where_the_hard_rules_miss_it(spark):
+    # Invented numbers and addresses.
+    rnd = random.Random(8)
+    digits = lambda n: "".join(rnd.choice("0123456789") for _ in range(n))
+    phone = lambda: f"1 ({digits(3)}) 555-{digits(4)}"
+    def card():
+        start = "4" + digits(14)
+        return next(start + d for d in "0123456789" if pii.luhn(start + d))
+    known = [f"word {digits(3)} call +{phone()} or pay {card()} to a{i}@example.org key {digits(14)}ab{digits(9)}c" for i in range(600)]
+    missed = [f"please call {phone()} today" for _ in range(50)]
+    joined = [f"numbers {card()} {card()} end" for _ in range(50)]
+    clean = [f"key ab{digits(10)}cd{digits(13)}e and {digits(4)} of {digits(6)}" for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(known + missed + joined + clean)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in pii.find_personal_data(docs, pii.train(docs)).collect()}
+    added = [[s["kind"] for s in found[i] if not s["base"]] for i in range(600, 750)]
+    assert sum(a == ["phone"] for a in added[:50]) >= 45
+    assert sum(a == ["card", "card"] for a in added[50:100]) >= 45
+    assert not any(added[100:])
+
+
 def test_added_personal_data_never_overlaps_checked_spans(spark):
     rows = [(i, f"call +1 (555) 010-{i:04d} or write a{i}@example.org ref {i * 7919:07d} end") for i in range(300)]
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
