@@ -24,12 +24,12 @@ DISCOUNT_BANDS = [
     (26, 50, "26-50 %"),
     (51, 100, "51-100 %"),
 ]
-# The same bands made contiguous, for callers that ask for no gaps.
+# The same bands without gaps: each begins right above the one before it.
 CONTIGUOUS_DISCOUNT_BANDS = [
-    (1, 11, "1-10 %"),
-    (11, 26, "11-25 %"),
-    (26, 51, "26-50 %"),
-    (51, 100, "51-100 %"),
+    (1, 10, "1-10 %"),
+    (10, 25, "11-25 %"),
+    (25, 50, "26-50 %"),
+    (50, 100, "51-100 %"),
 ]
 
 
@@ -42,22 +42,12 @@ def label_flag(condition: Column, yes: str, no: str) -> Column:
     return F.when(condition, F.lit(yes)).otherwise(F.lit(no))
 
 
-def band(
-    value: Column | str,
-    bands: Sequence[tuple[float, float, str]],
-    default: str = NOT_APPLICABLE,
-    half_open: bool = False,
-) -> Column:
-    """Label ``value`` by the first band containing it.
-
-    Bands are closed ``[low, high]``; with ``half_open`` every band but the
-    last is ``[low, high)``.
-    """
+def band(value: Column | str, bands: Sequence[tuple[float, float, str]], default: str = NOT_APPLICABLE) -> Column:
+    """Label ``value`` by the first closed band ``[low, high]`` containing it."""
     v = _col(value)
     expr = None
-    for i, (lo, hi, label) in enumerate(bands):
-        last = i == len(bands) - 1
-        cond = (v >= lo) & ((v < hi) if half_open and not last else (v <= hi))
+    for lo, hi, label in bands:
+        cond = (v >= lo) & (v <= hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(default))
 
@@ -72,9 +62,7 @@ def band_order_count(n: Column | str) -> Column:
 
 def band_discount(pct: Column | str, contiguous: bool = False) -> Column:
     """Voucher discount range of a percentage (gaps kept unless ``contiguous``)."""
-    if contiguous:
-        return band(pct, CONTIGUOUS_DISCOUNT_BANDS, half_open=True)
-    return band(pct, DISCOUNT_BANDS)
+    return band(pct, CONTIGUOUS_DISCOUNT_BANDS if contiguous else DISCOUNT_BANDS)
 
 
 def classify_promotion(

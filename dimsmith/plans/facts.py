@@ -132,8 +132,21 @@ def resolved_fact_rows(t: SourceTables, load_date: str = dims.DEFAULT_LOAD_DATE,
     return sales_fact_rows(staging, d.product, d.store, d.customer, d.voucher)
 
 
+def exact_fact_rows(t: SourceTables, load_date: str = dims.DEFAULT_LOAD_DATE) -> DataFrame:
+    """Fact rows with cents, net prices weighted by quantity, and discount
+    bands without gaps between them."""
+    d = merged_dimensions(t, load_date)
+    staging = stg.sales_staging(
+        t.order_items, t.shop_orders, money_scale=2, weighted_net_price=True, contiguous_bands=True)
+    return sales_fact_rows(staging, d.product, d.store, d.customer, d.voucher)
+
+
 # ------------------------------------------------------- jobs over a folder
 
+def run_sales_fact_exact_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exact_fact_rows(SourceTables(spark, source_dir))
+
+
 def run_validate_staging_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return validate_staging(stg.sales_staging(t.order_items, t.shop_orders))
@@ -198,6 +211,8 @@ LEFT JOIN v ON v.voucher_used = s.voucher_used AND v.voucher_discount_range = s.
             AND v.external_voucher_provider = s.external_voucher_provider AND v.part_of_promotion = s.part_of_promotion
 """
 
+SALES_FACT_EXACT_AMOUNTS_SQL = SALES_FACT_ROWS_SQL.replace(stg.SALES_STAGING_SQL, stg.SALES_STAGING_EXACT_SQL)
+
 FACT_ROWS_AT_ORDER_TIME_SQL = SALES_FACT_ROWS_SQL.replace(" WHERE current_row_indicator = 'Current'", "").replace(
     "LEFT JOIN c ON c.customer_email = s.customer_email",
     "LEFT JOIN c ON c.customer_email = s.customer_email"

@@ -57,41 +57,37 @@ def product_first_last_sale(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def top_sku_pairs(items: DataFrame, k: int = 100, start_candidates: int = 1024) -> DataFrame:
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    """In how many orders each pair of SKUs occurs. An order's pairs are made
+    one SKU at a time, so a very large order needs memory for its SKUs only."""
+    sets = baskets.groupBy(*ORDER_KEY).agg(F.array_sort(F.collect_list("sku")).alias("skus")).where(F.size("skus") > 1)
+    firsts = sets.select("skus", F.posexplode("skus").alias("place", "sku_a")).where(F.col("place") < F.size("skus") - 1)
+    pairs = firsts.select("sku_a", F.explode(F.expr("slice(skus, place + 2, size(skus))")).alias("sku_b"))
+    return pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def top_sku_pairs(items: DataFrame, k: int = 100, first_skus: int = 1000) -> DataFrame:
     """The ``k`` SKU pairs bought together in most orders, exactly.
 
-    Pairs are only formed among the ``m`` SKUs in most orders, so an order
-    contributes at most m*(m-1)/2 pairs however large it is. A pair with an
-    excluded SKU occurs in at most ``c`` orders, ``c`` being the largest
-    order count of an excluded SKU; when the k-th candidate pair occurs in
-    more than ``c`` orders the answer is proven exact, otherwise ``m``
-    doubles (ending with every SKU, which is exhaustive). Only bounded
-    lists reach the driver: m + 1 SKU counts and k pairs per round.
+    Pairs among the ``first_skus`` SKUs in most orders give a bound: at least
+    k pairs occur in as many orders as the k-th of them. No SKU in fewer
+    orders can be part of a better pair, so all others are left out before
+    the pairs of every order are counted. With fewer than k pairs in the
+    first pass nothing is left out.
     """
     spark = items.sparkSession
-    baskets = items.where(F.col("sku").isNotNull()).select(*ORDER_KEY, title_case("sku").alias("sku")).distinct()
+    baskets = materialize(items.where(F.col("sku").isNotNull()).select(*ORDER_KEY, title_case("sku").alias("sku")).distinct())
     sku_orders = materialize(baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("orders")))
-    m = start_candidates
-    while True:
-        ranked = sku_orders.orderBy(F.col("orders").desc(), F.col("sku")).limit(m + 1).collect()
-        exhaustive = len(ranked) <= m
-        excluded_max = 0 if exhaustive else ranked[m]["orders"]
-        cand = spark.createDataFrame([(r["sku"],) for r in ranked[:m]], "sku string")
-        sets = baskets.join(F.broadcast(cand), "sku").groupBy(*ORDER_KEY).agg(
-            F.array_sort(F.collect_list("sku")).alias("s")
-        )
-        pairs = sets.select(
-            F.explode(
-                F.expr("flatten(transform(s, (a, i) -> transform(slice(s, i + 2, size(s)), b -> named_struct('a', a, 'b', b))))")
-            ).alias("p")
-        ).groupBy(F.col("p.a").alias("sku_a"), F.col("p.b").alias("sku_b")).agg(F.count(F.lit(1)).alias("orders"))
-        top = pairs.orderBy(F.col("orders").desc(), "sku_a", "sku_b").limit(k).collect()
-        if exhaustive or (len(top) == k and top[-1]["orders"] > excluded_max):
-            return spark.createDataFrame(
-                [(i + 1, r["sku_a"], r["sku_b"], r["orders"]) for i, r in enumerate(top)],
-                "rank int, sku_a string, sku_b string, orders bigint",
-            )
-        m *= 2
+    best = [F.col("orders").desc(), "sku_a", "sku_b"]
+    frequent = sku_orders.orderBy(F.col("orders").desc(), "sku").limit(first_skus).select("sku")
+    first = _pair_counts(baskets.join(F.broadcast(frequent), "sku")).orderBy(*best).limit(k).collect()
+    bound = first[-1]["orders"] if len(first) == k else 1
+    able = sku_orders.where(F.col("orders") >= bound).select("sku")
+    top = _pair_counts(baskets.join(able, "sku", "left_semi")).orderBy(*best).limit(k).collect()
+    return spark.createDataFrame(
+        [(i + 1, r["sku_a"], r["sku_b"], r["orders"]) for i, r in enumerate(top)],
+        "rank int, sku_a string, sku_b string, orders bigint",
+    )
 
 
 def heavy_hitter_skus(items: DataFrame, share: float = 0.01) -> DataFrame:

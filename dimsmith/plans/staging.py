@@ -472,6 +472,15 @@ SELECT CAST(strftime(make_timestamp(orderdate * 1000000), '%Y%m%d') AS INTEGER)
 FROM m
 """
 
+# Cents, net prices weighted by quantity, and bands that meet.
+SALES_STAGING_EXACT_SQL = (
+    SALES_STAGING_SQL.replace("sum(moneynetpriceperunit)", "sum(quantity * moneynetpriceperunit)")
+    .replace(", 0) AS DECIMAL(18, 0))", ", 2) AS DECIMAL(18, 2))")
+    .replace(_in_band(11, 25), _in_band(10, 25))
+    .replace(_in_band(26, 50), _in_band(25, 50))
+    .replace(_in_band(51, 100), _in_band(50, 100))
+)
+
 DATE_STAGING_SQL = """
 SELECT date_key, DATE '1900-01-01' + full_date AS full_date, day_of_week, day_num_in_month, day_num_overall,
        day_name, day_abbrev, weekday_flag, week_num_in_year, week_num_overall,

@@ -40,7 +40,7 @@ def test_dedupe_by_key_smallest_nulls_last(spark):
     assert len(sort_key("x")) == 2
 
 
-def test_top_pairs_is_exact_when_candidates_grow(spark):
+def test_top_pairs_is_exact_beyond_the_first_skus(spark):
     rng = random.Random(11)
     skus = [f"S{i:03d}" for i in range(60)]
     lines = []
@@ -50,7 +50,7 @@ def test_top_pairs_is_exact_when_candidates_grow(spark):
     # One very large order, as a skewed key would be.
     lines += [(10_000, 1, s) for s in skus]
     items = spark.createDataFrame(lines, "orderid long, storenr int, sku string")
-    got = [tuple(r) for r in top_sku_pairs(items, k=25, start_candidates=2).collect()]
+    got = [tuple(r) for r in top_sku_pairs(items, k=25, first_skus=2).collect()]
     baskets = {}
     for o, s, sku in lines:
         baskets.setdefault((o, s), set()).add(sku.capitalize())

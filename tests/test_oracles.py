@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from dimsmith.plans import customers, dimensions, facts, loads, products, quality, reports, staging
+from dimsmith.plans import customers, dimensions, facts, loads, marts, products, quality, reports, staging
 
 CASES = [
     (staging.run_customer_staging, staging.CUSTOMER_STAGING_SQL),
@@ -66,6 +66,12 @@ CASES = [
     (customers.run_customer_version_as_of, customers.CUSTOMER_VERSION_AS_OF_SQL),
     (dimensions.run_customer_change_actions, dimensions.CUSTOMER_CHANGE_ACTIONS_SQL),
     (quality.run_unknown_member_share_by_month, quality.UNKNOWN_MEMBER_SHARE_BY_MONTH_SQL),
+    (facts.run_sales_fact_exact_amounts, facts.SALES_FACT_EXACT_AMOUNTS_SQL),
+    (marts.run_sales_wide_table, marts.SALES_WIDE_TABLE_SQL),
+    (marts.run_customer_rfm_scores, marts.CUSTOMER_RFM_SCORES_SQL),
+    (marts.run_customer_cohort_retention, marts.CUSTOMER_COHORT_RETENTION_SQL),
+    (marts.run_customer_monthly_snapshot, marts.CUSTOMER_MONTHLY_SNAPSHOT_SQL),
+    (marts.run_order_settlement, marts.ORDER_SETTLEMENT_SQL),
 ]
 
 

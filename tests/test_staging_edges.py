@@ -44,7 +44,7 @@ def test_net_is_sum_over_quantity(spark):
 
 def test_band_gap(spark):
     assert staged(spark, [line(1, 200, 179, 21)])[0].voucher_discount_range == "Not Applicable"
-    assert staged(spark, [line(1, 200, 179, 21)], contiguous_bands=True)[0].voucher_discount_range == "1-10 %"
+    assert staged(spark, [line(1, 200, 179, 21)], contiguous_bands=True)[0].voucher_discount_range == "11-25 %"
 
 
 def test_exact_eleven_percent(spark):
