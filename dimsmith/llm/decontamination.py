@@ -15,9 +15,11 @@ goes on only while its sampled words agree with those of some item. Each hit
 says where the whole item would lie in the text; there the exact edit distance
 decides. An unaltered leak always agrees, so it is never missed.
 
-Words are runs of letters and digits, in lower case for A-Z. Items with fewer
-than ``min_words`` words occur by chance and are left out, as are null ones.
-Items are broadcast in blocks of bounded size, one pass for each.
+Words are runs of letters and digits, in lower case for A-Z. In scripts that
+put no spaces between words, such as Chinese, every character is a word. Items
+with fewer than ``walk_words`` words leave no room for edits and are found only
+word for word; those with fewer than ``min_words``, null ones among them, are
+left out. Items are broadcast in blocks of bounded size, one pass for each.
 """
 
 from __future__ import annotations
@@ -44,12 +46,15 @@ LEAKS = pa.list_(pa.struct([("item", pa.int64()), ("start", pa.int32()), ("edits
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """``edit_share``: edits allowed for each word of an item. ``agreement``:
+    """``edit_share``: edits allowed for each word of an item. ``min_words``:
+    the shortest items that are searched; very short ones also occur by chance.
+    ``walk_words``: the shortest items that may be edited. ``agreement``:
     the expected share of equal places in the outputs of an item and its
     edited copy; with ``recall`` it gives the number of repetitions."""
 
     edit_share: float = 0.2
-    min_words: int = 8
+    min_words: int = 1
+    walk_words: int = 8
     samples: int = 3
     agreement: float = 0.75
     recall: float = 0.95
@@ -60,8 +65,27 @@ class LeakSettings:
         return max(1, math.ceil(math.log(1 - self.recall) / math.log(1 - self.agreement**self.samples)))
 
 
+def split_characters(s: tk.TextSlice, words: tk.Words) -> tk.Words:
+    """Cut words where a character of a script without spaces begins or ends:
+    those from U+3000 on, and Thai and Lao."""
+    lead = np.flatnonzero((s.data & 0xC0) != 0x80)
+    first, second = s.data[lead], s.data[np.minimum(lead + 1, len(s.data) - 1)]
+    alone = (first >= 0xE3) | ((first == 0xE0) & (second >= 0xB8) & (second < 0xBC))
+    if not alone.any():
+        return words
+    inside = np.zeros(len(s.data) + 1, np.int8)
+    np.add.at(inside, words.start, 1)
+    np.add.at(inside, words.end, -1)
+    within = np.cumsum(inside[:-1])[lead] > 0
+    cut = lead[within & (alone | np.append(False, alone[:-1]))]
+    start = np.union1d(words.start, cut)
+    # A word ends where the next one starts, or where its run ends.
+    run = words.end[np.searchsorted(words.start, start, "right") - 1]
+    return tk.Words(start, np.minimum(np.append(start[1:], len(s.data)), run), np.searchsorted(start, s.offsets))
+
+
 def word_codes(s: tk.TextSlice) -> tuple[tk.Words, np.ndarray]:
-    words = tk.split_words(s, tk.NOT_ALNUM)
+    words = split_characters(s, tk.split_words(s, tk.NOT_ALNUM))
     return words, tk.word_hashes(s, words, tk.LOWER_CODES)
 
 
@@ -97,7 +121,7 @@ class LeakFinder:
 
     def _table(self, repetition: int) -> tuple:
         # No walk is longer than the shortest item, so each item has a whole one.
-        steps = min(WALK_STEPS, self.settings.min_words)
+        steps = min(WALK_STEPS, self.settings.walk_words)
         random = np.random.default_rng([repetition, steps])
         bits = random.permutation(64)[:steps].astype(np.uint64)
         places = sorted(random.choice(steps, min(self.settings.samples, steps), replace=False).tolist())
@@ -223,8 +247,44 @@ class LeakFinder:
         return out
 
 
-def leak_finders(items: DataFrame, settings: LeakSettings, id_col: str, text_col: str) -> list[LeakFinder]:
-    """One finder for each block of items."""
+class VerbatimFinder:
+    """Search slices of texts for a block of short items, word for word."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.tables = []
+        for size in sorted({len(codes) for _, codes in items}):
+            same = [(i, codes) for i, codes in items if len(codes) == size]
+            keys = np.array([tk.PrefixHash(codes).windows(size)[0] for _, codes in same], np.uint64)
+            order = np.argsort(keys, kind="stable")
+            self.tables.append((size, keys[order], np.array([i for i, _ in same], np.int64)[order]))
+
+    def search(self, s: tk.TextSlice) -> list[dict]:
+        """The first place of each item in each row of the slice."""
+        words, codes = word_codes(s)
+        first: dict[tuple[int, int], int] = {}
+        row_of, lo = words.row_of(), 0
+        while lo < len(codes):
+            piece = tk.PrefixHash(codes[lo : lo + PORTION + self.tables[-1][0] - 1])
+            for size, keys, items in self.tables:
+                found = piece.windows(size)[:PORTION]
+                at = np.searchsorted(keys, found, "left")
+                hit = np.flatnonzero(keys[np.minimum(at, len(keys) - 1)] == found)
+                hit = hit[row_of[lo + hit] == row_of[lo + hit + size - 1]]
+                # Only the first place of a text in a row counts.
+                _, once = np.unique(np.stack([row_of[lo + hit], at[hit]], 1), axis=0, return_index=True)
+                for place, k in zip(hit[once], at[hit][once]):
+                    row = int(row_of[lo + place])
+                    for item in items[k : np.searchsorted(keys, keys[k], "right")].tolist():
+                        first.setdefault((row, item), int(lo + place - words.rows[row]))
+            lo += PORTION
+        out: list[list] = [[] for _ in range(len(s))]
+        for (row, item), place in sorted(first.items()):
+            out[row].append({"item": item, "start": place, "edits": 0})
+        return out
+
+
+def leak_finders(items: DataFrame, settings: LeakSettings, id_col: str, text_col: str) -> list[LeakFinder | VerbatimFinder]:
+    """A finder for each block of items, and one for its short items."""
     rows = items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("item"), F.col(text_col).alias("text")).distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -235,9 +295,10 @@ def leak_finders(items: DataFrame, settings: LeakSettings, id_col: str, text_col
         for s in tk.text_slices(pa.array([r["text"] for r in found], pa.string())):
             words, codes = word_codes(s)
             coded += [(found[s.first + i]["item"], codes[words.rows[i] : words.rows[i + 1]]) for i in range(len(s))]
-        kept = [(i, c) for i, c in coded if len(c) >= settings.min_words]
-        if kept:
-            finders.append(LeakFinder(kept, settings))
+        long = [(i, c) for i, c in coded if len(c) >= max(settings.min_words, settings.walk_words)]
+        short = [(i, c) for i, c in coded if max(1, settings.min_words) <= len(c) < settings.walk_words]
+        finders += [LeakFinder(long, settings)] if long else []
+        finders += [VerbatimFinder(short)] if short else []
     return finders
 
 
@@ -248,7 +309,7 @@ def find_leaks(
     spark, kind = items.sparkSession, "array<struct<item:bigint,start:int,edits:int>>"
     ship_package(spark)
 
-    def search_for(finder: LeakFinder) -> Column:
+    def search_for(finder: LeakFinder | VerbatimFinder) -> Column:
         shared = spark.sparkContext.broadcast(finder)
 
         @F.arrow_udf(kind)

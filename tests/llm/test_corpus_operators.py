@@ -249,7 +249,7 @@ def test_leaks_are_found_whole_and_edited(spark):
         edited = list(item)
         edited[rnd.randrange(40)] = "changed"
         rows += [(k, " ".join(words(50) + item + words(9))), (100 + k, ", ".join(words(50) + edited)), (200 + k, " ".join(words(99)))]
-    benchmark = spark.createDataFrame([*((k, " ".join(i).upper()) for k, i in enumerate(items)), (98, None), (99, "too short")],
+    benchmark = spark.createDataFrame([*((k, " ".join(i).upper()) for k, i in enumerate(items)), (98, None), (99, "too short"), (97, " ")],
                                       "item_id long, text string")
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
     found = docs.select("doc_id", F.explode(decontamination.find_leaks(F.col("text"), benchmark)).alias("x")).collect()
@@ -292,6 +292,19 @@ def test_personal_data_by_hard_rules():
     assert pii.checked_spans("") == [] and pii.checked_spans("9" * 5000 + ".1.1.1") == []
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = [(1, "Zebra"), (2, "one two three four five six seven"), (3, "天地玄黃宇宙洪荒日月盈昃"), (4, "寒來暑往"), (5, "ONE two"), (6, "one two")]
+    rows = [
+        (1, "a zebra, here"), (2, "so one two three, four five six seven end"), (3, "前言。天地玄黃宇宙洪水日月盈昃，後"), (4, "abc寒來暑往def"),
+        (5, "zebras one"), (6, "two"), (7, "寒來，暑往"), (8, "寒來暑"), (9, None), (10, "天" * 9000 + "寒來暑往" * 2),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    leaks = decontamination.find_leaks(F.col("text"), spark.createDataFrame(items, "item_id long, text string"))
+    found = docs.select("doc_id", F.explode(leaks).alias("x")).select("doc_id", "x.*").collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 1, 1, 0), (2, 2, 1, 0), (2, 5, 1, 0), (2, 6, 1, 0), (3, 3, 3, 1), (4, 4, 1, 0), (10, 4, 9000, 0)]
+
+
 def test_checked_formats_equal_their_plain_patterns():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
