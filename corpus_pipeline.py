@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimsmith.llm.bpe import encode_texts, local_file
-from dimsmith.llm.decontamination import find_leaks
+from dimsmith.llm.decontamination import LeakSettings, find_leaks
 from dimsmith.llm.secrets import scan_versions
 from dimsmith.llm.similar_texts import similar_components
 from dimsmith.llm.toxicity import ToxicitySettings, is_held_out, toxicity_scorer, train
@@ -62,9 +62,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, whole or slightly edited."""
+    """Documents that hold no benchmark item, whole or slightly edited. Items
+    under eight words also occur in clean documents and remove none."""
     bound_memory(spark)
-    return docs.where(F.size(find_leaks(F.col("text"), read_table(spark, sf_dir, "benchmark"))) == 0)
+    leaks = find_leaks(F.col("text"), read_table(spark, sf_dir, "benchmark"), LeakSettings(min_words=8))
+    return docs.where(F.size(leaks) == 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
