@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PACKAGE = Path(__file__).resolve().parents[1]
+#: Texts that are handed to Python at once; rows of long texts fill memory.
+BATCH_BYTES = 8 << 20
+#: Python workers serve many stages and would keep what one of them once needed.
+RETURN_MEMORY = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_ARENA_MAX": "1", "MALLOC_MMAP_THRESHOLD_": str(1 << 20)}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -24,6 +28,13 @@ def ship_package(spark: SparkSession) -> None:
         context._corpus_package_sent = True
 
 
+def bound_memory(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, and let its workers give memory
+    back to the executor as soon as an array is done with."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    spark.sparkContext.environment.update(RETURN_MEMORY)
+
+
 def keyed_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text (null: empty), under fixed names.
 

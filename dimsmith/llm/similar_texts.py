@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.llm import textkernel as tk
 from dimsmith.llm.components import connected_components
+from dimsmith.llm.frames import bound_memory
 from dimsmith.llm.repeats import addressed, content_buckets
 from dimsmith.session import materialize
 from dimsmith.sources.tables import read_table
@@ -316,4 +317,5 @@ def similar_components(
 
 def run_link_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
+    bound_memory(spark)
     return similar_components(read_table(spark, source_dir, "documents"), size=4, percent=85)
