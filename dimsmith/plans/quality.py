@@ -118,11 +118,12 @@ def sku_case_conflicts(items: DataFrame, orders: DataFrame) -> DataFrame:
     per_sku = lines.groupBy("sku_key").agg(
         F.count_distinct("sku").alias("raw_variants"), F.count(F.lit(1)).alias("lines")
     )
+    # Few orders hold two spellings, so they are found before the orders are joined.
     split = (
-        lines.join(orders.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
-        .groupBy("sku_key", *ORDER_KEY)
-        .agg(F.count_distinct("sku").alias("spellings"))
+        lines.distinct().groupBy("sku_key", *ORDER_KEY)
+        .agg(F.count(F.lit(1)).alias("spellings"))
         .where(F.col("spellings") >= 2)
+        .join(orders.select(*ORDER_KEY), ORDER_KEY, "left_semi")
         .groupBy("sku_key")
         .agg(F.count(F.lit(1)).alias("split_orders"))
     )
