@@ -1,6 +1,12 @@
 """Jobs over the order tables send and hold no more rows than they need."""
 
-from dimsmith.plans import quality
+import os
+
+from pyspark.sql import functions as F
+
+from dimsmith.operators.merge import same_rows
+from dimsmith.plans import facts, loads, quality
+from dimsmith.sources.tables import SourceTables
 
 
 def test_split_orders_are_found_before_orders_are_joined(spark):
@@ -11,3 +17,20 @@ def test_split_orders_are_found_before_orders_are_joined(spark):
     assert list(map(tuple, found.collect())) == [("Ab", 3, 6, 1)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("LeftSemi") < plan.index("spellings")  # a plan names the last step first
+
+
+def test_same_rows_counts_repeats_and_nulls(spark):
+    df = lambda *rows: spark.createDataFrame(rows, "a int, b string")
+    assert same_rows(df((1, None), (1, None), (2, "x")), df((2, "x"), (1, None), (1, None)))
+    assert not same_rows(df((1, None), (1, None), (2, "x")), df((1, None), (2, "x"), (2, "x")))
+
+
+def test_repeated_loads_read_stored_fact_rows(spark, data_root, monkeypatch):
+    """Both passes sync the same stored rows instead of joining all lines again."""
+    read = []
+    sync = facts.sync_sales_fact
+    monkeypatch.setattr(facts, "sync_sales_fact", lambda t, rows: read.extend(rows.inputFiles()) or sync(t, rows))
+    source = SourceTables(spark, os.path.join(data_root, "sf0.001"))
+    report = loads.reload_idempotence(spark, source).where(F.col("merge_name") == "sync_sales_fact").first()
+    assert not report["changed"] and report["rows_first"] == report["rows_second"]
+    assert read and not [f for f in read if "order_items" in f]
