@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from dimsmith.operators.merge import same_rows
-from dimsmith.plans import facts, loads, quality
+from dimsmith.plans import facts, loads, quality, staging
 from dimsmith.sources.tables import SourceTables
 
 
@@ -34,3 +34,20 @@ def test_repeated_loads_read_stored_fact_rows(spark, data_root, monkeypatch):
     report = loads.reload_idempotence(spark, source).where(F.col("merge_name") == "sync_sales_fact").first()
     assert not report["changed"] and report["rows_first"] == report["rows_second"]
     assert read and not [f for f in read if "order_items" in f]
+
+
+def test_vouchers_are_classified_before_lines_are_joined(spark, data_root):
+    source = SourceTables(spark, os.path.join(data_root, "sf0.001"))
+    plan = staging.sales_lines(source.order_items, source.shop_orders)._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[: plan.index("Join Inner")]  # a plan names the last step first
+    assert "external" in joined and "voucher" not in joined
+
+
+def test_sales_find_small_dimensions_without_a_shuffle(spark, data_root):
+    """Their size is known, so Spark broadcasts them from the start."""
+    source = SourceTables(spark, os.path.join(data_root, "sf0.001"))
+    dimensions = facts.merged_dimensions(source, "2024-07-01")
+    limit = int(spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    for name in ("product", "store", "customer"):
+        size = getattr(dimensions, name)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        assert size < limit
