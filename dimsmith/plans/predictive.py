@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.functions import date_key, date_key_to_date, epoch_seconds, lower_email
 from dimsmith.plans import staging as stg
+from dimsmith.session import materialize
 from dimsmith.sources.tables import SourceTables
 
 ORDER_KEY = list(stg.ORDER_KEY)
@@ -54,8 +55,11 @@ def predict_repeat_customer(
     orders: DataFrame, staging: DataFrame, cutoff: str = "2024-07-01", window_start: str = "2024-01-01",
     holdout: float = 0.2, seed: int = 7,
 ) -> DataFrame:
-    """Train on a hashed 80% of customers and score the other 20%."""
-    data = repeat_features(orders, staging, cutoff, window_start)
+    """Train on a hashed 80% of customers and score the other 20%.
+
+    The features are stored, as scaling, training and scoring each read them.
+    """
+    data = materialize(repeat_features(orders, staging, cutoff, window_start))
     logged = data.select(
         "customer_email", "label", *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in FEATURES]
     )

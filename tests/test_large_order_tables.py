@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from dimsmith.operators.merge import same_rows
-from dimsmith.plans import facts, loads, quality, staging
+from dimsmith.plans import facts, loads, predictive, quality, staging
 from dimsmith.sources.tables import SourceTables
 
 
@@ -51,3 +51,12 @@ def test_sales_find_small_dimensions_without_a_shuffle(spark, data_root):
     for name in ("product", "store", "customer"):
         size = getattr(dimensions, name)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         assert size < limit
+
+
+def test_features_are_stored_before_training(spark, data_root, monkeypatch):
+    """Scaling, training and scoring read them instead of joining all sales again."""
+    read = []
+    transform = predictive.VectorAssembler.transform
+    monkeypatch.setattr(predictive.VectorAssembler, "transform", lambda a, df: read.extend(df.inputFiles()) or transform(a, df))
+    predictive.run_predict_repeat_customer(spark, os.path.join(data_root, "sf0.01"))
+    assert read and not [f for f in read if "order_items" in f or "shop_orders" in f]
