@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dimsmith.operators.merge import same_rows
 from dimsmith.plans import facts, loads, predictive, quality, staging
+from dimsmith.sources import files
 from dimsmith.sources.tables import SourceTables
 
 
@@ -60,3 +61,10 @@ def test_features_are_stored_before_training(spark, data_root, monkeypatch):
     monkeypatch.setattr(predictive.VectorAssembler, "transform", lambda a, df: read.extend(df.inputFiles()) or transform(a, df))
     predictive.run_predict_repeat_customer(spark, os.path.join(data_root, "sf0.01"))
     assert read and not [f for f in read if "order_items" in f or "shop_orders" in f]
+
+
+def test_snapshots_are_cut_into_files_that_tasks_read_apart(spark, tmp_path):
+    rows = spark.range(files.ROWS_PER_FILE + 1).coalesce(1)
+    files.csv_sink(rows, str(tmp_path / "snapshot"))
+    back = files.read_snapshot(spark, str(tmp_path / "snapshot"), rows.schema)
+    assert len(back.inputFiles()) == 2 and same_rows(back, rows)
