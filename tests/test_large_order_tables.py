@@ -68,3 +68,20 @@ def test_snapshots_are_cut_into_files_that_tasks_read_apart(spark, tmp_path):
     files.csv_sink(rows, str(tmp_path / "snapshot"))
     back = files.read_snapshot(spark, str(tmp_path / "snapshot"), rows.schema)
     assert len(back.inputFiles()) == 2 and same_rows(back, rows)
+
+
+def test_customers_at_order_time_are_found_before_lines_are_joined(spark, data_root):
+    """An order is sent to find its customer once, not with each of its lines."""
+    rows = facts.run_fact_rows_at_order_time(spark, os.path.join(data_root, "sf0.001"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "customer_email" not in plan[: plan.index("Join Inner")]  # a plan names the last step first
+
+
+def test_customer_versions_of_one_email_each_give_a_row(spark):
+    orders = spark.createDataFrame([(1, 1, 0, "A@x"), (1, 1, 0, "A@x"), (2, 1, 0, None)], "orderid long, storenr int, orderdate long, email string")
+    versions = [(5, "a@x", "Current", "1970-01-01"), (5, "a@x", "Current", "1970-01-01"), (6, "a@x", "Expired", "1969-01-01")]
+    customers = spark.createDataFrame(versions, "customer_key long, customer_email string, current_row_indicator string, day string").select(
+        "*", F.to_date("day").alias("row_effective_date"), F.date_add(F.to_date("day"), 9).alias("row_expiration_date"))
+    for at_order_time in (False, True):
+        found = facts.customers_of_orders(orders, customers, at_order_time).select("orderid", F.coalesce("customers", F.array(F.lit(0))).alias("c"))
+        assert sorted((r.orderid, r.c) for r in found.collect()) == [(1, [5, 5]), (1, [5, 5]), (2, [0])]
