@@ -77,6 +77,12 @@ def test_customers_at_order_time_are_found_before_lines_are_joined(spark, data_r
     assert "customer_email" not in plan[: plan.index("Join Inner")]  # a plan names the last step first
 
 
+def test_customers_of_exact_amounts_are_found_before_lines_are_joined(spark, data_root):
+    rows = facts.run_sales_fact_exact_amounts(spark, os.path.join(data_root, "sf0.001"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "customer_email" not in plan[: plan.index("Join Inner")]
+
+
 def test_customer_versions_of_one_email_each_give_a_row(spark):
     orders = spark.createDataFrame([(1, 1, 0, "A@x"), (1, 1, 0, "A@x"), (2, 1, 0, None)], "orderid long, storenr int, orderdate long, email string")
     versions = [(5, "a@x", "Current", "1970-01-01"), (5, "a@x", "Current", "1970-01-01"), (6, "a@x", "Expired", "1969-01-01")]
