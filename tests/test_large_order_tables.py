@@ -91,3 +91,12 @@ def test_customer_versions_of_one_email_each_give_a_row(spark):
     for at_order_time in (False, True):
         found = facts.customers_of_orders(orders, customers, at_order_time).select("orderid", F.coalesce("customers", F.array(F.lit(0))).alias("c"))
         assert sorted((r.orderid, r.c) for r in found.collect()) == [(1, [5, 5]), (1, [5, 5]), (2, [0])]
+
+
+def test_sync_looks_up_keys_of_new_orders_only(spark, data_root, monkeypatch):
+    given = []
+    sync = facts.sync_sales_fact
+    monkeypatch.setattr(facts, "sync_sales_fact", lambda t, rows, **kw: given.append((t, rows)) or sync(t, rows, **kw))
+    facts.run_sync_sales_fact(spark, os.path.join(data_root, "sf0.001"))
+    (loaded, rows), = given
+    assert not rows.isEmpty() and rows.join(loaded, list(facts.FACT_MATCH), "left_semi").isEmpty()
